@@ -146,3 +146,30 @@ def _simple_type(type_text: str) -> str:
     if t.startswith("varchar") or t.startswith("char"):
         return "string"
     return {"integer": "int", "long": "bigint", "short": "smallint"}.get(t, t)
+
+
+def write_sorted(df: DataFrame, dest: str, sort_key: list[str], files: int | None = None) -> None:
+    """Write Parquet files that each hold one range of ``sort_key``, sorted within the file.
+
+    Range partitioning samples the key to pick boundaries; a random tie-breaker lets a run of
+    equal keys span two files, so a hot key never lands in a single task. Files then overlap
+    at most at their boundary keys, which is what lets readers skip files by key.
+    """
+    keyed = df.withColumn("_tie", F.rand(7))
+    n = files or df.sparkSession.sparkContext.defaultParallelism
+    (keyed.repartitionByRange(n, *[F.col(c) for c in sort_key], F.col("_tie"))
+     .sortWithinPartitions(*sort_key, "_tie")
+     .drop("_tie")
+     .write.mode("overwrite").parquet(dest))
+
+
+def write_partitioned(df: DataFrame, dest: str, column: str, files_per_value: int = 4,
+                      spread: list[str] | None = None) -> None:
+    """Write Parquet partitioned by ``column`` with about ``files_per_value`` files per value.
+
+    Rows are hash-partitioned on the column plus a bounded salt from ``spread`` columns, so a
+    large partition value is written by several tasks and each task opens few files.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (spread or df.columns)]), F.lit(files_per_value))
+    (df.repartition(F.col(column), salt)
+     .write.mode("overwrite").partitionBy(column).parquet(dest))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from terrastar.operators import indicators as I
 from terrastar.operators import joins as J
 from terrastar.operators.quality import approx_column_profile as _approx_profile
+from terrastar.operators.tables import write_partitioned
+from terrastar.session import new_run_dir
 from terrastar.plans.climate import CLIMATE_BY_YEAR_CTE, climate_by_year
 from terrastar.sources.raw import read_raw
 
@@ -347,14 +349,28 @@ def analysis_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                             climate_by_year(spark, data_dir))
 
 
+PANEL_COLUMNS = ["country_code", "indicator_code", "year", "value", "shortname", "region",
+                 "income_group", "topic", "series_name", "aggregation_method", "population",
+                 "gcag", "gistemp", "sealevel_mm", "co2_ppm", "glacier_mass"]
+
+
+def indicator_analysis_panel(spark: SparkSession, data_dir: str, dest: str | None = None,
+                             files_per_year: int = 4) -> DataFrame:
+    """The full star join stored as a table partitioned by year, read back for analysis."""
+    dest = dest or f"{new_run_dir(spark, 'panel')}/indicator_analysis_panel"
+    write_partitioned(analysis_panel_rows(spark, data_dir), dest, "year", files_per_year,
+                      ["country_code", "indicator_code"])
+    return spark.read.parquet(dest).select(*PANEL_COLUMNS)
+
+
 INDICATOR_ANALYSIS_PANEL_SQL = f"""
-WITH c AS ({COUNTRY_ROWS_SQL}), s AS ({SERIES_ROWS_SQL}),
+WITH cr AS ({COUNTRY_ROWS_SQL}), sr AS ({SERIES_ROWS_SQL}),
 {POPULATION_CTE}, {CLIMATE_BY_YEAR_CTE}
-SELECT f.country_code, f.indicator_code, f.year, f.value, c.shortname, c.region,
-       c.income_group, s.topic, s.indicator_name AS series_name, s.aggregation_method,
+SELECT f.country_code, f.indicator_code, f.year, f.value, cr.shortname, cr.region,
+       cr.income_group, sr.topic, sr.indicator_name AS series_name, sr.aggregation_method,
        pop.population, k.gcag, k.gistemp, k.sealevel_mm, k.co2_ppm, k.glacier_mass
-FROM indicators_raw f LEFT JOIN c ON f.country_code = c.country_code
-LEFT JOIN s ON f.indicator_code = s.series_code
+FROM indicators_raw f LEFT JOIN cr ON f.country_code = cr.country_code
+LEFT JOIN sr ON f.indicator_code = sr.series_code
 LEFT JOIN pop ON f.country_code = pop.country_code AND f.year = pop.year
 LEFT JOIN climate k ON f.year = k.year
 """

@@ -85,3 +85,29 @@ def load_series_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_indicators_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact: one row per observation with a dense generated id, bucketed by indicator."""
     return load_dataset(spark, data_dir, "indicators")
+
+
+LOAD_TEMPERATURE_DIMENSION_SQL = """
+SELECT date, max(CASE WHEN source = 'GCAG' THEN mean END) AS gcag,
+       max(CASE WHEN source = 'GISTEMP' THEN mean END) AS gistemp
+FROM temperature_raw GROUP BY date
+"""
+
+LOAD_GLACIER_DIMENSION_SQL = """
+SELECT DISTINCT year, mean_cumulative_mass_balance AS cumulative_mass FROM glacier_raw
+"""
+
+LOAD_SEALEVEL_DIMENSION_SQL = """
+SELECT time AS date, CAST(round_even(gmsl, 0) AS BIGINT) AS sealevel FROM sealevel_raw
+"""
+
+LOAD_CO2_DIMENSION_SQL = "SELECT date, interpolated, trend FROM co2_raw"
+
+LOAD_POPULATION_DIMENSION_SQL = """
+SELECT country_code, year, value AS population FROM population_raw
+"""
+
+LOAD_COUNTRIES_DIMENSION_SQL = """
+SELECT country_code, shortname, alpha_code, currency_unit, region, income_group
+FROM countries_raw
+"""

@@ -107,12 +107,34 @@ def load(ws: Workspace, dataset: DatasetSpec, check_empty: bool = True) -> int:
     return rows
 
 
+def append_load(ws: Workspace, dataset: DatasetSpec) -> None:
+    """Append the staged rows to the production table instead of replacing it.
+
+    Generated ids continue after the current maximum. The batch is checked first, so a
+    violation writes nothing; a write that fails part-way is aborted by the commit protocol.
+    """
+    spec = PRODUCTION[dataset.production]
+    staged = ws.warehouse.table(dataset.staging)
+    report = load_report(staged, spec)
+    if report:
+        raise ContractViolation(spec.name, report)
+    out = TRANSFORMS[spec.name](staged, strict=True)
+    if spec.identity:
+        top = ws.warehouse.max_value(spec.name, spec.identity)
+        start = 0 if top is None else int(top) + 1
+        out = add_ids_by_hash(out, spec.identity, spec.distribution_key, spec.buckets, start)
+        out = out.withColumn(spec.identity,
+                             out[spec.identity].cast(spec.column(spec.identity).data_type))
+    ws.warehouse.append(spec, out, check=False)
+
+
 def run_dataset(ws: Workspace, dataset: DatasetSpec, delivered: DataFrame | None,
-                steps: tuple[str, ...] = STEPS) -> int | None:
+                steps: tuple[str, ...] = STEPS, mode: str = "replace") -> int | None:
     """Run the chosen steps of one dataset load, in order; returns the production row count.
 
     ``delivered`` holds the rows as delivered (a file read or a package resource), in file
-    column order; it is needed only when landing. Rerunning any step is safe.
+    column order; it is needed only when landing. ``mode`` is ``replace`` (the default) or
+    ``append``. Rerunning any step is safe: landing and staging replace their previous output.
     """
     ws.warehouse.create(STAGING[dataset.staging])
     ws.warehouse.create(PRODUCTION[dataset.production])
@@ -122,7 +144,10 @@ def run_dataset(ws: Workspace, dataset: DatasetSpec, delivered: DataFrame | None
     if "stage" in steps:
         stage(ws, dataset)
     if "load" in steps:
-        rows = load(ws, dataset)
+        if mode == "append":
+            append_load(ws, dataset)
+        else:
+            rows = load(ws, dataset)
     return rows
 
 
