@@ -47,15 +47,29 @@ def _norm(v, digits: int):
 
 
 def normalized(rows, digits: int = 9) -> list[tuple]:
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+    return [tuple(_norm(v, digits) for v in r) for r in rows]
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, digits: int = 9) -> None:
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
+    return x == y
+
+
+def assert_same_rows(spark_df, sql: str, folder: str, digits: int = 6, rel: float = 1e-6) -> None:
+    """Same column names and the same multiset of rows; doubles agree to ``rel``.
+
+    Rows are sorted on values rounded to ``digits`` significant digits, then compared
+    value by value with a relative tolerance (sums of doubles depend on their order).
+    """
     names, expected = duckdb_rows(sql, folder)
     got = [tuple(r) for r in spark_df.collect()]
     assert list(spark_df.columns) == names, (spark_df.columns, names)
-    a, b = normalized(got, digits), normalized(expected, digits)
+    def key(r):
+        return tuple((x is None, str(type(x)), str(x)) for x in r)
+    a = sorted(zip(normalized(got, digits), normalized(got, 15)), key=lambda p: key(p[0]))
+    b = sorted(zip(normalized(expected, digits), normalized(expected, 15)), key=lambda p: key(p[0]))
     assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from SQL"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x[1], y[1]) for x, y in zip(a, b)
+             if len(x[1]) != len(y[1]) or not all(_close(u, v, rel) for u, v in zip(x[1], y[1]))]
     assert not diffs, f"{len(diffs)} differing rows, first: {diffs[:3]}"
