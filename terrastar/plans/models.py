@@ -109,6 +109,7 @@ def impute_missing_values(fact: DataFrame, countries: DataFrame) -> DataFrame:
                     .alias("predicted_value"),
                     F.when(F.col("ratio").isNotNull(), "regional_ratio")
                     .otherwise("regional_mean").alias("method"),
+                    mean.alias("regional_mean"),
                     F.col("reporters").cast("int").alias("neighbours")))
 
 

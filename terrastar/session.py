@@ -62,6 +62,7 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 def new_database(spark: SparkSession, label: str, location: str) -> str:
     """Create a fresh database whose managed tables live under ``location``."""
-    name = f"ts_{label}_{uuid.uuid4().hex[:10]}"
+    safe = "".join(ch if ch.isalnum() else "_" for ch in label)
+    name = f"ts_{safe}_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
