@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrastar.specs import TableSpec
@@ -71,13 +71,17 @@ def key_text(cols: list[str]) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols])
 
 
-def _offsets(counts: DataFrame, part_col: str, start: Column | int) -> DataFrame:
-    """Exclusive running total of ``count`` per partition: one row per partition, so small."""
-    w = Window.orderBy(part_col).rowsBetween(Window.unboundedPreceding, -1)
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    return counts.select(part_col,
-                         (F.coalesce(F.sum("count").over(w), F.lit(0)) + start_col)
-                         .cast("long").alias("_offset"))
+def _offset_column(counts: list[tuple[int, int]], partitions: int, start: int) -> Column:
+    """The first id of the row's partition: a constant array of running totals indexed by
+    the partition id. It has one entry per partition, so it stays small; lookups are O(1)
+    inside generated code, with no join and no Python."""
+    sizes = dict(counts)
+    firsts, total = [], start
+    for part in range(partitions):
+        firsts.append(total)
+        total += int(sizes.get(part, 0))
+    table = F.array(*[F.lit(v).cast("long") for v in firsts])
+    return F.element_at(table, F.spark_partition_id() + 1)
 
 
 def _local_index() -> Column:
@@ -91,19 +95,14 @@ def add_ids_by_hash(df: DataFrame, id_col: str, key: str, partitions: int,
     """Dense ids ``start .. start+n-1`` in an open order, with one hash exchange on ``key``.
 
     Rows are hash-partitioned on ``key`` into ``partitions`` partitions (the layout a
-    bucketed write on ``key`` needs). The size of each partition is counted beforehand with
-    a partial aggregate on the same hash, so every partition gets a fixed id range; a
-    recomputed partition gets the same range. Only one row per partition meets the driver.
+    bucketed write on ``key`` needs). The size of each partition is counted first by a
+    partial aggregate on the same hash (one small row per partition reaches the driver), so
+    every partition gets a fixed id range; a recomputed partition gets the same range.
     """
-    bucket = F.pmod(F.hash(F.col(key)), F.lit(partitions))
-    counts = df.groupBy(bucket.alias("_part")).count()
-    offsets = _offsets(counts, "_part", start)
-    parted = (df.repartition(partitions, F.col(key))
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_idx", _local_index()))
-    return (parted.join(F.broadcast(offsets), "_part")
-            .withColumn(id_col, (F.col("_offset") + F.col("_idx")))
-            .drop("_part", "_idx", "_offset"))
+    bucket = F.pmod(F.hash(F.col(key)), F.lit(partitions)).cast("int")
+    counts = [(r[0], r[1]) for r in df.groupBy(bucket.alias("_part")).count().collect()]
+    return (df.repartition(partitions, F.col(key))
+            .withColumn(id_col, _offset_column(counts, partitions, start) + _local_index()))
 
 
 def add_ordered_ids(df: DataFrame, id_col: str, order: list[Column],
@@ -124,11 +123,15 @@ def add_ordered_ids(df: DataFrame, id_col: str, order: list[Column],
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_idx", _local_index()))
     stable = ranged.checkpoint(eager=True)
-    counts = stable.groupBy("_part").count()
-    offsets = _offsets(counts, "_part", start)
-    return (stable.join(F.broadcast(offsets), "_part")
-            .withColumn(id_col, F.col("_offset") + F.col("_idx"))
-            .drop("_part", "_idx", "_offset"))
+    counts = [(r[0], r[1]) for r in stable.groupBy("_part").count().collect()]
+    sizes = dict(counts)
+    firsts, total = [], start
+    for part in range(n):
+        firsts.append(total)
+        total += int(sizes.get(part, 0))
+    table = F.array(*[F.lit(v).cast("long") for v in firsts])
+    return (stable.withColumn(id_col, F.element_at(table, F.col("_part") + 1) + F.col("_idx"))
+            .drop("_part", "_idx"))
 
 
 def check_long_range(df: DataFrame, columns: dict[str, str], table: str,

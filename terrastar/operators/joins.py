@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       source: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large input.
+    When ``df`` is derived from ``source`` with no more rows than it (one row per key),
+    counting the plain ``source`` rows bounds ``df`` without running the aggregation twice.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = source if source is not None else df
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -68,8 +72,8 @@ def enrich_indicators(fact: DataFrame, countries: DataFrame, series: DataFrame)
                                      F.col("indicator_name").alias("series_name"),
                                      "aggregation_method")
     return (fact.select("country_code", "indicator_code", "year", "value")
-            .join(broadcast_if_small(area), "country_code", "left")
-            .join(broadcast_if_small(ser), "indicator_code", "left")
+            .join(broadcast_if_small(area, source=countries), "country_code", "left")
+            .join(broadcast_if_small(ser, source=series), "indicator_code", "left")
             .select("country_code", "indicator_code", "year", "value", "shortname", "region",
                     "income_group", "topic", "series_name", "aggregation_method"))
 
@@ -83,7 +87,7 @@ def attach_population(fact: DataFrame, population: DataFrame) -> DataFrame:
     """Add the population of the same area and year; NULL if none."""
     pop = population_by_key(population)
     return (fact.select("country_code", "indicator_code", "year", "value")
-            .join(broadcast_if_small(pop), ["country_code", "year"], "left")
+            .join(broadcast_if_small(pop, source=population), ["country_code", "year"], "left")
             .select("country_code", "indicator_code", "year", "value", "population"))
 
 
@@ -100,7 +104,11 @@ def attach_climate(fact: DataFrame, yearly_climate: DataFrame) -> DataFrame:
 
 def analysis_panel(fact: DataFrame, countries: DataFrame, series: DataFrame,
                    population: DataFrame, yearly_climate: DataFrame) -> DataFrame:
-    """The full star join: area and series attributes, population and the year's climate."""
+    """The full star join: area and series attributes, population and the year's climate.
+
+    Broadcast joins keep the fact's partitioning, so a fact already partitioned for the
+    write (see ``write_partitioned``) is joined inside the write's stage.
+    """
     area = country_rows(countries).select("country_code", "shortname", "region", "income_group")
     ser = series_rows(series).select(F.col("series_code").alias("indicator_code"), "topic",
                                      F.col("indicator_name").alias("series_name"),
@@ -109,9 +117,9 @@ def analysis_panel(fact: DataFrame, countries: DataFrame, series: DataFrame,
     climate = yearly_climate.select("year", "gcag", "gistemp", "sealevel_mm", "co2_ppm",
                                     "glacier_mass")
     return (fact.select("country_code", "indicator_code", "year", "value")
-            .join(broadcast_if_small(area), "country_code", "left")
-            .join(broadcast_if_small(ser), "indicator_code", "left")
-            .join(broadcast_if_small(pop), ["country_code", "year"], "left")
+            .join(broadcast_if_small(area, source=countries), "country_code", "left")
+            .join(broadcast_if_small(ser, source=series), "indicator_code", "left")
+            .join(broadcast_if_small(pop, source=population), ["country_code", "year"], "left")
             .join(F.broadcast(climate), "year", "left")
             .select("country_code", "indicator_code", "year", "value", "shortname", "region",
                     "income_group", "topic", "series_name", "aggregation_method", "population",

@@ -26,12 +26,18 @@ def csv_write(df: DataFrame, dest: str) -> None:
      .csv(dest))
 
 
-def land_files(df: DataFrame, dest: str) -> None:
+def land_files(df: DataFrame, dest: str, min_parts: int | None = None) -> None:
     """Copy delivered rows into the lake keeping every field value.
 
-    The source is any DataFrame (a file read as text keeps values exactly); the landing is
-    split into as many CSV parts as the source has partitions, so later reads stay parallel.
+    The source is any DataFrame (a file read as text keeps values exactly). The landing is
+    written as at least ``min_parts`` CSV parts (default: the cluster's parallelism) because
+    a CSV with quoted line breaks is read one task per file. A source with fewer partitions
+    is spread by a hash of each row's position (no sort needed, unlike round-robin), which
+    also splits runs of identical rows.
     """
+    parts = min_parts or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parts:
+        df = df.repartition(parts, F.xxhash64(F.monotonically_increasing_id()))
     csv_write(df, dest)
 
 

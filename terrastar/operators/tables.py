@@ -163,13 +163,25 @@ def write_sorted(df: DataFrame, dest: str, sort_key: list[str], files: int | Non
      .write.mode("overwrite").parquet(dest))
 
 
+def partition_for_write(df: DataFrame, column: str, files_per_value: int = 4,
+                        spread: list[str] | None = None) -> DataFrame:
+    """Hash-partition rows on ``column`` plus a bounded salt from ``spread`` columns, so a
+    large value of ``column`` is written by several tasks and each task opens few files.
+
+    An explicit partition count keeps adaptive execution from merging the write tasks.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (spread or df.columns)]), F.lit(files_per_value))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, F.col(column), salt)
+
+
 def write_partitioned(df: DataFrame, dest: str, column: str, files_per_value: int = 4,
-                      spread: list[str] | None = None) -> None:
+                      spread: list[str] | None = None, prepartitioned: bool = False) -> None:
     """Write Parquet partitioned by ``column`` with about ``files_per_value`` files per value.
 
-    Rows are hash-partitioned on the column plus a bounded salt from ``spread`` columns, so a
-    large partition value is written by several tasks and each task opens few files.
+    ``prepartitioned`` says ``df`` already went through ``partition_for_write`` (possibly
+    before narrow steps such as broadcast joins), so no further exchange is added.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (spread or df.columns)]), F.lit(files_per_value))
-    (df.repartition(F.col(column), salt)
-     .write.mode("overwrite").partitionBy(column).parquet(dest))
+    if not prepartitioned:
+        df = partition_for_write(df, column, files_per_value, spread)
+    df.write.mode("overwrite").partitionBy(column).parquet(dest)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from terrastar.operators import indicators as I
 from terrastar.operators import joins as J
 from terrastar.operators.quality import approx_column_profile as _approx_profile
-from terrastar.operators.tables import write_partitioned
+from terrastar.operators.tables import partition_for_write, write_partitioned
 from terrastar.session import new_run_dir
 from terrastar.plans.climate import CLIMATE_BY_YEAR_CTE, climate_by_year
 from terrastar.sources.raw import read_raw
@@ -358,8 +358,13 @@ def indicator_analysis_panel(spark: SparkSession, data_dir: str, dest: str | Non
                              files_per_year: int = 4) -> DataFrame:
     """The full star join stored as a table partitioned by year, read back for analysis."""
     dest = dest or f"{new_run_dir(spark, 'panel')}/indicator_analysis_panel"
-    write_partitioned(analysis_panel_rows(spark, data_dir), dest, "year", files_per_year,
-                      ["country_code", "indicator_code"])
+    fact = partition_for_write(_fact(spark, data_dir), "year", files_per_year,
+                               ["country_code", "indicator_code"])
+    rows = J.analysis_panel(fact, _countries(spark, data_dir),
+                            read_raw(spark, data_dir, "series_raw"),
+                            read_raw(spark, data_dir, "population_raw"),
+                            climate_by_year(spark, data_dir))
+    write_partitioned(rows, dest, "year", prepartitioned=True)
     return spark.read.parquet(dest).select(*PANEL_COLUMNS)
 
 
