@@ -16,11 +16,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "terrastar", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Return a session configured for the warehouse jobs (UTC, adaptive execution, no UI)."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Return a session configured for the warehouse jobs (UTC, adaptive execution, no UI).
+
+    ``driver_memory`` matters in local mode, where the driver's heap is the executors' heap;
+    it takes effect only when this call starts the JVM.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
