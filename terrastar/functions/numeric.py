@@ -33,3 +33,27 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
 def percent_change(new: str | Column, old: str | Column) -> Column:
     """``100 * (new / old - 1)``, NULL when ``old`` is zero or either is NULL."""
     return F.lit(100.0) * (safe_ratio(new, old) - F.lit(1.0))
+
+
+def to_numeric(df, columns: list[str], integral: bool = False):
+    """Convert text columns to numbers (double, or bigint with ``integral``).
+
+    An empty string becomes NULL first and NaN becomes NULL after; any other text that is
+    not a number raises under ANSI casts, so bad input is never silently dropped.
+    """
+    target = "bigint" if integral else "double"
+    out = df
+    for c in columns:
+        v = F.col(c)
+        text = F.when(v.cast("string") == F.lit(""), F.lit(None)).otherwise(v.cast("string"))
+        num = text.cast(target)
+        out = out.withColumn(c, num if integral else nan_to_null(num))
+    return out
+
+
+def to_datetime(df, columns: list[str]):
+    """Convert date or date-time text to timestamps without a time zone (bad text raises)."""
+    out = df
+    for c in columns:
+        out = out.withColumn(c, F.col(c).cast("timestamp_ntz"))
+    return out

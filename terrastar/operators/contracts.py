@@ -25,19 +25,24 @@ def cast_to_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*[F.col(c.name).cast(c.data_type).alias(c.name) for c in spec.columns])
 
 
-def violation_columns(df: DataFrame, spec: TableSpec) -> list[Column]:
-    """One aggregate column per rule: NULL in a required column and text over its limit."""
-    cols = []
+def violation_rules(df: DataFrame, spec: TableSpec) -> list[tuple[str, str, Column]]:
+    """``(column, rule, count)`` per rule: NULL in a required column, text over its limit."""
+    rules = []
     present = set(df.columns)
     for c in spec.columns:
         if c.name not in present:
             continue
         if c.required:
-            cols.append(F.count_if(F.col(c.name).isNull()).alias(f"{c.name}|not null"))
+            rules.append((c.name, "not null", F.count_if(F.col(c.name).isNull())))
         if c.max_length is not None:
-            cols.append(F.count_if(F.length(c.name) > c.max_length)
-                        .alias(f"{c.name}|max length {c.max_length}"))
-    return cols
+            rules.append((c.name, f"max length {c.max_length}",
+                          F.count_if(F.length(c.name) > c.max_length)))
+    return rules
+
+
+def violation_columns(df: DataFrame, spec: TableSpec) -> list[Column]:
+    """One aggregate column per rule, named ``column|rule``."""
+    return [agg.alias(f"{col}|{rule}") for col, rule, agg in violation_rules(df, spec)]
 
 
 def check_contract(df: DataFrame, spec: TableSpec,
@@ -153,3 +158,16 @@ def check_long_range(df: DataFrame, columns: dict[str, str], table: str,
     if report and raise_on_violation:
         raise ContractViolation(table, report)
     return report
+
+
+def contract_report(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every rule of the table's contract with its violation count, as rows
+    ``(table_name, column_name, rule, violations)``, computed in one aggregate pass."""
+    rules = violation_rules(df, spec)
+    wide = df.agg(*[agg.alias(f"r{i}") for i, (_, _, agg) in enumerate(rules)])
+    entries = [F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule"),
+                        F.col(f"r{i}").cast("long").alias("violations"))
+               for i, (col, rule, _) in enumerate(rules)]
+    return (wide.select(F.explode(F.array(*entries)).alias("_e"))
+            .select(F.lit(spec.name).alias("table_name"), "_e.column_name", "_e.rule",
+                    "_e.violations"))

@@ -236,3 +236,19 @@ def world_climate_correlation(fact: DataFrame, yearly_climate: DataFrame,
     return (paired.groupBy("indicator_code", "climate_series")
             .agg(*pearson_columns("value", "climate_value"))
             .where(F.col("n") > 0))
+
+
+def volatility(fact: DataFrame) -> DataFrame:
+    """Per (area, indicator): how erratic the series is, from its year-over-year changes.
+
+    ``changes`` counts changes with a defined percentage; ``mean_abs_pct`` and
+    ``stddev_pct`` (sample standard deviation, NULL below two changes) describe their size
+    and spread; ``largest_abs_pct`` is the biggest single move.
+    """
+    yoy = year_over_year(fact).where(F.col("pct_change").isNotNull())
+    pct = F.col("pct_change")
+    return yoy.groupBy(*AREA_SERIES).agg(
+        F.count(F.lit(1)).cast("int").alias("changes"),
+        F.avg(F.abs(pct)).alias("mean_abs_pct"),
+        F.stddev_samp(pct).alias("stddev_pct"),
+        F.max(F.abs(pct)).alias("largest_abs_pct"))

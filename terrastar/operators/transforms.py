@@ -95,3 +95,14 @@ TRANSFORMS = {
 
 # Columns whose doubles become 64-bit integers, checked for range before a load writes.
 RANGE_CHECKED = {"sealevel_dimension": {"gmsl": "sealevel"}, "indicators_fact": {"value": "value"}}
+
+
+def select_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """Keep and reorder columns."""
+    return df.select(*[F.col(n) for n in names])
+
+
+def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows whose ``column`` equals ``value`` exactly (case and spaces count; NULL never
+    matches). The predicate reaches the Parquet scan as a pushed filter."""
+    return df.where(F.col(column) == F.lit(value))

@@ -302,6 +302,23 @@ FROM p GROUP BY 1, 2
 """
 
 
+def indicator_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How erratic each area's indicator series is, from its year-over-year changes."""
+    return I.volatility(_fact(spark, data_dir))
+
+
+INDICATOR_VOLATILITY_SQL = "WITH " + POINTS_CTE + """,
+l AS (SELECT *, lag(value) OVER w AS pv
+      FROM points WINDOW w AS (PARTITION BY country_code, indicator_code ORDER BY year)),
+c AS (SELECT country_code, indicator_code, 100 * (value - pv) / pv AS pct FROM l
+      WHERE pv IS NOT NULL AND pv <> 0)
+SELECT country_code, indicator_code, CAST(count(*) AS INT) AS changes,
+       avg(abs(pct)) AS mean_abs_pct, stddev_samp(pct) AS stddev_pct,
+       max(abs(pct)) AS largest_abs_pct
+FROM c GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------- star joins
 def enrich_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row with its area and series attributes, every row exactly once."""

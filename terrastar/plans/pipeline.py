@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrastar.operators.contracts import (ContractViolation, add_ids_by_hash, check_contract,
                                            check_long_range)
-from terrastar.operators.landing import land_files, parse_staging, select_staging
+from terrastar.operators.landing import (land_files, parse_staging, rename_positional,
+                                         select_staging)
 from terrastar.operators.quality import check_not_empty
 from terrastar.operators.tables import Warehouse
 from terrastar.operators.transforms import RANGE_CHECKED, TRANSFORMS
 from terrastar.session import new_database, new_run_dir
+from terrastar.sources.csv import csv_text
+from terrastar.sources.packages import read_package_resource
 from terrastar.specs import DATASETS, PRODUCTION, STAGING, DatasetSpec, TableSpec
 
 STEPS = ("land", "stage", "load")
@@ -151,6 +154,32 @@ def run_dataset(ws: Workspace, dataset: DatasetSpec, delivered: DataFrame | None
     return rows
 
 
+def run_package_pipeline(ws: Workspace, dataset: DatasetSpec, descriptors: DataFrame,
+                         packages_root: str, steps: tuple[str, ...] = STEPS) -> int | None:
+    """Load a dataset delivered as a data-package resource.
+
+    The resource is read typed by its descriptor, renamed to the dataset's headers and then
+    goes through the same land, stage and load steps as any delivery.
+    """
+    delivered = None
+    if "land" in steps:
+        frame = read_package_resource(ws.spark, descriptors, packages_root, dataset.package,
+                                      dataset.resource)
+        delivered = rename_positional(frame, list(dataset.headers))
+    return run_dataset(ws, dataset, delivered, steps)
+
+
+def run_file_pipeline(ws: Workspace, dataset: DatasetSpec, source: str,
+                      steps: tuple[str, ...] = STEPS) -> int | None:
+    """Load a dataset delivered as CSV files (a file, folder or glob).
+
+    The delivery is read with every field as text, so landing copies values exactly;
+    staging then parses them strictly.
+    """
+    delivered = csv_text(ws.spark, source, dataset.multiline) if "land" in steps else None
+    return run_dataset(ws, dataset, delivered, steps)
+
+
 def create_all(ws: Workspace) -> None:
     for spec in list(STAGING.values()) + list(PRODUCTION.values()):
         ws.warehouse.create(spec)

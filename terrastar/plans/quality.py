@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastar.functions.numeric import round_half_even_to_long
-from terrastar.operators.contracts import add_ordered_ids, key_repeats, key_text
+from terrastar.operators.contracts import (add_ordered_ids, contract_report, key_repeats,
+                                           key_text)
 from terrastar.operators.quality import check_not_empty, profile_columns as _profile
 from terrastar.operators.transforms import TRANSFORMS
 from terrastar.sources.raw import RAW_TABLES, read_raw
@@ -227,3 +228,29 @@ SELECT row_number() OVER (ORDER BY year NULLS FIRST, country_code NULLS FIRST,
        country_name, country_code, indicator_name, indicator_code, year, value
 FROM indicators_raw
 """
+
+
+def series_load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule of the series dimension's contract with the number of series rows that
+    break it: the report a refused series load names, before anything is written."""
+    return contract_report(transformed(spark, data_dir, "series_dimension"),
+                           PRODUCTION["series_dimension"])
+
+
+SERIES_LOAD_VIOLATIONS_SQL = """
+WITH s AS (SELECT series_code, topic, indicator_name, periodicity,
+                  CASE WHEN regexp_full_match(base_period, '[+-]?[0-9]+')
+                       THEN TRY_CAST(base_period AS SMALLINT) END AS base_period,
+                  aggregation_method FROM series_raw)
+SELECT 'series_dimension' AS table_name, 'series_code' AS column_name, 'not null' AS rule, count(*) FILTER (WHERE series_code IS NULL) AS violations FROM s
+UNION ALL SELECT 'series_dimension', 'series_code', 'max length 20', count(*) FILTER (WHERE length(series_code) > 20) FROM s
+UNION ALL SELECT 'series_dimension', 'topic', 'not null', count(*) FILTER (WHERE topic IS NULL) FROM s
+UNION ALL SELECT 'series_dimension', 'topic', 'max length 255', count(*) FILTER (WHERE length(topic) > 255) FROM s
+UNION ALL SELECT 'series_dimension', 'indicator_name', 'not null', count(*) FILTER (WHERE indicator_name IS NULL) FROM s
+UNION ALL SELECT 'series_dimension', 'indicator_name', 'max length 100', count(*) FILTER (WHERE length(indicator_name) > 100) FROM s
+UNION ALL SELECT 'series_dimension', 'periodicity', 'not null', count(*) FILTER (WHERE periodicity IS NULL) FROM s
+UNION ALL SELECT 'series_dimension', 'periodicity', 'max length 20', count(*) FILTER (WHERE length(periodicity) > 20) FROM s
+UNION ALL SELECT 'series_dimension', 'base_period', 'not null', count(*) FILTER (WHERE base_period IS NULL) FROM s
+UNION ALL SELECT 'series_dimension', 'aggregation_method', 'not null', count(*) FILTER (WHERE aggregation_method IS NULL) FROM s
+UNION ALL SELECT 'series_dimension', 'aggregation_method', 'max length 40', count(*) FILTER (WHERE length(aggregation_method) > 40) FROM s
+"""
