@@ -89,6 +89,11 @@ def _offset_column(counts: list[tuple[int, int]], partitions: int, start: int) -
     return F.element_at(table, F.spark_partition_id() + 1)
 
 
+def bucket_of(key: str, partitions: int) -> Column:
+    """The hash partition (and bucket) a key value goes to among ``partitions``."""
+    return F.pmod(F.hash(F.col(key)), F.lit(partitions)).cast("int")
+
+
 def _local_index() -> Column:
     """Position of a row within its partition (the low 33 bits of the monotonic id)."""
     return (F.monotonically_increasing_id()
@@ -96,16 +101,18 @@ def _local_index() -> Column:
 
 
 def add_ids_by_hash(df: DataFrame, id_col: str, key: str, partitions: int,
-                    start: int = 0) -> DataFrame:
+                    start: int = 0, counts: list[tuple[int, int]] | None = None) -> DataFrame:
     """Dense ids ``start .. start+n-1`` in an open order, with one hash exchange on ``key``.
 
     Rows are hash-partitioned on ``key`` into ``partitions`` partitions (the layout a
     bucketed write on ``key`` needs). The size of each partition is counted first by a
     partial aggregate on the same hash (one small row per partition reaches the driver), so
     every partition gets a fixed id range; a recomputed partition gets the same range.
+    ``counts`` may be given when the caller already counted rows per ``bucket_of(key)``.
     """
-    bucket = F.pmod(F.hash(F.col(key)), F.lit(partitions)).cast("int")
-    counts = [(r[0], r[1]) for r in df.groupBy(bucket.alias("_part")).count().collect()]
+    if counts is None:
+        counts = [(r[0], r[1]) for r in
+                  df.groupBy(bucket_of(key, partitions).alias("_part")).count().collect()]
     return (df.repartition(partitions, F.col(key))
             .withColumn(id_col, _offset_column(counts, partitions, start) + _local_index()))
 
@@ -139,6 +146,12 @@ def add_ordered_ids(df: DataFrame, id_col: str, order: list[Column],
             .drop("_part", "_idx"))
 
 
+def long_range_violation(c: str) -> Column:
+    """Count of values that cannot become 64-bit integers (NaN, infinite, out of range)."""
+    v = F.col(c)
+    return F.count_if(v.isNotNull() & (F.isnan(v) | (F.abs(v) >= F.lit(LONG_LIMIT))))
+
+
 def check_long_range(df: DataFrame, columns: dict[str, str], table: str,
                      raise_on_violation: bool = True) -> list[tuple[str, str, int]]:
     """Count doubles that cannot become 64-bit integers (NaN, infinite, out of range).

@@ -93,6 +93,13 @@ TRANSFORMS = {
     "indicators_fact": indicators_fact,
 }
 
+# Projection transforms: each production column and the staging column it is made from.
+SOURCES = {
+    "sealevel_dimension": {"date": "time", "sealevel": "gmsl"},
+    "indicators_fact": {"indicator_code": "indicator_code", "country_code": "country_code",
+                        "year": "year", "value": "value"},
+}
+
 # Columns whose doubles become 64-bit integers, checked for range before a load writes.
 RANGE_CHECKED = {"sealevel_dimension": {"gmsl": "sealevel"}, "indicators_fact": {"value": "value"}}
 

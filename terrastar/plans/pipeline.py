@@ -16,14 +16,16 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from terrastar.operators.contracts import (ContractViolation, add_ids_by_hash, check_contract,
-                                           check_long_range)
+from terrastar.operators.contracts import (ContractViolation, add_ids_by_hash, bucket_of,
+                                           check_contract, check_long_range,
+                                           long_range_violation, violation_rules)
 from terrastar.operators.landing import (land_files, parse_staging, rename_positional,
                                          select_staging)
 from terrastar.operators.quality import check_not_empty
 from terrastar.operators.tables import Warehouse
-from terrastar.operators.transforms import RANGE_CHECKED, TRANSFORMS
+from terrastar.operators.transforms import RANGE_CHECKED, SOURCES, TRANSFORMS
 from terrastar.session import new_database, new_run_dir
 from terrastar.sources.csv import csv_text
 from terrastar.sources.packages import read_package_resource
@@ -79,15 +81,44 @@ def stage(ws: Workspace, dataset: DatasetSpec) -> int:
     return ws.warehouse.replace(spec, select_staging(parsed, spec), check=False)
 
 
-def production_rows(staged: DataFrame, spec: TableSpec) -> DataFrame:
+def production_rows(staged: DataFrame, spec: TableSpec, start: int = 0,
+                    counts: list[tuple[int, int]] | None = None) -> DataFrame:
     """The transform of the dataset, with generated ids for the fact."""
     out = TRANSFORMS[spec.name](staged, strict=True)
     if spec.identity:
-        out = add_ids_by_hash(out, spec.identity, spec.distribution_key, spec.buckets)
-        out = out.withColumn(spec.identity, out[spec.identity].cast(spec.column(spec.identity).data_type))
+        out = add_ids_by_hash(out, spec.identity, spec.distribution_key, spec.buckets, start,
+                              counts)
+        out = out.withColumn(spec.identity,
+                             out[spec.identity].cast(spec.column(spec.identity).data_type))
     return out
 
 
+def checked_bucket_counts(staged: DataFrame, spec: TableSpec) -> list[tuple[int, int]]:
+    """One pass over staging for a projection load with ids: every contract rule and the
+    row count of each id bucket, grouped by bucket (one small row per bucket reaches the
+    driver). Raises ``ContractViolation`` when any rule breaks."""
+    sources = SOURCES[spec.name]
+    frame = staged.select(*[F.col(src).alias(tgt) for tgt, src in sources.items()],
+                          *[F.col(src).alias(f"_src_{src}")
+                            for src in RANGE_CHECKED.get(spec.name, {})])
+    rules = violation_rules(frame, spec)
+    rules += [(target, "64-bit range", long_range_violation(f"_src_{src}"))
+              for src, target in RANGE_CHECKED.get(spec.name, {}).items()]
+    part = bucket_of(spec.distribution_key, spec.buckets)
+    rows = (frame.groupBy(part.alias("_part"))
+            .agg(F.count(F.lit(1)).alias("_n"),
+                 *[agg.alias(f"_r{i}") for i, (_, _, agg) in enumerate(rules)])
+            .collect())
+    report = []
+    for i, (col, rule, _) in enumerate(rules):
+        n = sum(int(r[f"_r{i}"]) for r in rows)
+        if n:
+            report.append((col, rule, n))
+    if report:
+        raise ContractViolation(spec.name, report)
+    return [(int(r["_part"]), int(r["_n"])) for r in rows]
+
+
 def load_report(staged: DataFrame, spec: TableSpec) -> list[tuple[str, str, int]]:
     """Every contract violation the load would meet, without writing anything."""
     report = check_long_range(staged, RANGE_CHECKED.get(spec.name, {}), spec.name,
@@ -101,10 +132,14 @@ def load(ws: Workspace, dataset: DatasetSpec, check_empty: bool = True) -> int:
     """Transform staging into the production table, replacing it only if every check passes."""
     spec = PRODUCTION[dataset.production]
     staged = ws.warehouse.table(dataset.staging)
-    report = load_report(staged, spec)
-    if report:
-        raise ContractViolation(spec.name, report)
-    rows = ws.warehouse.replace(spec, production_rows(staged, spec), check=False)
+    counts = None
+    if spec.identity and spec.name in SOURCES:
+        counts = checked_bucket_counts(staged, spec)
+    else:
+        report = load_report(staged, spec)
+        if report:
+            raise ContractViolation(spec.name, report)
+    rows = ws.warehouse.replace(spec, production_rows(staged, spec, 0, counts), check=False)
     if check_empty:
         check_not_empty(ws.spark, {spec.name: ws.warehouse.table(spec.name)})
     return rows
@@ -118,17 +153,16 @@ def append_load(ws: Workspace, dataset: DatasetSpec) -> None:
     """
     spec = PRODUCTION[dataset.production]
     staged = ws.warehouse.table(dataset.staging)
-    report = load_report(staged, spec)
-    if report:
-        raise ContractViolation(spec.name, report)
-    out = TRANSFORMS[spec.name](staged, strict=True)
-    if spec.identity:
+    counts, start = None, 0
+    if spec.identity and spec.name in SOURCES:
+        counts = checked_bucket_counts(staged, spec)
         top = ws.warehouse.max_value(spec.name, spec.identity)
         start = 0 if top is None else int(top) + 1
-        out = add_ids_by_hash(out, spec.identity, spec.distribution_key, spec.buckets, start)
-        out = out.withColumn(spec.identity,
-                             out[spec.identity].cast(spec.column(spec.identity).data_type))
-    ws.warehouse.append(spec, out, check=False)
+    else:
+        report = load_report(staged, spec)
+        if report:
+            raise ContractViolation(spec.name, report)
+    ws.warehouse.append(spec, production_rows(staged, spec, start, counts), check=False)
 
 
 def run_dataset(ws: Workspace, dataset: DatasetSpec, delivered: DataFrame | None,
