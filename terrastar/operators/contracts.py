@@ -127,7 +127,7 @@ def add_ordered_ids(df: DataFrame, id_col: str, order: list[Column],
     ids after those of all earlier partitions.
     """
     salt = F.rand(17).alias("_salt")
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("_salt", salt)
     ranged = (keyed.repartitionByRange(n, *order, F.col("_salt"))
               .sortWithinPartitions(*order, F.col("_salt"))

@@ -151,12 +151,14 @@ def _simple_type(type_text: str) -> str:
 def write_sorted(df: DataFrame, dest: str, sort_key: list[str], files: int | None = None) -> None:
     """Write Parquet files that each hold one range of ``sort_key``, sorted within the file.
 
+    ``files`` defaults to ``spark.sql.shuffle.partitions``, the setting sized to the data.
+
     Range partitioning samples the key to pick boundaries; a random tie-breaker lets a run of
     equal keys span two files, so a hot key never lands in a single task. Files then overlap
     at most at their boundary keys, which is what lets readers skip files by key.
     """
     keyed = df.withColumn("_tie", F.rand(7))
-    n = files or df.sparkSession.sparkContext.defaultParallelism
+    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (keyed.repartitionByRange(n, *[F.col(c) for c in sort_key], F.col("_tie"))
      .sortWithinPartitions(*sort_key, "_tie")
      .drop("_tie")

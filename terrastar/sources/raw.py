@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RAW_TABLES = ("indicators_raw", "series_raw", "countries_raw", "population_raw",
               "temperature_raw", "glacier_raw", "sealevel_raw", "co2_raw", "datapackages")
@@ -17,10 +16,3 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table lazily; filters and projections reach the Parquet scan."""
     return spark.read.parquet(raw_path(data_dir, name))
 
-
-def spread(df: DataFrame, parts: int | None = None) -> DataFrame:
-    """At least ``parts`` partitions (default: the cluster's parallelism)."""
-    parts = parts or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parts:
-        return df
-    return df.repartition(parts, F.xxhash64(F.monotonically_increasing_id()))
