@@ -10,21 +10,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrastar.functions.numeric import percent_change, safe_ratio
+from terrastar.functions.numeric import safe_ratio
 from terrastar.functions.stats import ols_columns
 from terrastar.operators.transforms import temperature_dimension
 
 
+def align_series(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Inner join of two series on ``on``, where NULL keys match each other.
+
+    Every pairing is kept, so a key repeated on both sides multiplies; reduce each side to
+    one row per key first when that is not wanted.
+    """
+    l_key, r_key = f"_l_{on}", f"_r_{on}"
+    lhs = left.withColumnRenamed(on, l_key)
+    rhs = right.withColumnRenamed(on, r_key)
+    joined = lhs.join(rhs, lhs[l_key].eqNullSafe(rhs[r_key]), "inner")
+    others = [c for c in lhs.columns if c != l_key] + [c for c in rhs.columns if c != r_key]
+    return joined.select(F.col(l_key).alias(on), *others)
+
+
 def temperature_series(raw: DataFrame) -> DataFrame:
     """Both sources side by side: rows of exactly ``GCAG`` paired with rows of exactly
     ``GISTEMP`` on equal date (NULL dates pair with NULL dates); every pairing is kept."""
-    gcag = raw.where(F.col("source") == "GCAG").select(F.col("date").alias("_d1"),
-                                                       F.col("mean").alias("gcag"))
-    gistemp = raw.where(F.col("source") == "GISTEMP").select(F.col("date").alias("_d2"),
+    gcag = raw.where(F.col("source") == "GCAG").select("date", F.col("mean").alias("gcag"))
+    gistemp = raw.where(F.col("source") == "GISTEMP").select("date",
                                                              F.col("mean").alias("gistemp"))
-    return (gcag.join(gistemp, gcag["_d1"].eqNullSafe(gistemp["_d2"]), "inner")
-            .select(F.col("_d1").alias("date"), "gcag", "gistemp")
-            .orderBy("date"))
+    return align_series(gcag, gistemp, "date").orderBy("date")
 
 
 def co2_series(raw: DataFrame) -> DataFrame:

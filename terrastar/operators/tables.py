@@ -187,3 +187,16 @@ def write_partitioned(df: DataFrame, dest: str, column: str, files_per_value: in
     if not prepartitioned:
         df = partition_for_write(df, column, files_per_value, spread)
     df.write.mode("overwrite").partitionBy(column).parquet(dest)
+
+
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int,
+                   sort_key: list[str] | None = None) -> None:
+    """Save ``df`` as a table co-located by ``key`` into ``buckets`` buckets, each sorted.
+
+    Rows are hash-partitioned on the key first, so each task writes whole buckets; joins
+    and aggregations on the key then read the table without another exchange.
+    """
+    writer = df.repartition(buckets, F.col(key)).write.mode("overwrite").bucketBy(buckets, key)
+    if sort_key:
+        writer = writer.sortBy(*sort_key)
+    writer.saveAsTable(table)

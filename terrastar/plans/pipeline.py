@@ -145,6 +145,58 @@ def load(ws: Workspace, dataset: DatasetSpec, check_empty: bool = True) -> int:
     return rows
 
 
+def stage_csv(ws: Workspace, path: str, table: str, mode: str = "append",
+              multiline: bool = True, bind_by_name: bool = False) -> None:
+    """Parse a lake CSV strictly into a staging table, appending (default) or replacing.
+
+    Every column is parsed and written, so one malformed line fails the whole file and
+    nothing from it is staged.
+    """
+    spec = STAGING[table]
+    rows = select_staging(parse_staging(ws.spark, path, spec, multiline, bind_by_name), spec)
+    if mode == "append":
+        ws.warehouse.append(spec, rows, check=False)
+    else:
+        ws.warehouse.replace(spec, rows, check=False)
+
+
+def user_sql(spark: SparkSession, query: str) -> DataFrame:
+    """Run a user's SELECT with standard SQL quoting: ``"name"`` is an identifier, not text."""
+    key = "spark.sql.ansi.doubleQuotedIdentifiers"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        return spark.sql(query)
+    finally:
+        spark.conf.set(key, before)
+
+
+def load_query(ws: Workspace, table: str, query: str | DataFrame, columns: list[str],
+               mode: str = "replace") -> None:
+    """Load the result of any SELECT (SQL text or a DataFrame) into a production table.
+
+    Result columns bind by position to ``columns``; table columns not listed get NULL; the
+    values are cast to the declared types and the table's rules are checked before anything
+    is written. ``mode`` is ``replace`` (write beside, check, swap) or ``append``.
+    """
+    spec = PRODUCTION[table]
+    result = user_sql(ws.spark, query) if isinstance(query, str) else query
+    if len(result.columns) != len(columns):
+        raise ValueError(f"{len(result.columns)} result columns for {len(columns)} target "
+                         f"columns of {table}")
+    unknown = [c for c in columns if c not in spec.column_names]
+    if unknown:
+        raise ValueError(f"{table} has no columns {unknown}")
+    named = result.toDF(*columns)
+    full = named.select(*[(F.col(c) if c in columns else F.lit(None)).cast(col.data_type).alias(c)
+                          for c, col in ((c.name, c) for c in spec.columns)])
+    ws.warehouse.create(spec)
+    if mode == "append":
+        ws.warehouse.append(spec, full)
+    else:
+        ws.warehouse.replace(spec, full)
+
+
 def append_load(ws: Workspace, dataset: DatasetSpec) -> None:
     """Append the staged rows to the production table instead of replacing it.
 

@@ -93,3 +93,47 @@ def test_select_and_exact_filter(spark):
             .collect()] == [(1, "World")]
     plan = filter_equals(df, "n", "World")._jdf.queryExecution().optimizedPlan().toString()
     assert "World" in plan and F is not None
+
+
+def test_load_query_binds_by_position_and_fills_unlisted(spark):
+    ws = fresh_workspace(spark, "t-query")
+    from terrastar.plans.pipeline import load_query, stage_csv
+    root = new_run_dir(spark, "t-query")
+    rows = spark.createDataFrame([(1945, 0.5, 3), (1946, -0.5, None)],
+                                 "year int, mean_cumulative_mass_balance double, "
+                                 "number_of_observations int")
+    csv_write(rows, f"{root}/glacier")
+    stage_csv(ws, f"{root}/glacier", "glacier_staging")
+    stage_csv(ws, f"{root}/glacier", "glacier_staging")
+    assert ws.warehouse.table("glacier_staging").count() == 4
+    staging = ws.warehouse.qualified("glacier_staging")
+    load_query(ws, "glacier_dimension",
+               f'SELECT DISTINCT "year", "mean_cumulative_mass_balance" FROM {staging}',
+               ["year", "cumulative_mass"])
+    assert sorted(map(tuple, ws.warehouse.table("glacier_dimension").collect())) == [
+        (1945, 0.5), (1946, -0.5)]
+    with pytest.raises(ValueError):
+        load_query(ws, "glacier_dimension", f"SELECT year FROM {staging}",
+                   ["year", "cumulative_mass"])
+    with pytest.raises(Exception):
+        load_query(ws, "glacier_dimension", f"SELECT year FROM {staging}", ["year"])
+    assert ws.warehouse.table("glacier_dimension").count() == 2
+
+
+def test_align_series_matches_null_keys(spark):
+    from terrastar.operators.series import align_series
+    left = spark.createDataFrame([(None, 1.0), (1, 2.0)], "k int, a double")
+    right = spark.createDataFrame([(None, 3.0), (1, 4.0), (1, 5.0)], "k int, b double")
+    got = sorted(map(tuple, align_series(left, right, "k").collect()), key=str)
+    assert got == sorted([(None, 1.0, 3.0), (1, 2.0, 4.0), (1, 2.0, 5.0)], key=str)
+
+
+def test_write_bucketed_records_buckets(spark):
+    from terrastar.operators.tables import write_bucketed
+    ws = fresh_workspace(spark, "t-bucket")
+    df = spark.createDataFrame([(f"K{i % 5}", i) for i in range(50)], "k string, v int")
+    name = ws.warehouse.qualified("bucketed")
+    write_bucketed(df, name, "k", 4, ["v"])
+    info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    assert info["Num Buckets"] == "4" and info["Bucket Columns"] == "[`k`]"
+    assert spark.table(name).count() == 50
