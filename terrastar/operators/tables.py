@@ -165,27 +165,31 @@ def write_sorted(df: DataFrame, dest: str, sort_key: list[str], files: int | Non
      .write.mode("overwrite").parquet(dest))
 
 
-def partition_for_write(df: DataFrame, column: str, files_per_value: int = 4,
-                        spread: list[str] | None = None) -> DataFrame:
-    """Hash-partition rows on ``column`` plus a bounded salt from ``spread`` columns, so a
-    large value of ``column`` is written by several tasks and each task opens few files.
-
-    An explicit partition count keeps adaptive execution from merging the write tasks.
+def partition_for_write(df: DataFrame, column: str, spread: list[str] | None = None,
+                        tasks: int | None = None) -> DataFrame:
+    """Range-partition rows on ``column`` plus a hash of ``spread`` columns for a write
+    partitioned by ``column``.
+
+    Range boundaries follow the data, so a large value of ``column`` is split over as many
+    tasks as its size needs while a small one shares a task; each task then opens only a
+    few partition folders. ``tasks`` defaults to ``spark.sql.shuffle.partitions``, the
+    setting sized to the data; an explicit count also keeps adaptive execution from merging
+    the write tasks.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (spread or df.columns)]), F.lit(files_per_value))
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(tasks, F.col(column), salt)
+    tie = F.xxhash64(*[F.col(c) for c in (spread or df.columns)])
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, F.col(column), tie)
 
 
-def write_partitioned(df: DataFrame, dest: str, column: str, files_per_value: int = 4,
-                      spread: list[str] | None = None, prepartitioned: bool = False) -> None:
-    """Write Parquet partitioned by ``column`` with about ``files_per_value`` files per value.
+def write_partitioned(df: DataFrame, dest: str, column: str, spread: list[str] | None = None,
+                      prepartitioned: bool = False) -> None:
+    """Write Parquet partitioned by ``column``.
 
     ``prepartitioned`` says ``df`` already went through ``partition_for_write`` (possibly
     before narrow steps such as broadcast joins), so no further exchange is added.
     """
     if not prepartitioned:
-        df = partition_for_write(df, column, files_per_value, spread)
+        df = partition_for_write(df, column, spread)
     df.write.mode("overwrite").partitionBy(column).parquet(dest)
 
 

@@ -371,11 +371,11 @@ PANEL_COLUMNS = ["country_code", "indicator_code", "year", "value", "shortname",
                  "gcag", "gistemp", "sealevel_mm", "co2_ppm", "glacier_mass"]
 
 
-def indicator_analysis_panel(spark: SparkSession, data_dir: str, dest: str | None = None,
-                             files_per_year: int = 4) -> DataFrame:
+def indicator_analysis_panel(spark: SparkSession, data_dir: str,
+                             dest: str | None = None) -> DataFrame:
     """The full star join stored as a table partitioned by year, read back for analysis."""
     dest = dest or f"{new_run_dir(spark, 'panel')}/indicator_analysis_panel"
-    fact = partition_for_write(_fact(spark, data_dir), "year", files_per_year,
+    fact = partition_for_write(_fact(spark, data_dir), "year",
                                ["country_code", "indicator_code"])
     rows = J.analysis_panel(fact, _countries(spark, data_dir),
                             read_raw(spark, data_dir, "series_raw"),

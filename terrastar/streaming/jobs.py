@@ -5,7 +5,9 @@ functions start the query with a checkpoint and an idempotent sink, drain what i
 and stop, so that a scheduler can run them repeatedly (or keep them running with a
 processing-time trigger). Stateful aggregations keep one row per key whose count is bounded
 by the calendar (months, years x areas), so their state stays small; no watermark drops late
-readings, which must still update old months and years.
+readings, which must still update old months and years. The aggregations run in update mode:
+each micro-batch writes only the keys it changed, and readers take the newest row per key,
+so the work per batch follows the batch, not the size of the state.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 from terrastar.operators.contracts import LONG_LIMIT, add_ids_by_hash, bucket_of
 from terrastar.operators.transforms import TEMPERATURE_SOURCES, pivot_max
 from terrastar.specs import PRODUCTION
-from terrastar.streaming.sinks import latest_snapshot, read_batches, write_batch
+from terrastar.streaming.sinks import latest_by_key, read_batches, write_batch
 
 
 @dataclass(frozen=True)
@@ -68,18 +70,14 @@ def temperature_pivot_stream(readings: DataFrame) -> DataFrame:
 
 
 def run_temperature_pivot(spark: SparkSession, readings: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Drain the readings into the pivot and return the current monthly table.
-
-    The aggregation runs in complete mode; each micro-batch writes the full (month-bounded)
-    table as a snapshot named after the batch, and the newest snapshot is the result.
-    """
+    """Drain the readings into the pivot and return the current monthly table."""
     def sink(df: DataFrame, batch_id: int) -> None:
         write_batch(df, paths.output, batch_id)
 
-    writer = (temperature_pivot_stream(readings).writeStream.outputMode("complete")
+    writer = (temperature_pivot_stream(readings).writeStream.outputMode("update")
               .option("checkpointLocation", paths.checkpoint).foreachBatch(sink))
     _drain(writer)
-    return latest_snapshot(spark, paths.output, TEMPERATURE_PIVOT_SCHEMA)
+    return latest_by_key(spark, paths.output, TEMPERATURE_PIVOT_SCHEMA, ["date"])
 
 
 # ------------------------------------------------------------------ counts per year
@@ -105,10 +103,11 @@ def run_counts_by_year(spark: SparkSession, observations: DataFrame,
     def sink(df: DataFrame, batch_id: int) -> None:
         write_batch(df, paths.output, batch_id)
 
-    writer = (counts_by_year_area_stream(observations).writeStream.outputMode("complete")
+    writer = (counts_by_year_area_stream(observations).writeStream.outputMode("update")
               .option("checkpointLocation", paths.checkpoint).foreachBatch(sink))
     _drain(writer)
-    return counts_by_year(latest_snapshot(spark, paths.output, COUNTS_STATE_SCHEMA))
+    return counts_by_year(latest_by_key(spark, paths.output, COUNTS_STATE_SCHEMA,
+                                        ["year", "country_code"]))
 
 
 # ------------------------------------------------------------------ stream into the fact

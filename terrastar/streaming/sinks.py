@@ -29,6 +29,16 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema + ", batch_id long")
 
 
+def latest_by_key(spark: SparkSession, root: str, schema: str, key: list[str]) -> DataFrame:
+    """The current table of an update-mode sink: for each key, the row written by the
+    newest batch that changed it. One aggregate over the written batches."""
+    batches = read_batches(spark, root, schema)
+    values = [c for c in batches.columns if c not in key and c != "batch_id"]
+    newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_v")
+    return (batches.groupBy(*key).agg(newest)
+            .select(*key, *[F.col(f"_v.{c}").alias(c) for c in values]))
+
+
 def latest_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The snapshot written by the newest batch of a complete-mode sink."""
     batches = read_batches(spark, root, schema)

@@ -68,6 +68,7 @@ def test_rounding_overflow_raises(spark):
 
 
 def _countries_rows(spark, region="Polar"):
+    """One made-up area for the test."""
     cols = STAGING["countries_staging"].column_names
     base = {c: None for c in cols}
     base.update(country_code="AAA", shortname="Aland", alpha_code="AA", currency_unit="Unit",
