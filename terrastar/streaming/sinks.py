@@ -37,12 +37,3 @@ def latest_by_key(spark: SparkSession, root: str, schema: str, key: list[str]) -
     newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_v")
     return (batches.groupBy(*key).agg(newest)
             .select(*key, *[F.col(f"_v.{c}").alias(c) for c in values]))
-
-
-def latest_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The snapshot written by the newest batch of a complete-mode sink."""
-    batches = read_batches(spark, root, schema)
-    newest = batches.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(batch_path(root, int(newest)))

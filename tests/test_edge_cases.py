@@ -247,3 +247,15 @@ def test_replace_after_failed_cast_keeps_old_rows(spark):
         run_dataset(ws, ds, bad)
     assert [tuple(r) for r in ws.warehouse.table(ds.production).collect()] == [(D1, 2)]
     assert ws.warehouse.table(ds.production).where(F.col("sealevel") == 2).count() == 1
+
+
+def test_cast_to_schema_binds_by_name_and_casts(spark):
+    from terrastar.operators.contracts import cast_to_schema
+    spec = TableSpec("t", (ColumnSpec("year", "int"), ColumnSpec("base", "smallint")))
+    df = spark.createDataFrame([("2010", 1999, "x")], "base string, year long, other string")
+    out = cast_to_schema(df, spec)
+    assert out.columns == ["year", "base"]
+    assert [tuple(r) for r in out.collect()] == [(1999, 2010)]
+    with pytest.raises(Exception):
+        cast_to_schema(spark.createDataFrame([("2004-06", 1)], "base string, year int"),
+                       spec).collect()
