@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrastar.session import shared_dir
 from terrastar.specs import TableSpec
 
 LONG_LIMIT = 9.223372036854775807e18
@@ -126,6 +127,7 @@ def add_ordered_ids(df: DataFrame, id_col: str, order: list[Column],
     that the size count and the numbering see the same partitions. Each partition gets the
     ids after those of all earlier partitions.
     """
+    shared_dir(df.sparkSession)  # checkpoints go to the cluster's shared folder
     salt = F.rand(17).alias("_salt")
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("_salt", salt)

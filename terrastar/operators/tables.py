@@ -135,6 +135,15 @@ class Warehouse:
         if retired:
             self.drop(retired)
 
+    def save_partitioned(self, df: DataFrame, name: str, column: str) -> DataFrame:
+        """Store ``df`` as a table partitioned by ``column`` (replacing it) and return it.
+
+        ``df`` should already be laid out by ``partition_for_write`` so that each task
+        writes few partition folders.
+        """
+        df.write.mode("overwrite").partitionBy(column).saveAsTable(self.qualified(name))
+        return self.table(name)
+
     def max_value(self, name: str, column: str) -> int | None:
         if not self.exists(name):
             return None

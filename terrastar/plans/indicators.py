@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from terrastar.operators import indicators as I
 from terrastar.operators import joins as J
 from terrastar.operators.quality import approx_column_profile as _approx_profile
-from terrastar.operators.tables import partition_for_write, write_partitioned
-from terrastar.session import new_run_dir
+from terrastar.operators.tables import partition_for_write
+from terrastar.plans.pipeline import fresh_workspace
 from terrastar.plans.climate import CLIMATE_BY_YEAR_CTE, climate_by_year
 from terrastar.sources.raw import read_raw
 
@@ -371,18 +371,21 @@ PANEL_COLUMNS = ["country_code", "indicator_code", "year", "value", "shortname",
                  "gcag", "gistemp", "sealevel_mm", "co2_ppm", "glacier_mass"]
 
 
-def indicator_analysis_panel(spark: SparkSession, data_dir: str,
-                             dest: str | None = None) -> DataFrame:
-    """The full star join stored as a table partitioned by year, read back for analysis."""
-    dest = dest or f"{new_run_dir(spark, 'panel')}/indicator_analysis_panel"
+def indicator_analysis_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full star join stored as a table partitioned by year, read back for analysis.
+
+    The fact is laid out for the write first (range-partitioned by year), and the broadcast
+    joins run inside the write's stage, so the panel costs one exchange of fact rows.
+    """
+    ws = fresh_workspace(spark, "panel")
     fact = partition_for_write(_fact(spark, data_dir), "year",
                                ["country_code", "indicator_code"])
     rows = J.analysis_panel(fact, _countries(spark, data_dir),
                             read_raw(spark, data_dir, "series_raw"),
                             read_raw(spark, data_dir, "population_raw"),
                             climate_by_year(spark, data_dir))
-    write_partitioned(rows, dest, "year", prepartitioned=True)
-    return spark.read.parquet(dest).select(*PANEL_COLUMNS)
+    return ws.warehouse.save_partitioned(rows, "indicator_analysis_panel",
+                                         "year").select(*PANEL_COLUMNS)
 
 
 INDICATOR_ANALYSIS_PANEL_SQL = f"""

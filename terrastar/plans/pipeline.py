@@ -141,7 +141,8 @@ def load(ws: Workspace, dataset: DatasetSpec, check_empty: bool = True) -> int:
             raise ContractViolation(spec.name, report)
     rows = ws.warehouse.replace(spec, production_rows(staged, spec, 0, counts), check=False)
     if check_empty:
-        check_not_empty(ws.spark, {spec.name: ws.warehouse.table(spec.name)})
+        report = check_not_empty(ws.spark, {spec.name: ws.warehouse.table(spec.name)}).first()
+        _log.info("%s loaded with %d rows", report["table_name"], report["rows"])
     return rows
 
 
