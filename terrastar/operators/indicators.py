@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from terrastar.functions.numeric import nan_to_null, safe_ratio
 from terrastar.functions.stats import ols_columns, pearson_columns
 from terrastar.operators.joins import (attach_population, broadcast_if_small, country_codes,
-                                      country_regions)
+                                      country_regions, population_by_key)
 from terrastar.operators.series import CLIMATE_SERIES
 
 AREA_SERIES = ["country_code", "indicator_code"]
@@ -252,3 +252,23 @@ def volatility(fact: DataFrame) -> DataFrame:
         F.avg(F.abs(pct)).alias("mean_abs_pct"),
         F.stddev_samp(pct).alias("stddev_pct"),
         F.max(F.abs(pct)).alias("largest_abs_pct"))
+
+
+def population_weighted(fact: DataFrame, countries: DataFrame,
+                        population: DataFrame) -> DataFrame:
+    """Population-weighted mean of each indicator per region and year over countries proper.
+
+    Each country contributes its yearly point weighted by its population of that year; a
+    country without a positive population that year does not contribute.
+    """
+    pts = yearly_points(fact).join(broadcast_if_small(country_regions(countries)
+                                                      .select("country_code", "region"),
+                                                      source=countries),
+                                   "country_code", "inner")
+    pop = population_by_key(population).where(F.col("population") > 0)
+    weighted = pts.join(broadcast_if_small(pop, source=population), ["country_code", "year"])
+    return weighted.groupBy("indicator_code", "region", "year").agg(
+        (F.sum(F.col("value") * F.col("population")) / F.sum("population"))
+        .alias("weighted_mean"),
+        F.count(F.lit(1)).alias("countries"),
+        F.sum("population").alias("population_covered"))

@@ -220,3 +220,16 @@ def monthly_gaps(series: DataFrame) -> DataFrame:
     return (full.select("series", F.col("month").cast("date").alias("month"),
                         rows.alias("rows"), issue.alias("issue"))
             .where(F.col("issue").isNotNull()))
+
+
+def decade_summary(yearly: DataFrame, series: tuple[str, ...] = CLIMATE_SERIES) -> DataFrame:
+    """Per series and decade: years with a value, their mean, and the change of that mean
+    from the series' previous decade with data."""
+    long = unpivot_series(yearly, ["year"], series)
+    per = (long.withColumn("decade", (F.floor(F.col("year") / 10) * 10).cast("int"))
+           .groupBy("series", "decade")
+           .agg(F.count(F.lit(1)).cast("int").alias("years"),
+                F.avg("value").alias("mean_value")))
+    w = Window.partitionBy("series").orderBy("decade")
+    return per.withColumn("change_from_previous",
+                          F.col("mean_value") - F.lag("mean_value").over(w))

@@ -283,6 +283,28 @@ FROM f WHERE rows <> 1 OR marked
 """
 
 
+def climate_decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decade means of every yearly climate series and their change from decade to decade."""
+    return S.decade_summary(climate_by_year(spark, data_dir))
+
+
+CLIMATE_DECADE_SUMMARY_SQL = "WITH " + CLIMATE_BY_YEAR_CTE + """,
+long AS (
+  SELECT year, 'gcag' AS series, gcag AS value FROM climate
+  UNION ALL SELECT year, 'gistemp', gistemp FROM climate
+  UNION ALL SELECT year, 'sealevel_mm', sealevel_mm FROM climate
+  UNION ALL SELECT year, 'co2_ppm', co2_ppm FROM climate
+  UNION ALL SELECT year, 'glacier_mass', glacier_mass FROM climate),
+per AS (SELECT series, CAST(floor(year / 10) * 10 AS INT) AS decade,
+               CAST(count(*) AS INT) AS years, avg(value) AS mean_value
+        FROM long WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT series, decade, years, mean_value,
+       mean_value - lag(mean_value) OVER (PARTITION BY series ORDER BY decade)
+         AS change_from_previous
+FROM per
+"""
+
+
 # ---------------------------------------------------------------- models
 def _ols_solve(stats: dict, names: list[str]) -> tuple[np.ndarray, float, int]:
     """Solve the normal equations from aggregated cross products; returns (beta, r2, n)."""

@@ -319,6 +319,24 @@ FROM c GROUP BY 1, 2
 """
 
 
+def population_weighted_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population-weighted regional mean of every indicator per year, over countries."""
+    return I.population_weighted(_fact(spark, data_dir), _countries(spark, data_dir),
+                                 read_raw(spark, data_dir, "population_raw"))
+
+
+POPULATION_WEIGHTED_INDICATOR_SQL = ("WITH " + POINTS_CTE + ", " + COUNTRY_REGIONS_CTE + ", "
+                                     + POPULATION_CTE + """
+SELECT p.indicator_code, r.region, p.year,
+       sum(p.value * pop.population) / sum(pop.population) AS weighted_mean,
+       count(*) AS countries, sum(pop.population) AS population_covered
+FROM points p JOIN regions r USING (country_code)
+JOIN pop ON p.country_code = pop.country_code AND p.year = pop.year
+WHERE pop.population > 0
+GROUP BY 1, 2, 3
+""")
+
+
 # ---------------------------------------------------------------- star joins
 def enrich_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row with its area and series attributes, every row exactly once."""
