@@ -137,3 +137,32 @@ def test_forecast_continues_the_series(spark, folder):
     last = read_raw(spark, folder, "co2_raw").agg(F.max("date"), F.max("trend")).first()
     assert len(out) == 60 and out[0]["date"] > last[0]
     assert abs(out[0]["forecast_trend"] - last[1]) < 10
+
+
+def test_truncate_then_append_holds_exactly_the_appended_rows(spark, folder):
+    from terrastar.plans.pipeline import fresh_workspace, run_dataset
+    from terrastar.specs import DATASETS
+    ws = fresh_workspace(spark, "t-truncate")
+    ds = DATASETS["population_growth"]
+    run_dataset(ws, ds, read_raw(spark, folder, ds.raw_table))
+    ws.warehouse.truncate(ds.production)
+    spec = PRODUCTION[ds.production]
+    assert ws.warehouse.table(ds.production).count() == 0
+    assert [c.name for c in ws.warehouse.describe(ds.production)] == spec.column_names
+    rows = spark.createDataFrame([("AAA", 2000, 1.0), ("BBB", 2001, 2.0)],
+                                 "country_code string, year int, population double")
+    ws.warehouse.append(spec, rows)
+    assert ws.warehouse.table(ds.production).count() == 2
+
+
+def test_raw_rows_append_unchanged_into_staging(spark, folder):
+    from terrastar.plans.pipeline import create_all, fresh_workspace
+    from terrastar.specs import DATASETS
+    ws = fresh_workspace(spark, "t-staging-law")
+    create_all(ws)
+    for ds in DATASETS.values():
+        spec = STAGING[ds.staging]
+        raw = read_raw(spark, folder, ds.raw_table).select(*spec.column_names)
+        ws.warehouse.append(spec, raw, check=False)
+        back = ws.warehouse.table(ds.staging)
+        assert Counter(map(tuple, back.collect())) == Counter(map(tuple, raw.collect()))
