@@ -68,7 +68,8 @@ def climate_by_year(temperature: DataFrame, glacier: DataFrame, sealevel: DataFr
     """One row per calendar year seen in any climate table, with yearly means.
 
     Temperature uses the monthly two-source dimension; glacier uses the year's distinct
-    non-NULL balances. ``months_*`` count distinct months that contributed a value.
+    non-NULL balances. ``months_*`` count distinct months that contributed a value; like the
+    values, they are NULL for a year without data of that series.
     """
     tdim = temperature_dimension(temperature, strict=False)
     t = tdim.select(F.year("date").alias("year"), "gcag", "gistemp",
@@ -88,13 +89,18 @@ def climate_by_year(temperature: DataFrame, glacier: DataFrame, sealevel: DataFr
         F.avg("gcag").alias("gcag"), F.avg("gistemp").alias("gistemp"),
         F.avg("_s").alias("sealevel_mm"), F.avg("_c").alias("co2_ppm"),
         F.avg("_g").alias("glacier_mass"),
-        F.count_distinct("_tm").cast("int").alias("months_temperature"),
-        F.count_distinct("_sm").cast("int").alias("months_sealevel"),
-        F.count_distinct("_cm").cast("int").alias("months_co2"))
+        _months("_tm").alias("months_temperature"),
+        _months("_sm").alias("months_sealevel"),
+        _months("_cm").alias("months_co2"))
         .select(F.col("year").cast("int").alias("year"), *CLIMATE_SERIES,
                 "months_temperature", "months_sealevel", "months_co2"))
 
 
+def _months(c: str) -> Column:
+    n = F.count_distinct(c)
+    return F.when(n > 0, n).cast("int")
+
+
 def unpivot_series(wide: DataFrame, ids: list[str], series: tuple[str, ...],
                    name: str = "series", value: str = "value") -> DataFrame:
     """Wide columns to ``(ids..., series, value)`` rows, NULL values dropped."""

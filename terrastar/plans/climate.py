@@ -106,9 +106,9 @@ years AS (SELECT year FROM t UNION SELECT year FROM s UNION SELECT year FROM c
           UNION SELECT year FROM g),
 climate AS (
   SELECT y.year, t.gcag, t.gistemp, s.sealevel_mm, c.co2_ppm, g.glacier_mass,
-         CAST(coalesce(t.mt, 0) AS INT) AS months_temperature,
-         CAST(coalesce(s.ms, 0) AS INT) AS months_sealevel,
-         CAST(coalesce(c.mc, 0) AS INT) AS months_co2
+         CAST(nullif(t.mt, 0) AS INT) AS months_temperature,
+         CAST(nullif(s.ms, 0) AS INT) AS months_sealevel,
+         CAST(nullif(c.mc, 0) AS INT) AS months_co2
   FROM years y LEFT JOIN t USING (year) LEFT JOIN s USING (year)
        LEFT JOIN c USING (year) LEFT JOIN g USING (year))
 """

@@ -1,11 +1,12 @@
 """Package and file deliveries through the whole pipeline, and the notebook conversions."""
 
+import contextlib
 import datetime as dt
+import io
 import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from terrastar.functions.numeric import to_datetime, to_numeric
 from terrastar.operators.landing import csv_write
@@ -91,8 +92,10 @@ def test_select_and_exact_filter(spark):
     df = spark.createDataFrame([("World", 1), ("world", 2), (None, 3)], "n string, v int")
     assert [tuple(r) for r in select_columns(filter_equals(df, "n", "World"), ["v", "n"])
             .collect()] == [(1, "World")]
-    plan = filter_equals(df, "n", "World")._jdf.queryExecution().optimizedPlan().toString()
-    assert "World" in plan and F is not None
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        filter_equals(df, "n", "World").explain()
+    assert "World" in out.getvalue()
 
 
 def test_load_query_binds_by_position_and_fills_unlisted(spark):

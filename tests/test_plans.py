@@ -1,5 +1,7 @@
 """Physical plans and stored files have the shape the jobs promise."""
 
+import contextlib
+import io
 import os
 
 import pyarrow.parquet as pq
@@ -12,7 +14,11 @@ from terrastar.sources.raw import read_raw
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.fixture(scope="module")
