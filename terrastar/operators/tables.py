@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastar.operators.contracts import check_contract
+from terrastar.operators.quality import EmptyTableError
 from terrastar.specs import ColumnSpec, TableSpec
 
 PROP = "terrastar"
@@ -99,12 +100,14 @@ class Warehouse:
             check_contract(df, spec)
         self._write(spec, df, spec.name)
 
-    def replace(self, spec: TableSpec, df: DataFrame, check: bool = True) -> int:
+    def replace(self, spec: TableSpec, df: DataFrame, check: bool = True,
+                min_rows: int = 0) -> int:
         """Replace the table's rows with ``df``, atomically from a reader's point of view.
 
         The batch is checked, written to a sibling table and counted; only then is the live
-        table renamed away and the sibling renamed into its place. Any failure drops the
-        sibling and leaves the live table untouched. Returns the new row count.
+        table renamed away and the sibling renamed into its place. Any failure, including
+        fewer than ``min_rows`` rows, drops the sibling and leaves the live table untouched.
+        Returns the new row count.
         """
         if check:
             check_contract(df, spec)
@@ -113,6 +116,9 @@ class Warehouse:
         try:
             self._write(spec, df, sibling)
             rows = self.table(sibling).count()
+            if rows < min_rows:
+                raise EmptyTableError(f"no rows in: {spec.name} (a batch of {rows} rows "
+                                      f"was refused)")
         except Exception:
             self.drop(sibling)
             raise

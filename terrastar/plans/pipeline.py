@@ -139,7 +139,8 @@ def load(ws: Workspace, dataset: DatasetSpec, check_empty: bool = True) -> int:
         report = load_report(staged, spec)
         if report:
             raise ContractViolation(spec.name, report)
-    rows = ws.warehouse.replace(spec, production_rows(staged, spec, 0, counts), check=False)
+    rows = ws.warehouse.replace(spec, production_rows(staged, spec, 0, counts), check=False,
+                                min_rows=1 if check_empty else 0)
     if check_empty:
         report = check_not_empty(ws.spark, {spec.name: ws.warehouse.table(spec.name)}).first()
         _log.info("%s loaded with %d rows", report["table_name"], report["rows"])

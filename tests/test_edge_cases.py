@@ -259,3 +259,14 @@ def test_cast_to_schema_binds_by_name_and_casts(spark):
     with pytest.raises(Exception):
         cast_to_schema(spark.createDataFrame([("2004-06", 1)], "base string, year int"),
                        spec).collect()
+
+
+def test_empty_batch_fails_and_keeps_previous_rows(spark):
+    from terrastar.operators.quality import EmptyTableError
+    ws = fresh_workspace(spark, "t-empty")
+    ds = DATASETS["glacier_mass_balance"]
+    schema = STAGING["glacier_staging"].struct()
+    run_dataset(ws, ds, spark.createDataFrame([(1945, 0.0, None)], schema))
+    with pytest.raises(EmptyTableError):
+        run_dataset(ws, ds, spark.createDataFrame([], schema))
+    assert [tuple(r) for r in ws.warehouse.table(ds.production).collect()] == [(1945, 0.0)]
