@@ -91,3 +91,19 @@ def test_bucketed_fact_keeps_each_indicator_in_one_bucket(spark, small):
     out = warehouse.write_bucketed_fact(spark, small).collect()
     assert out and all(r["buckets_used"] == 1 for r in out)
     assert sum(r["rows"] for r in out) == read_raw(spark, small, "indicators_raw").count()
+
+
+@pytest.mark.parametrize("job", [
+    indicators.enrich_indicators, indicators.latest_value_per_indicator,
+    indicators.year_over_year_indicator_change, indicators.top_areas_by_indicator,
+    indicators.rank_within_region, indicators.fill_indicator_year_gaps,
+    indicators.indicator_share_of_world, indicators.attach_population,
+    quality.assign_fact_ids, quality.cast_to_fact_types])
+def test_fact_rows_never_pass_through_one_partition(spark, small, job):
+    assert "SinglePartition" not in _plan(job(spark, small))
+
+
+def test_fact_load_rows_never_pass_through_one_partition(spark, small):
+    rows = indicators_fact(read_raw(spark, small, "indicators_raw"))
+    plan = _plan(add_ids_by_hash(rows, "indicator_id", "indicator_code", 16))
+    assert "SinglePartition" not in plan
