@@ -272,3 +272,16 @@ def population_weighted(fact: DataFrame, countries: DataFrame,
         .alias("weighted_mean"),
         F.count(F.lit(1)).alias("countries"),
         F.sum("population").alias("population_covered"))
+
+
+def region_income_trend(fact: DataFrame, countries: DataFrame) -> DataFrame:
+    """Least-squares trend per (region, income group, indicator) of the yearly mean over the
+    group's countries, with the number of years fitted (at least two)."""
+    pts = yearly_points(fact).join(broadcast_if_small(country_regions(countries),
+                                                      source=countries), "country_code")
+    yearly = (pts.groupBy("region", "income_group", "indicator_code", "year")
+              .agg(F.avg("value").alias("value")))
+    return (yearly.groupBy("region", "income_group", "indicator_code")
+            .agg(*ols_columns("value", "year"))
+            .where(F.col("n") >= 2)
+            .select("region", "income_group", "indicator_code", "n", "slope", "intercept", "r2"))

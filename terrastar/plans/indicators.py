@@ -337,6 +337,22 @@ GROUP BY 1, 2, 3
 """)
 
 
+def region_income_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear trend of each indicator's yearly mean over the countries of a region and
+    income group."""
+    return I.region_income_trend(_fact(spark, data_dir), _countries(spark, data_dir))
+
+
+REGION_INCOME_TREND_SQL = "WITH " + POINTS_CTE + ", " + COUNTRY_REGIONS_CTE + """,
+y AS (SELECT r.region, r.income_group, p.indicator_code, p.year, avg(p.value) AS value
+      FROM points p JOIN regions r USING (country_code) GROUP BY 1, 2, 3, 4)
+SELECT region, income_group, indicator_code, CAST(count(*) AS INT) AS n,
+       regr_slope(value, year) AS slope, regr_intercept(value, year) AS intercept,
+       CASE WHEN var_pop(value) > 0 THEN regr_r2(value, year) END AS r2
+FROM y GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+
 # ---------------------------------------------------------------- star joins
 def enrich_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row with its area and series attributes, every row exactly once."""

@@ -53,8 +53,13 @@ def cluster_country_profiles(spark: SparkSession, data_dir: str, k: int = 5,
     income group, cluster, how many of the chosen indicators it reports and its distance to
     the cluster centre.
     """
-    fact = read_raw(spark, data_dir, "indicators_raw")
-    countries = read_raw(spark, data_dir, "countries_raw")
+    return cluster_profiles(read_raw(spark, data_dir, "indicators_raw"),
+                            read_raw(spark, data_dir, "countries_raw"), k, features, seed)
+
+
+def cluster_profiles(fact: DataFrame, countries: DataFrame, k: int = 5, features: int = 20,
+                     seed: int = 7) -> DataFrame:
+    """K-means clusters of countries' standardised latest indicator profiles."""
     wide, chosen = country_profiles(fact, countries, features)
     cols = [f"f{i}" for i in range(len(chosen))]
     renamed = wide.select("country_code", *[F.col(f"`{c}`").alias(n) for c, n in zip(chosen, cols)])

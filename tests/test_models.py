@@ -52,3 +52,23 @@ def test_clusters_cover_every_profiled_country(spark, data_root):
     out = cluster_country_profiles(spark, folder, k=3, features=5).collect()
     assert out and {r["cluster"] for r in out} <= {0, 1, 2}
     assert len({r["country_code"] for r in out}) == len(out)
+
+
+def test_clusters_separate_clearly_different_profiles(spark):
+    from terrastar.plans.models import cluster_profiles
+    # made-up areas and series for the test: two groups with opposite profiles
+    countries = spark.createDataFrame(
+        [(f"C{i:02d}", "North" if i < 6 else "South", "High income") for i in range(12)],
+        "country_code string, region string, income_group string")
+    rows = []
+    for i in range(12):
+        high = i < 6
+        for j in range(3):
+            rows.append((f"C{i:02d}", f"S.{j}", 2000, (1e6 if high else 1.0) * (1 + 0.01 * i)))
+    fact = spark.createDataFrame(rows, "country_code string, indicator_code string, year int, "
+                                       "value double")
+    out = {r["country_code"]: r["cluster"] for r in
+           cluster_profiles(fact, countries, k=2, features=3).collect()}
+    assert len({out[f"C{i:02d}"] for i in range(6)}) == 1
+    assert len({out[f"C{i:02d}"] for i in range(6, 12)}) == 1
+    assert out["C00"] != out["C11"]
