@@ -87,8 +87,9 @@ class Resource:
 
 
 def normalize_field_name(name: str) -> str:
-    """Lower-case a field name and turn each run of non-alphanumeric characters into ``_``."""
-    return re.sub(r"[^0-9a-z]+", "_", name.lower())
+    """Lower-case a field name and turn each run of characters other than letters and
+    digits (any script) into one ``_``."""
+    return re.sub(r"[\W_]+", "_", name.lower())
 
 
 def resolve_resource(descriptors: DataFrame, package: str, resource: str) -> Resource:

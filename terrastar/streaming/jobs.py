@@ -47,8 +47,9 @@ class StreamPaths:
 
 
 def arriving_files(spark: SparkSession, source: str, schema: T.StructType,
-                   files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving under ``source`` as a stream, a few files per micro-batch."""
+                   files_per_batch: int = 64) -> DataFrame:
+    """Parquet files arriving under ``source`` as a stream, at most ``files_per_batch`` files
+    per micro-batch (a backlog is drained in several bounded batches)."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(source))

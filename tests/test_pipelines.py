@@ -140,3 +140,10 @@ def test_write_bucketed_records_buckets(spark):
     info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     assert info["Num Buckets"] == "4" and info["Bucket Columns"] == "[`k`]"
     assert spark.table(name).count() == 50
+
+
+def test_field_names_are_normalised():
+    from terrastar.sources.packages import normalize_field_name
+    assert normalize_field_name("Mean cumulative mass balance") == "mean_cumulative_mass_balance"
+    assert normalize_field_name("GMSL  uncertainty") == "gmsl_uncertainty"
+    assert normalize_field_name("Données (€/km)") == "données_km_"
