@@ -278,7 +278,7 @@ def drop_all(ws: Workspace) -> list[tuple[str, bool]]:
 
 
 def rebuild_warehouse(ws: Workspace, delivered: dict[str, DataFrame],
-                      parallelism: int = 4) -> DataFrame:
+                      parallelism: int = 8) -> DataFrame:
     """Drop and recreate all sixteen tables, load every dataset and report row counts.
 
     Datasets load concurrently (independent Spark jobs from driver threads). A failed load
