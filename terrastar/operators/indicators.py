@@ -100,7 +100,7 @@ def country_points(fact: DataFrame, countries: DataFrame, reduce: str,
     """Yearly points of countries proper (codes with a region)."""
     pts = yearly_points(fact, reduce=reduce)
     dim = country_regions(countries) if with_region else country_codes(countries)
-    return pts.join(broadcast_if_small(dim), "country_code", "inner")
+    return pts.join(broadcast_if_small(dim, source=countries), "country_code", "inner")
 
 
 def top_areas(fact: DataFrame, countries: DataFrame, k: int = 10) -> DataFrame:
@@ -130,7 +130,8 @@ def rank_in_region(fact: DataFrame, countries: DataFrame) -> DataFrame:
 def share_of_world(fact: DataFrame, countries: DataFrame, world: str = "WLD") -> DataFrame:
     """Each country's value as a share of the world aggregate's value, same indicator and year."""
     pts = yearly_points(fact)
-    ctry = pts.join(broadcast_if_small(country_codes(countries)), "country_code", "inner")
+    ctry = pts.join(broadcast_if_small(country_codes(countries), source=countries),
+                    "country_code", "inner")
     wld = (pts.where(F.col("country_code") == F.lit(world))
            .select("indicator_code", "year", F.col("value").alias("world_value")))
     return (ctry.join(wld, ["indicator_code", "year"], "inner")
@@ -147,7 +148,7 @@ def by_region_income(fact: DataFrame, countries: DataFrame) -> DataFrame:
                 .groupBy("indicator_code", "country_code", "year")
                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_s"),
                      F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-                .join(broadcast_if_small(area), "country_code", "inner"))
+                .join(broadcast_if_small(area, source=countries), "country_code", "inner"))
     return (per_area.groupBy("indicator_code", "region", "income_group", "year").agg(
         F.count(F.lit(1)).alias("areas"), F.sum("_n").alias("observations"),
         (F.sum("_s") / F.sum("_n")).alias("mean_value"),

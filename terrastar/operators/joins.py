@@ -135,15 +135,18 @@ def orphan_keys(fact: DataFrame, countries: DataFrame, series: DataFrame,
     by_country = fact.groupBy("country_code").agg(F.count(F.lit(1)).alias("fact_rows"))
     by_series = fact.groupBy("indicator_code").agg(F.count(F.lit(1)).alias("fact_rows"))
     by_pair = fact.groupBy("country_code", "year").agg(F.count(F.lit(1)).alias("fact_rows"))
-    c = (by_country.join(broadcast_if_small(countries.select("country_code").distinct()),
+    c = (by_country.join(broadcast_if_small(countries.select("country_code").distinct(),
+                                            source=countries),
                          "country_code", "left_anti")
          .select(F.lit("country").alias("dimension"), F.col("country_code").alias("missing_key"),
                  "fact_rows"))
     s = (by_series.join(broadcast_if_small(series.select(F.col("series_code")
-                                                         .alias("indicator_code")).distinct()),
+                                                         .alias("indicator_code")).distinct(),
+                                           source=series),
                         "indicator_code", "left_anti")
          .select(F.lit("series"), F.col("indicator_code"), "fact_rows"))
-    p = (by_pair.join(broadcast_if_small(population.select("country_code", "year").distinct()),
+    p = (by_pair.join(broadcast_if_small(population.select("country_code", "year").distinct(),
+                                         source=population),
                       ["country_code", "year"], "left_anti")
          .select(F.lit("population"),
                  F.concat_ws("|", F.col("country_code"), F.col("year").cast("string")),

@@ -70,9 +70,10 @@ def population_world_vs_countries(spark: SparkSession, data_dir: str,
                                   world: str = "WLD") -> DataFrame:
     """Per year: the World total, the sum over countries proper, their number and the gap."""
     pop = _pop(spark, data_dir)
-    codes = country_codes(read_raw(spark, data_dir, "countries_raw")).withColumn("_c", F.lit(True))
+    countries = read_raw(spark, data_dir, "countries_raw")
+    codes = country_codes(countries).withColumn("_c", F.lit(True))
     pts = (pop.groupBy("country_code", "year").agg(F.avg("value").alias("v"))
-           .join(broadcast_if_small(codes), "country_code", "left"))
+           .join(broadcast_if_small(codes, source=countries), "country_code", "left"))
     is_country = F.coalesce(F.col("_c"), F.lit(False))
     out = pts.groupBy("year").agg(
         F.max(F.when(F.col("country_code") == F.lit(world), F.col("v"))).alias("world"),
