@@ -87,9 +87,13 @@ class Warehouse:
         """Insert by position into ``name`` with the spec's physical layout."""
         df = df.select(*spec.column_names)
         if not (spec.distribution_key and spec.buckets) and spec.sort_key:
-            # No bucketing: range-partition on the sort key so that files cover
-            # non-overlapping key ranges, each sorted.
-            df = df.repartitionByRange(*spec.sort_key).sortWithinPartitions(*spec.sort_key)
+            # No bucketing: range-partition on the sort key (plus a random tie-breaker, so
+            # a repeated key value is split over tasks) so that files cover key ranges
+            # that meet only at their bounds, each sorted.
+            df = (df.withColumn("_tie", F.rand(11))
+                  .repartitionByRange(*[F.col(c) for c in spec.sort_key], F.col("_tie"))
+                  .sortWithinPartitions(*spec.sort_key, "_tie")
+                  .drop("_tie"))
         df.write.insertInto(self.qualified(name))
 
     def append(self, spec: TableSpec, df: DataFrame, check: bool = True) -> None:
