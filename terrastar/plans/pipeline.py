@@ -26,7 +26,7 @@ from terrastar.operators.landing import (land_files, parse_staging, rename_posit
 from terrastar.operators.quality import check_not_empty
 from terrastar.operators.tables import Warehouse
 from terrastar.operators.transforms import RANGE_CHECKED, SOURCES, TRANSFORMS
-from terrastar.session import new_database, new_run_dir
+from terrastar.session import job_step, new_database, new_run_dir
 from terrastar.sources.csv import csv_text
 from terrastar.sources.packages import read_package_resource
 from terrastar.specs import DATASETS, PRODUCTION, STAGING, DatasetSpec, TableSpec
@@ -230,15 +230,19 @@ def run_dataset(ws: Workspace, dataset: DatasetSpec, delivered: DataFrame | None
     ws.warehouse.create(STAGING[dataset.staging])
     ws.warehouse.create(PRODUCTION[dataset.production])
     rows = None
+    name = dataset.dataset_id
     if "land" in steps:
-        land(ws, dataset, delivered)
+        with job_step(ws.spark, f"{name}: land"):
+            land(ws, dataset, delivered)
     if "stage" in steps:
-        stage(ws, dataset)
+        with job_step(ws.spark, f"{name}: stage"):
+            stage(ws, dataset)
     if "load" in steps:
-        if mode == "append":
-            append_load(ws, dataset)
-        else:
-            rows = load(ws, dataset)
+        with job_step(ws.spark, f"{name}: {mode} {dataset.production}"):
+            if mode == "append":
+                append_load(ws, dataset)
+            else:
+                rows = load(ws, dataset)
     return rows
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -73,3 +74,15 @@ def new_database(spark: SparkSession, label: str, location: str) -> str:
     name = f"ts_{safe}_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
+
+
+@contextmanager
+def job_step(spark: SparkSession, description: str):
+    """Label the Spark jobs started inside the block (shown in event logs and history)."""
+    sc = spark.sparkContext
+    previous = sc.getLocalProperty("spark.job.description")
+    sc.setJobDescription(description)
+    try:
+        yield
+    finally:
+        sc.setJobDescription(previous)
