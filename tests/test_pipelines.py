@@ -147,3 +147,15 @@ def test_field_names_are_normalised():
     assert normalize_field_name("Mean cumulative mass balance") == "mean_cumulative_mass_balance"
     assert normalize_field_name("GMSL  uncertainty") == "gmsl_uncertainty"
     assert normalize_field_name("Données (€/km)") == "données_km_"
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):
+    from terrastar.__main__ import jobs, main
+    registry = jobs()
+    assert "load_indicators_fact" in registry and "rebuild_warehouse" in registry
+    assert main(["list"]) == 0
+    assert "latest_value_per_indicator" in capsys.readouterr().out
+    out = new_run_dir(spark, "t-cli") + "/seasonal"
+    assert main(["run", "co2_seasonal_cycle", os.path.join(data_root, "sf0.001"),
+                 "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 12
