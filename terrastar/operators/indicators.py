@@ -286,3 +286,25 @@ def region_income_trend(fact: DataFrame, countries: DataFrame) -> DataFrame:
             .agg(*ols_columns("value", "year"))
             .where(F.col("n") >= 2)
             .select("region", "income_group", "indicator_code", "n", "slope", "intercept", "r2"))
+
+
+def outlier_flags(fact: DataFrame, k: float = 3.0, accuracy: int = 1000) -> DataFrame:
+    """Yearly points far outside their indicator's spread: below ``q1 - k * IQR`` or above
+    ``q3 + k * IQR``, with the quartiles estimated by a mergeable quantile sketch per
+    indicator (so one very large indicator costs no more than a small one)."""
+    v = nan_to_null("value")
+    quartiles = (fact.where(v.isNotNull()).groupBy("indicator_code")
+                 .agg(F.percentile_approx(v, [0.25, 0.75], accuracy).alias("_q")))
+    spread = F.col("_q")[1] - F.col("_q")[0]
+    fences = quartiles.select("indicator_code",
+                              (F.col("_q")[0] - F.lit(k) * spread).alias("lower_bound"),
+                              (F.col("_q")[1] + F.lit(k) * spread).alias("upper_bound"))
+    pts = yearly_points(fact)
+    flagged = pts.join(broadcast_if_small(fences, source=fact.select("indicator_code")
+                                          .distinct()), "indicator_code")
+    direction = (F.when(F.col("value") < F.col("lower_bound"), "low")
+                 .when(F.col("value") > F.col("upper_bound"), "high"))
+    return (flagged.withColumn("direction", direction)
+            .where(F.col("direction").isNotNull())
+            .select("country_code", "indicator_code", "year", "value", "lower_bound",
+                    "upper_bound", "direction"))

@@ -353,6 +353,11 @@ FROM y GROUP BY 1, 2, 3 HAVING count(*) >= 2
 """
 
 
+def indicator_outlier_flags(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
+    """Yearly values far outside their indicator's interquartile fences, for review."""
+    return I.outlier_flags(_fact(spark, data_dir), k)
+
+
 # ---------------------------------------------------------------- star joins
 def enrich_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row with its area and series attributes, every row exactly once."""

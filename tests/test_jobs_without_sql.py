@@ -166,3 +166,21 @@ def test_raw_rows_append_unchanged_into_staging(spark, folder):
         ws.warehouse.append(spec, raw, check=False)
         back = ws.warehouse.table(ds.staging)
         assert Counter(map(tuple, back.collect())) == Counter(map(tuple, raw.collect()))
+
+
+def test_outlier_flags_follow_their_fences(spark, folder):
+    import numpy as np
+    out = indicators.indicator_outlier_flags(spark, folder).collect()
+    for r in out:
+        assert (r["direction"] == "low" and r["value"] < r["lower_bound"]) or \
+               (r["direction"] == "high" and r["value"] > r["upper_bound"])
+    raw = read_raw(spark, folder, "indicators_raw").where("value IS NOT NULL")
+    values = {}
+    for r in raw.select("indicator_code", "value").collect():
+        values.setdefault(r[0], []).append(r[1])
+    fences = {r["indicator_code"]: (r["lower_bound"], r["upper_bound"]) for r in out}
+    for code, (lo, hi) in fences.items():
+        q1, q3 = np.quantile(values[code], [0.25, 0.75], method="inverted_cdf")
+        width = max(q3 - q1, 1e-9)
+        assert abs(lo - (q1 - 3 * (q3 - q1))) <= 0.1 * width + 0.05 * abs(q1) + 1e-6
+        assert abs(hi - (q3 + 3 * (q3 - q1))) <= 0.1 * width + 0.05 * abs(q3) + 1e-6
