@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from terrastar.operators.contracts import ContractViolation
 from terrastar.plans.pipeline import fresh_workspace, run_dataset
 from terrastar.sources.raw import read_raw
-from terrastar.specs import DATASETS
+from terrastar.specs import DATASETS, PRODUCTION, TableSpec, with_buckets
 
 _log = logging.getLogger(__name__)
 
@@ -25,14 +25,16 @@ def delivered_rows(spark: SparkSession, data_dir: str, dataset_id: str) -> DataF
 
 
 def load_dataset(spark: SparkSession, data_dir: str, dataset_id: str,
-                 keep_on_violation: bool = False) -> DataFrame:
+                 keep_on_violation: bool = False,
+                 overrides: dict[str, TableSpec] | None = None) -> DataFrame:
     """Land, stage and load one dataset into a fresh workspace; return its production table.
 
     A contract violation raises, unless ``keep_on_violation`` is set, in which case the
     violation is logged and the unchanged (here: empty) production table is returned.
+    ``overrides`` replaces production specs (for example a fact with more buckets).
     """
     ds = DATASETS[dataset_id]
-    ws = fresh_workspace(spark, dataset_id)
+    ws = fresh_workspace(spark, dataset_id, overrides)
     try:
         run_dataset(ws, ds, delivered_rows(spark, data_dir, dataset_id))
     except ContractViolation as exc:
@@ -82,9 +84,17 @@ def load_series_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_dataset(spark, data_dir, "series_info", keep_on_violation=True)
 
 
-def load_indicators_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact: one row per observation with a dense generated id, bucketed by indicator."""
-    return load_dataset(spark, data_dir, "indicators")
+def load_indicators_fact(spark: SparkSession, data_dir: str,
+                         buckets: int | None = None) -> DataFrame:
+    """The fact: one row per observation with a dense generated id, bucketed by indicator.
+
+    ``buckets`` overrides the declared bucket count; size it so that a bucket stays a few
+    hundred megabytes at the deployment's data volume.
+    """
+    overrides = None
+    if buckets:
+        overrides = {"indicators_fact": with_buckets(PRODUCTION["indicators_fact"], buckets)}
+    return load_dataset(spark, data_dir, "indicators", overrides=overrides)
 
 
 LOAD_TEMPERATURE_DIMENSION_SQL = """

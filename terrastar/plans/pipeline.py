@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +37,15 @@ _log = logging.getLogger(__name__)
 
 @dataclass
 class Workspace:
-    """A lake folder and a warehouse database for one deployment (or one test run)."""
+    """A lake folder and a warehouse database for one deployment (or one test run).
+
+    ``production`` holds the production table specs in use; a deployment may override one,
+    for example to give a very large fact more buckets (``specs.with_buckets``).
+    """
     spark: SparkSession
     root: str
     warehouse: Warehouse
+    production: dict[str, TableSpec] = field(default_factory=lambda: dict(PRODUCTION))
 
     @property
     def lake(self) -> str:
@@ -50,17 +55,23 @@ class Workspace:
         return f"{self.lake}/{dataset_id}"
 
 
-def open_workspace(spark: SparkSession, root: str, database: str) -> Workspace:
+def _specs(overrides: dict[str, TableSpec] | None) -> dict[str, TableSpec]:
+    return {**PRODUCTION, **(overrides or {})}
+
+
+def open_workspace(spark: SparkSession, root: str, database: str,
+                   overrides: dict[str, TableSpec] | None = None) -> Workspace:
     """Use ``root`` for the lake and ``database`` (created under ``root`` if absent)."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/warehouse'")
-    return Workspace(spark, root, Warehouse(spark, database))
+    return Workspace(spark, root, Warehouse(spark, database), _specs(overrides))
 
 
-def fresh_workspace(spark: SparkSession, label: str) -> Workspace:
+def fresh_workspace(spark: SparkSession, label: str,
+                    overrides: dict[str, TableSpec] | None = None) -> Workspace:
     """A new, never reused workspace under the shared folder."""
     root = new_run_dir(spark, label)
     db = new_database(spark, label, f"{root}/warehouse")
-    return Workspace(spark, root, Warehouse(spark, db))
+    return Workspace(spark, root, Warehouse(spark, db), _specs(overrides))
 
 
 def land(ws: Workspace, dataset: DatasetSpec, delivered: DataFrame) -> str:
@@ -130,7 +141,7 @@ def load_report(staged: DataFrame, spec: TableSpec) -> list[tuple[str, str, int]
 
 def load(ws: Workspace, dataset: DatasetSpec, check_empty: bool = True) -> int:
     """Transform staging into the production table, replacing it only if every check passes."""
-    spec = PRODUCTION[dataset.production]
+    spec = ws.production[dataset.production]
     staged = ws.warehouse.table(dataset.staging)
     counts = None
     if spec.identity and spec.name in SOURCES:
@@ -181,7 +192,7 @@ def load_query(ws: Workspace, table: str, query: str | DataFrame, columns: list[
     values are cast to the declared types and the table's rules are checked before anything
     is written. ``mode`` is ``replace`` (write beside, check, swap) or ``append``.
     """
-    spec = PRODUCTION[table]
+    spec = ws.production[table]
     result = user_sql(ws.spark, query) if isinstance(query, str) else query
     if len(result.columns) != len(columns):
         raise ValueError(f"{len(result.columns)} result columns for {len(columns)} target "
@@ -205,7 +216,7 @@ def append_load(ws: Workspace, dataset: DatasetSpec) -> None:
     Generated ids continue after the current maximum. The batch is checked first, so a
     violation writes nothing; a write that fails part-way is aborted by the commit protocol.
     """
-    spec = PRODUCTION[dataset.production]
+    spec = ws.production[dataset.production]
     staged = ws.warehouse.table(dataset.staging)
     counts, start = None, 0
     if spec.identity and spec.name in SOURCES:
@@ -228,7 +239,7 @@ def run_dataset(ws: Workspace, dataset: DatasetSpec, delivered: DataFrame | None
     ``append``. Rerunning any step is safe: landing and staging replace their previous output.
     """
     ws.warehouse.create(STAGING[dataset.staging])
-    ws.warehouse.create(PRODUCTION[dataset.production])
+    ws.warehouse.create(ws.production[dataset.production])
     rows = None
     name = dataset.dataset_id
     if "land" in steps:
@@ -273,7 +284,7 @@ def run_file_pipeline(ws: Workspace, dataset: DatasetSpec, source: str,
 
 
 def create_all(ws: Workspace) -> None:
-    for spec in list(STAGING.values()) + list(PRODUCTION.values()):
+    for spec in list(STAGING.values()) + list(ws.production.values()):
         ws.warehouse.create(spec)
 
 

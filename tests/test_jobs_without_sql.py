@@ -184,3 +184,13 @@ def test_outlier_flags_follow_their_fences(spark, folder):
         width = max(q3 - q1, 1e-9)
         assert abs(lo - (q1 - 3 * (q3 - q1))) <= 0.1 * width + 0.05 * abs(q1) + 1e-6
         assert abs(hi - (q3 + 3 * (q3 - q1))) <= 0.1 * width + 0.05 * abs(q3) + 1e-6
+
+
+def test_fact_bucket_count_can_be_raised(spark, folder):
+    fact = loads.load_indicators_fact(spark, folder, buckets=128)
+    expected = _expected_fact(spark, folder)
+    assert _fact_multiset(fact) == expected
+    _assert_dense(fact, sum(expected.values()))
+    buckets = fact.select(F.regexp_extract(F.col("_metadata.file_name"), r"_(\d{5})\.c\d+", 1)
+                          .cast("int").alias("b")).agg(F.max("b")).first()[0]
+    assert 64 <= buckets < 128
