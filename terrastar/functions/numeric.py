@@ -10,13 +10,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+LONG_LIMIT = 9.223372036854775807e18
+
+
 def round_half_even_to_long(c: str | Column) -> Column:
     """Round to the nearest integer, exact halves to the even neighbour, as a 64-bit integer.
 
-    Under ANSI mode a NaN, an infinity or a value outside the 64-bit range raises an error
-    when the row is evaluated; NULL stays NULL.
+    A NaN, an infinity or a value outside the 64-bit range raises an error when the row is
+    evaluated, whatever the session's ANSI setting; NULL stays NULL.
     """
-    return F.bround(_col(c).cast("double"), 0).cast("long")
+    v = _col(c).cast("double")
+    bad = F.isnan(v) | (F.abs(v) >= F.lit(LONG_LIMIT))
+    return (F.when(bad, F.raise_error(F.lit("value cannot become a 64-bit integer")))
+            .otherwise(F.bround(v, 0)).cast("long"))
 
 
 def nan_to_null(c: str | Column) -> Column:
@@ -46,8 +52,11 @@ def to_numeric(df, columns: list[str], integral: bool = False):
     for c in columns:
         v = F.col(c)
         text = F.when(v.cast("string") == F.lit(""), F.lit(None)).otherwise(v.cast("string"))
-        num = text.cast(target)
-        out = out.withColumn(c, num if integral else nan_to_null(num))
+        num = text.try_cast(target)
+        checked = F.when(text.isNotNull() & num.isNull(),
+                         F.raise_error(F.concat(F.lit(f"not a number in {c}: "), text))
+                         ).otherwise(num).cast(target)
+        out = out.withColumn(c, checked if integral else nan_to_null(checked))
     return out
 
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrastar.functions.numeric import LONG_LIMIT
 from terrastar.session import shared_dir
 from terrastar.specs import TableSpec
 
-LONG_LIMIT = 9.223372036854775807e18
-
 
 class ContractViolation(ValueError):
     """A batch broke its table's contract; ``report`` lists (column, rule, rows)."""

@@ -270,3 +270,19 @@ def test_empty_batch_fails_and_keeps_previous_rows(spark):
     with pytest.raises(EmptyTableError):
         run_dataset(ws, ds, spark.createDataFrame([], schema))
     assert [tuple(r) for r in ws.warehouse.table(ds.production).collect()] == [(1945, 0.0)]
+
+
+def test_conversions_fail_without_ansi_mode(spark):
+    from terrastar.functions.numeric import to_numeric
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for value in (1e19, float("nan"), float("inf")):
+            df = spark.createDataFrame([(value,)], "v double")
+            with pytest.raises(Exception):
+                df.select(round_half_even_to_long("v")).collect()
+        with pytest.raises(Exception):
+            to_numeric(spark.createDataFrame([("abc",)], "v string"), ["v"]).collect()
+        ok = spark.createDataFrame([(2.5,), (None,)], "v double")
+        assert [r[0] for r in ok.select(round_half_even_to_long("v")).collect()] == [2, None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
