@@ -42,3 +42,19 @@ def test_odd_rows(spark, data_root, module, name):
         return
     assert_same_rows(getattr(mod, name)(spark, folder), getattr(mod, name.upper() + "_SQL"),
                      folder)
+
+
+@pytest.mark.parametrize("module,name", [("climate", "co2_series"), ("climate", "sealevel_series"),
+                                         ("climate", "climate_by_year"),
+                                         ("climate", "monthly_series_gaps"),
+                                         ("loads", "load_sealevel_dimension")])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, module, name):
+    folder = os.path.join(data_root, "sf0.001")
+    mod = BY_NAME[module]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(getattr(mod, name)(spark, folder), getattr(mod, name.upper() + "_SQL"),
+                         folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
