@@ -41,14 +41,8 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not n:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     width = np.zeros(n + 60, np.uint8)  # bits of each id; 61 and more need an escape
-    for b in range(0, 64, 4):
-        for k in range(b, b + 4):
-            if not (ids >> np.uint64(k)).any():
-                break
-            width[:n] += (ids >> np.uint64(k)) != 0
-        else:
-            continue
-        break
+    for k in range(int(ids.max()).bit_length()):
+        width[:n] += ids >= np.uint64(1 << k)
     # most[c][i]: the widest of the c ids from i on, by doubling.
     most = {1: width}
     for c in (2, 4, 8, 16, 32):
@@ -67,9 +61,8 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     step = np.append(np.minimum(np.arange(n) + takes, n), n).astype(np.int32)
     begins = np.zeros(1, np.int32)
     while begins[-1] < n:
-        begins = np.concatenate([begins, step[begins]])
+        begins = np.concatenate([begins, step[begins]])  # the next as many steps of the walk
         step = step[step]
-        begins = np.unique(begins)
     begins = begins[begins < n]
     selectors = chosen[begins]
     words = selectors.astype(np.uint64) << np.uint64(60)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,10 @@ class TokenEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = "|".join([_JOINED_SPACE, *map(re.escape, special)])
+        # What the tokenizer's first steps make of a plain word: a mark for its space, lower case.
+        normal = self.tokenizer.normalizer.normalize_str(" Ab") if self.tokenizer.normalizer else " Ab"
+        piece = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)[-1][0]
+        self.mark, self.folds = piece[:-2], piece.endswith("ab")
         self._forget()
 
     def _forget(self) -> None:
@@ -50,11 +55,37 @@ class TokenEncoder:
         self.sizes = np.zeros(1 << 12, np.int64)
         self.used = 0
 
-    def _keep(self, words: list[str]) -> None:
-        """Encode words not seen before."""
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of spaced words of ascii letters, a comma or full stop after them at most.
+
+        The tokenizer's first steps leave the letters in one piece and the stop in another.
+        """
+        known = self.tokenizer.model.tokenize
+        stops = {"": [], ",": [t.id for t in known(",")], ".": [t.id for t in known(".")]}
+        if self.folds:
+            words = [w.lower() for w in words]
+        found = [[t.id for t in known(self.mark + w[1:].rstrip(",."))] + stops[w[-1] if w[-1] in ",." else ""] for w in words]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of any words, each encoded by itself."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def _keep(self, words: list[str]) -> None:
+        """Encode words not seen before."""
+        plain, other = [], []
+        for w in words:
+            letters = w[1:-1] if w[-1:] in (",", ".") else w[1:]
+            (plain if w[:1] == " " and letters.isalpha() and w.isascii() else other).append(w)
+        if plain:
+            self._add(plain, *self._encode_plain(plain))
+        if other:
+            self._add(other, *self._encode_words(other))
+
+    def _add(self, words: list[str], flat: np.ndarray, sizes: np.ndarray) -> None:
         n, end = len(self.rows), self.used + len(flat)
         while end > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
