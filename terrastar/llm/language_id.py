@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from terrastar.llm.textops import hash_share, slices, text_bytes
 
 UNDETERMINED = "und"
+#: Text scored at once: each byte takes some hundred bytes of memory meanwhile.
+SCORED_BYTES = 1 << 20
 _LETTER = r"\p{L}"
 
 
@@ -129,7 +131,7 @@ class ByteModel:
 
 
 def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                         order: int = 4, texts_per_language: int = 1000) -> ByteModel:
+                         order: int = 4, texts_per_language: int = 600) -> ByteModel:
     """Count byte contexts over about ``texts_per_language`` whole texts of each language.
 
     Which texts are taken depends on a hash of their ids alone. Rows with a null language, text
@@ -149,7 +151,7 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch.column(0)):
-                for part in slices(batch.column(1).filter(pc.equal(batch.column(0), lang))):
+                for part in slices(batch.column(1).filter(pc.equal(batch.column(0), lang)), SCORED_BYTES):
                     grams, n = np.unique(_grams(part, order)[0], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), pa.array(grams.astype(np.int64)), pa.array(n)], schema=schema)
 
@@ -175,7 +177,7 @@ def predict_language(spark: SparkSession, model: ByteModel, text: Column) -> Col
         names = np.array([*known.languages, UNDETERMINED], object)
         for batch in batches:
             best, score = [np.zeros(0, int)], [np.zeros(0)]
-            for part in slices(batch):
+            for part in slices(batch, SCORED_BYTES):
                 lettered = pc.match_substring_regex(part, _LETTER).to_numpy(zero_copy_only=False)
                 if not known.languages:
                     lettered = np.zeros(len(part), bool)

@@ -25,6 +25,8 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         to = max(at + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield texts.slice(at, to - at)
         at = to
+    # Worker processes are reused: what a batch needed goes back before the next operator starts.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

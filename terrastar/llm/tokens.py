@@ -15,7 +15,7 @@ from terrastar.llm.textops import slices
 
 #: A space between white space (or at an end beside it) can share a token with its neighbours.
 _JOINED_SPACE = r"(^|[\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]) ([\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]|$)"
-_MAX_WORDS = 1_200_000
+_MAX_WORDS = 400_000
 _ENCODERS: dict[str, "TokenEncoder"] = {}
 
 
