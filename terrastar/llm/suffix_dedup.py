@@ -25,6 +25,8 @@ from terrastar.session import new_run_dir
 
 #: Bytes of the first round's prefix.
 PREFIX = 24
+#: Text in which equal surroundings are found before they are sorted with other tasks' ones.
+SURROUNDED_BYTES = 4 << 20
 
 _RANDOM = np.random.default_rng(10).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _ODD = np.random.default_rng(11).integers(1, 2**63, 8, dtype=np.uint64) | np.uint64(1)
@@ -173,7 +175,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         """The bytes around each place. Equal ones in several documents at hand are compared once."""
         for batch in batches:
             ids, row = batch.column(0).to_numpy(), 0
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), SURROUNDED_BYTES):
                 raw, bounds = text_bytes(part)
                 given = batch.column(2).slice(row, len(part))
                 text = np.repeat(np.arange(len(part)), given.value_lengths().to_numpy())

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, functions as F
 
-SLICE_BYTES = 4 << 20
+#: Text handled at once; numpy needs up to some hundred bytes of memory for each byte of it.
+SLICE_BYTES = 1 << 20
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:

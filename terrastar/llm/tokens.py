@@ -15,7 +15,8 @@ from terrastar.llm.textops import slices
 
 #: A space between white space (or at an end beside it) can share a token with its neighbours.
 _JOINED_SPACE = r"(^|[\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]) ([\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]|$)"
-_MAX_WORDS = 400_000
+_ENCODED_BYTES = 4 << 20
+_MAX_WORDS = 300_000
 _ENCODERS: dict[str, "TokenEncoder"] = {}
 
 
@@ -105,7 +106,7 @@ class TokenEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For runs of rows in order: all ids in one array, and each row's number of ids."""
-        for part in slices(texts):
+        for part in slices(texts, _ENCODED_BYTES):
             if len(self.rows) > _MAX_WORDS:
                 self._forget()
             yield self._encode(part)
