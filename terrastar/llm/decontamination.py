@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from terrastar.llm.stages import small_batches
 from terrastar.llm.textops import slices, text_bytes
 
 #: What a word's bytes become: a-z, 0-9 and all non-ascii bytes stay, A-Z fold, the rest separates.
@@ -112,6 +113,7 @@ def benchmark_hits(spark: SparkSession, benchmark: DataFrame, text: Column, id_c
     the original UTF-8 text. An item shorter than a window is one window; items without words,
     text or id are never found. Null and empty texts have no words and no hits.
     """
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(collect_windows(benchmark, id_col, text_col, window, max_bytes))
 
     @F.arrow_udf(_RESULT)

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from terrastar.llm.components import connected_components
 from terrastar.llm.stages import stored
@@ -169,6 +169,13 @@ def _compare(docs: DataFrame, holders: DataFrame, pairs: DataFrame, words: int,
             .select("a", "b", "text_a", "text_b").mapInArrow(similar, "a bigint, b bigint"))
 
 
+def _may_link(n: Column, early: Column, other_n: Column, other_early: Column, percent: int) -> Column:
+    """Whether two sets that meet under a key can be similar: by their sizes, and as the smaller
+    one of a similar pair has the key early."""
+    near = F.least(n, other_n) * 100 >= F.greatest(n, other_n) * percent
+    return near & (early | (n > other_n)) & (other_early | (other_n > n))
+
+
 def _open_pairs(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """All pairs of sets (a, b) that meet under a key, may be similar by size and are not connected yet.
 
@@ -183,9 +190,8 @@ def _open_pairs(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
              .filter("groups > 1").select("key", "main"))
     rows = rows.join(mixed, "key")
     x, y = rows.filter(F.col("group") != F.col("main")).alias("x"), rows.alias("y")
-    near = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
-    first = (F.col("x.early") | (F.col("x.n") > F.col("y.n"))) & (F.col("y.early") | (F.col("y.n") > F.col("x.n")))
-    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & near & first)
+    may_link = _may_link(F.col("x.n"), F.col("x.early"), F.col("y.n"), F.col("y.early"), percent)
+    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & may_link)
             .select(F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b")).distinct())
 
 
@@ -252,14 +258,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     band = F.floor(F.log(F.floor(F.col("size") / 2)) / float(-np.log(t)))
     of_key, of_band = Window.partitionBy("key"), Window.partitionBy("key", "band")
     listed = (docs.select("text").mapInArrow(list_sets, "key bigint, digest bigint, size int").withColumn("band", band)
-              .withColumn("chief", F.min("digest").over(of_band))
+              .withColumn("chief", F.min(F.struct("digest", "size")).over(of_band))
               .withColumn("low", F.min("digest").over(of_key)).withColumn("high", F.max("digest").over(of_key))
               .filter("low != high").select("key", "digest", "size", "chief"))
     lists = stored(spark, listed, f"{folder}/lists")
     holders = sets.groupBy("digest").agg(F.min("id").alias("id"))
 
     pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    first = stored(spark, lists.filter("digest != chief").select(*pair("digest", "chief")).distinct(), f"{folder}/first-pairs")
+    size_of, early = (lambda c: F.floor(F.col(c) / 2)), (lambda c: F.col(c) % 2 == 1)
+    may_link = _may_link(size_of("size"), early("size"), size_of("chief.size"), early("chief.size"), percent)
+    first = lists.filter("digest != chief.digest").filter(may_link).select(*pair("digest", "chief.digest")).distinct()
+    first = stored(spark, first, f"{folder}/first-pairs")
     links = stored(spark, _compare(docs, holders, first, words, percent), f"{folder}/first-links")
     groups = connected_components(spark, links)
     others = stored(spark, _open_pairs(lists, groups, percent).join(first, ["a", "b"], "left_anti"), f"{folder}/other-pairs")

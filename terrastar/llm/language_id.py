@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from terrastar.llm.stages import small_batches
 from terrastar.llm.textops import hash_share, slices, text_bytes
 
 UNDETERMINED = "und"
@@ -167,6 +168,7 @@ def predict_language(spark: SparkSession, model: ByteModel, text: Column) -> Col
     (0 to 1). Texts that are null or have no letter are ``und`` with score 0, as are all texts
     if the model knows no language. Equal code lengths go to the first language by name.
     """
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang:string,score:double>")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from terrastar.llm.hashed_text import BITS, Adam, Rows, examples, score_rows
+from terrastar.llm.stages import small_batches
 from terrastar.llm.textops import hash_share
 
 
@@ -88,6 +89,7 @@ def grade_texts(spark: SparkSession, model: tuple[np.ndarray, np.ndarray], text:
 
     Null and empty texts have no words and a score of 0.
     """
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<expected:double,reaches:array<double>>")

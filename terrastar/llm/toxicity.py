@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from terrastar.llm.hashed_text import BITS, PER_WORD, Adam, Rows, examples, score_rows
+from terrastar.llm.stages import small_batches
 from terrastar.llm.textops import hash_share
 
 
@@ -88,6 +89,7 @@ def train_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, id_col:
 
 def toxicity_score(spark: SparkSession, model: tuple[np.ndarray, float], text: Column) -> Column:
     """The chance that each text is toxic, for any DataFrame of texts; null counts as empty."""
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
