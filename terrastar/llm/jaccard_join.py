@@ -9,7 +9,7 @@ under which sets meet, and the join treats sets by their size:
   few other sets share, so their lists stay short. Pairs grow with the square of a set's size,
   and the boundary is where writing them costs more than the scans they save.
 
-Meeting sets are compared in full. Groups of thousands of near copies would meet in millions of
+Meeting sets are compared by short sketches, which rule out most pairs, and then in full. Groups of thousands of near copies would meet in millions of
 pairs, so it is done in two steps. First every set is compared with one representative of each
 of its lists, which connects such groups. Then all pairs are compared that are not yet
 connected, so no link between different groups is lost. Documents with equal sets are one set.
@@ -33,6 +33,7 @@ from terrastar.session import new_run_dir
 COMMON = 2000
 #: What writing and shuffling a key costs, in comparisons of two rows of a list.
 KEY_COST = 20
+SKETCH_BITS = 1024
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -95,6 +96,15 @@ def _digest(members: np.ndarray) -> int:
     return int(_mixed(np.array([_mixed(members ^ _BASE).sum(dtype=np.uint64) + np.uint64(len(members))]))[0].astype(np.int64))
 
 
+def _sketch(members: np.ndarray) -> bytes:
+    """For each of SKETCH_BITS parts of the hash range, whether an odd number of members is in it.
+
+    A member that only one of two sets has changes one bit, so sketches differ in no more bits
+    than the sets do in members.
+    """
+    return np.packbits(np.bincount((members % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+
+
 def _first(n: np.ndarray | int, least: float, more: int) -> int:
     """How many members hold the first ``more`` of those shared, if ``least`` of ``n`` are shared."""
     return min(n, n - int(np.ceil(least * n - 1e-9)) + more)
@@ -163,9 +173,22 @@ def _compare(docs: DataFrame, holders: DataFrame, pairs: DataFrame, words: int,
                 kept.append(100 * same >= percent * (len(both[0]) + len(both[1]) - same))
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
-    of = lambda side: holders.select(F.col("digest").alias(side), F.col("id").alias(f"id_{side}"))
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Leaves out pairs whose sketches show too many differences; most pairs end here."""
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            one, other = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for k in (4, 5))
+            differ = np.bitwise_count(one ^ other).sum(1, dtype=np.int64)
+            yield batch.select([0, 1, 2, 3]).filter(pa.array(differ * (100 + percent) <= batch.column(6).to_numpy() * (100 - percent)))
+
+    of = lambda side: holders.select(F.col("digest").alias(side), F.col("id").alias(f"id_{side}"), F.col("n").alias(f"n_{side}"),
+                                     F.col("sketch").alias(f"sketch_{side}"))
     text = lambda side: docs.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(f"text_{side}"))
-    return (pairs.join(of("a"), "a").join(of("b"), "b").join(text("a"), "id_a").join(text("b"), "id_b")
+    left = (pairs.join(of("a"), "a").join(of("b"), "b")
+            .select("a", "b", "id_a", "id_b", "sketch_a", "sketch_b", (F.col("n_a") + F.col("n_b")).alias("n"))
+            .mapInArrow(possible, "a bigint, b bigint, id_a bigint, id_b bigint"))
+    return (left.join(text("a"), "id_a").join(text("b"), "id_b")
             .select("a", "b", "text_a", "text_b").mapInArrow(similar, "a bigint, b bigint"))
 
 
@@ -207,7 +230,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     t = percent / 100
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).filter("id IS NOT NULL")
     folder = new_run_dir(spark, "near-duplicates")
-    facts = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("digest", pa.int64())])
+    facts = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("digest", pa.int64()), ("sketch", pa.binary())])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per document, then a row (without id) per shingle that several documents of a batch have."""
@@ -216,14 +239,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
             for part in slices(batch.column(1)):
                 sets = list(shingle_sets(part, words))
                 yield pa.RecordBatch.from_arrays([ids.slice(at, len(sets)), pa.array([len(x) for x in sets], pa.int64()),
-                                                  pa.array([_digest(x) for x in sets], pa.int64())], schema=facts)
+                                                  pa.array([_digest(x) for x in sets], pa.int64()), pa.array([_sketch(x) for x in sets], pa.binary())], schema=facts)
                 at += len(sets)
                 members, n = np.unique(np.concatenate(sets), return_counts=True)
                 often = n > max(1, len(sets) // COMMON)
                 yield pa.RecordBatch.from_arrays([pa.nulls(int(often.sum()), pa.int64()), pa.array(n[often], pa.int64()),
-                                                  pa.array(members[often].astype(np.int64))], schema=facts)
+                                                  pa.array(members[often].astype(np.int64)), pa.nulls(int(often.sum()), pa.binary())], schema=facts)
 
-    found = stored(spark, docs.mapInArrow(measure, "id bigint, n bigint, digest bigint"), f"{folder}/facts")
+    found = stored(spark, docs.mapInArrow(measure, "id bigint, n bigint, digest bigint, sketch binary"), f"{folder}/facts")
     sets = found.filter("id IS NOT NULL")
     size = sets.agg(F.count("*").alias("docs"), F.sum("n").alias("members")).first()
     seen = found.filter("id IS NULL").groupBy("digest").agg(F.sum("n").alias("n"))
@@ -262,7 +285,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
               .withColumn("low", F.min("digest").over(of_key)).withColumn("high", F.max("digest").over(of_key))
               .filter("low != high").select("key", "digest", "size", "chief"))
     lists = stored(spark, listed, f"{folder}/lists")
-    holders = sets.groupBy("digest").agg(F.min("id").alias("id"))
+    holders = sets.groupBy("digest", "n", "sketch").agg(F.min("id").alias("id"))
 
     pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     size_of, early = (lambda c: F.floor(F.col(c) / 2)), (lambda c: F.col(c) % 2 == 1)
