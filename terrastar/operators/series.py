@@ -79,8 +79,7 @@ def climate_by_year(temperature: DataFrame, glacier: DataFrame, sealevel: DataFr
                         F.when(F.col("gmsl").isNotNull(), F.trunc("time", "month")).alias("_sm"))
     c = co2.select(F.year("date").alias("year"), F.col("interpolated").alias("_c"),
                    F.when(F.col("interpolated").isNotNull(), F.trunc("date", "month")).alias("_cm"))
-    g = (glacier.where(F.col("mean_cumulative_mass_balance").isNotNull())
-         .select("year", F.col("mean_cumulative_mass_balance").alias("_g")).distinct())
+    g = glacier.select("year", F.col("mean_cumulative_mass_balance").alias("_g")).distinct()
     parts = [t, s, c, g]
     union = parts[0]
     for p in parts[1:]:
@@ -187,8 +186,8 @@ def rolling_monthly_mean(df: DataFrame, by: str, date: str, value: str,
     result is NULL until ``months`` months contribute.
     """
     monthly = (df.where(F.col(value).isNotNull())
-               .groupBy(by, date).agg(F.avg(value).alias("_v"))
-               .withColumn("_m", F.year(date) * 12 + F.month(date)))
+               .groupBy(by, (F.year(date) * 12 + F.month(date)).alias("_m"))
+               .agg(F.avg(value).alias("_v"), F.min(date).alias(date)))
     w = Window.partitionBy(by).orderBy("_m").rangeBetween(-(months - 1), 0)
     return (monthly
             .withColumn("months_used", F.count("_v").over(w).cast("int"))

@@ -67,7 +67,7 @@ def countries_dimension(staging: DataFrame, strict: bool = True) -> DataFrame:
 def whole_smallint(c: str) -> Column:
     """Text of a whole number in the 16-bit range as a smallint, else NULL (no spaces)."""
     text = F.col(c)
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("smallint"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("smallint"))
 
 
 def series_dimension(staging: DataFrame, strict: bool = True) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Landed files use standard CSV quoting: a double quote escapes a double quote, fields holding a
 comma, quote or line break are quoted, a NULL is an empty unquoted field and an empty string is
-``""``. Readers therefore set ``escape='"'`` and ``nullValue='\\N'`` (so that ``""`` stays an
-empty string while an empty unquoted field stays NULL), and never trim spaces.
+``""``. Readers therefore set ``escape='"'`` and a null marker that no text holds (so that
+``""`` stays an empty string while an empty unquoted field stays NULL), and never trim spaces.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "encoding": "UTF-8",
 }
-READ_NULL = "\\N"
+# Two noncharacters, which no text holds: any field with content is then kept as it is.
+READ_NULL = "\uffff\uffff"
 
 
 def _reader(spark: SparkSession, multiline: bool):

@@ -51,7 +51,8 @@ def list_package_resources(descriptors: DataFrame) -> PackageListing:
     distinct = descriptors.select("package_name", "version", "descriptor").distinct()
     parsed = distinct.select(
         "package_name", "version",
-        F.get_json_object("descriptor", "$").isNull().alias("_invalid"),
+        # As the only element of a list: text after the JSON value makes the list invalid or longer.
+        (F.coalesce(F.json_array_length(F.concat(F.lit("["), "descriptor", F.lit("]"))), F.lit(0)) != 1).alias("_invalid"),
         F.from_json("descriptor", DESCRIPTOR_SCHEMA).alias("_d"))
     rejected = (parsed.where("_invalid")
                 .select("package_name", "version",
@@ -92,22 +93,45 @@ def normalize_field_name(name: str) -> str:
     return re.sub(r"[\W_]+", "_", name.lower())
 
 
-def resolve_resource(descriptors: DataFrame, package: str, resource: str) -> Resource:
-    """Find one resource of one package. Unknown packages or resources raise ``LookupError``."""
+def _version_order(version: str | None) -> list[int]:
+    return [int(n) for n in re.findall(r"[0-9]+", version or "")]
+
+
+def resolve_resource(descriptors: DataFrame, package: str, resource: str,
+                     version: str | None = None) -> Resource:
+    """Find one resource of one package, in ``version`` or else the newest version that has it.
+
+    Unknown packages, versions or resources raise ``LookupError``, as does a package without a
+    valid descriptor.
+    """
     rows = (descriptors.where(F.col("package_name") == F.lit(package))
-            .select("descriptor").distinct().limit(2).collect())
+            .select("version", "descriptor").distinct().collect())  # the versions of one package
+    if version is not None:
+        rows = [r for r in rows if r["version"] == version]
     if not rows:
         raise LookupError(f"unknown data package: {package!r}")
-    try:
-        doc = json.loads(rows[0]["descriptor"])
-    except (TypeError, ValueError) as exc:
-        raise LookupError(f"descriptor of {package!r} is not valid JSON") from exc
+    valid = 0
+    for row in sorted(rows, key=lambda r: (_version_order(r["version"]), r["descriptor"] or ""),
+                      reverse=True):
+        try:
+            doc = json.loads(row["descriptor"])
+        except (TypeError, ValueError):
+            continue
+        valid += 1
+        if found := _resource_of(doc, package, resource):
+            return found
+    if not valid:
+        raise LookupError(f"descriptor of {package!r} is not valid JSON")
+    raise LookupError(f"unknown resource {resource!r} in data package {package!r}")
+
+
+def _resource_of(doc: dict, package: str, resource: str) -> Resource | None:
     for entry in doc.get("resources") or []:
         if isinstance(entry, dict) and entry.get("name") == resource:
             fields = tuple((f.get("name"), f.get("type", "string"))
                            for f in ((entry.get("schema") or {}).get("fields") or []))
             return Resource(package, resource, entry.get("path"), entry.get("format"), fields)
-    raise LookupError(f"unknown resource {resource!r} in data package {package!r}")
+    return None
 
 
 def resource_location(packages_root: str, res: Resource) -> str:
