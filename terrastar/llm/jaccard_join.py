@@ -33,6 +33,7 @@ from terrastar.session import new_run_dir
 COMMON = 2000
 #: What writing and shuffling a key costs, in comparisons of two rows of a list.
 KEY_COST = 20
+#: Bits of the shortest sketch of a set.
 SKETCH_BITS = 1024
 
 _SPACE = np.zeros(256, bool)
@@ -97,12 +98,23 @@ def _digest(members: np.ndarray) -> int:
 
 
 def _sketch(members: np.ndarray) -> bytes:
-    """For each of SKETCH_BITS parts of the hash range, whether an odd number of members is in it.
+    """For each part of the hash range, whether an odd number of members is in it.
 
     A member that only one of two sets has changes one bit, so sketches differ in no more bits
-    than the sets do in members.
+    than the sets do in members. There are at least two parts for each member, and a power of
+    two of them, so that a longer sketch folds into a shorter one.
     """
-    return np.packbits(np.bincount((members % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+    bits = max(SKETCH_BITS, 1 << (2 * len(members)).bit_length())
+    spots = (members & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(spots, minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def _differences(one: bytes, other: bytes) -> int:
+    """The bits in which two sketches differ: at most the members that only one set has."""
+    x, y = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
 
 
 def _first(n: np.ndarray | int, least: float, more: int) -> int:
@@ -176,10 +188,8 @@ def _compare(docs: DataFrame, holders: DataFrame, pairs: DataFrame, words: int,
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Leaves out pairs whose sketches show too many differences; most pairs end here."""
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            one, other = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for k in (4, 5))
-            differ = np.bitwise_count(one ^ other).sum(1, dtype=np.int64)
+            sketches = zip(batch.column(4).to_pylist(), batch.column(5).to_pylist())
+            differ = np.fromiter((_differences(a, b) for a, b in sketches), np.int64, batch.num_rows)
             yield batch.select([0, 1, 2, 3]).filter(pa.array(differ * (100 + percent) <= batch.column(6).to_numpy() * (100 - percent)))
 
     of = lambda side: holders.select(F.col("digest").alias(side), F.col("id").alias(f"id_{side}"), F.col("n").alias(f"n_{side}"),
