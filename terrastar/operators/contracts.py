@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,19 +79,6 @@ def key_text(cols: list[str]) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols])
 
 
-def _offset_column(counts: list[tuple[int, int]], partitions: int, start: int) -> Column:
-    """The first id of the row's partition: a constant array of running totals indexed by
-    the partition id. It has one entry per partition, so it stays small; lookups are O(1)
-    inside generated code, with no join and no Python."""
-    sizes = dict(counts)
-    firsts, total = [], start
-    for part in range(partitions):
-        firsts.append(total)
-        total += int(sizes.get(part, 0))
-    table = F.array(*[F.lit(v).cast("long") for v in firsts])
-    return F.element_at(table, F.spark_partition_id() + 1)
-
-
 def bucket_of(key: str, partitions: int) -> Column:
     """The hash partition (and bucket) a key value goes to among ``partitions``."""
     return F.pmod(F.hash(F.col(key)), F.lit(partitions)).cast("int")
@@ -100,21 +90,52 @@ def _local_index() -> Column:
             - F.spark_partition_id().cast("long") * F.lit(1 << 33))
 
 
-def add_ids_by_hash(df: DataFrame, id_col: str, key: str, partitions: int,
-                    start: int = 0, counts: list[tuple[int, int]] | None = None) -> DataFrame:
-    """Dense ids ``start .. start+n-1`` in an open order, with one hash exchange on ``key``.
+# A bucket's rows fall into this many slices, the most tasks that can write one bucket.
+SLICES = 32
+
+
+def slice_columns(key: str, buckets: int, spread: list[str]) -> list[Column]:
+    """A row's bucket (by ``key``) and its slice within the bucket (by the ``spread`` columns)."""
+    return [bucket_of(key, buckets).alias("_bucket"),
+            F.pmod(F.xxhash64(*spread), F.lit(SLICES)).cast("int").alias("_slice")]
+
+
+def tasks_per_bucket(counts: list[tuple[int, int, int]], buckets: int) -> list[int]:
+    """One task for most buckets; more for those that hold over twice the mean."""
+    sizes = [0] * buckets
+    for bucket, _, rows in counts:
+        sizes[bucket] += rows
+    fair = max(1.0, 2 * sum(sizes) / buckets)
+    return [min(SLICES, 1 << math.ceil(math.log2(max(1.0, size / fair)))) for size in sizes]
+
+
+def add_ids_by_hash(df: DataFrame, id_col: str, key: str, buckets: int, start: int = 0,
+                    counts: list[tuple[int, int, int]] | None = None,
+                    spread: list[str] | None = None) -> DataFrame:
+    """Dense ids ``start .. start+n-1`` in an open order, laid out for a write bucketed on ``key``.
 
-    Rows are hash-partitioned on ``key`` into ``partitions`` partitions (the layout a
-    bucketed write on ``key`` needs). The size of each partition is counted first by a
-    partial aggregate on the same hash (one small row per partition reaches the driver), so
-    every partition gets a fixed id range; a recomputed partition gets the same range.
-    ``counts`` may be given when the caller already counted rows per ``bucket_of(key)``.
+    The slices of all buckets are counted first by a partial aggregate (at most ``SLICES``
+    small rows per bucket reach the driver; ``counts`` may give them as bucket, slice, rows).
+    One exchange then deals the rows to tasks: a bucket that a hot key makes large is written
+    by several. Every task has a fixed id range, so a recomputed one gives the same ids.
     """
+    spread = spread or df.columns
     if counts is None:
-        counts = [(r[0], r[1]) for r in
-                  df.groupBy(bucket_of(key, partitions).alias("_part")).count().collect()]
-    return (df.repartition(partitions, F.col(key))
-            .withColumn(id_col, _offset_column(counts, partitions, start) + _local_index()))
+        counts = [tuple(r) for r in df.groupBy(*slice_columns(key, buckets, spread)).count().collect()]
+    splits = tasks_per_bucket(counts, buckets)
+    first_task = [0, *accumulate(splits)]
+    rows = [0] * first_task[-1]
+    for bucket, part, n in counts:
+        rows[first_task[bucket] + part % splits[bucket]] += n
+    first_id = F.array(*[F.lit(start + n).cast("long") for n in [0, *accumulate(rows)]])
+    bucket, part = slice_columns(key, buckets, spread)
+
+    def of_bucket(values: list[int]) -> Column:
+        return F.element_at(F.array(*[F.lit(v) for v in values]), bucket + 1)
+
+    task = of_bucket(first_task) + F.pmod(part, of_bucket(splits))
+    return (df.repartitionById(len(rows), task)
+            .withColumn(id_col, F.element_at(first_id, F.spark_partition_id() + 1) + _local_index()))
 
 
 def add_ordered_ids(df: DataFrame, id_col: str, order: list[Column],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from terrastar.functions.numeric import nan_to_null, safe_ratio
 from terrastar.functions.stats import ols_columns, pearson_columns
-from terrastar.operators.joins import (attach_population, broadcast_if_small, country_codes,
+from terrastar.operators.joins import (attach_population, country_codes,
                                       country_regions, population_by_key)
 from terrastar.operators.series import CLIMATE_SERIES
 
@@ -36,8 +36,8 @@ def latest_values(fact: DataFrame) -> DataFrame:
     """The latest year with a value per (area, indicator), its mean value and report count."""
     pts = yearly_points(fact, count_as="reports")
     return (pts.groupBy(*AREA_SERIES)
-            .agg(F.max_by(F.struct("year", "value", "reports"), "year").alias("_l"))
-            .select(*AREA_SERIES, "_l.year", "_l.value", "_l.reports"))
+            .agg(F.max("year").alias("year"), F.max_by("value", "year").alias("value"),
+                 F.max_by("reports", "year").alias("reports")))
 
 
 def change_by_area(fact: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def country_points(fact: DataFrame, countries: DataFrame, reduce: str,
     """Yearly points of countries proper (codes with a region)."""
     pts = yearly_points(fact, reduce=reduce)
     dim = country_regions(countries) if with_region else country_codes(countries)
-    return pts.join(broadcast_if_small(dim, source=countries), "country_code", "inner")
+    return pts.join(dim, "country_code", "inner")
 
 
 def top_areas(fact: DataFrame, countries: DataFrame, k: int = 10) -> DataFrame:
@@ -130,7 +130,7 @@ def rank_in_region(fact: DataFrame, countries: DataFrame) -> DataFrame:
 def share_of_world(fact: DataFrame, countries: DataFrame, world: str = "WLD") -> DataFrame:
     """Each country's value as a share of the world aggregate's value, same indicator and year."""
     pts = yearly_points(fact)
-    ctry = pts.join(broadcast_if_small(country_codes(countries), source=countries),
+    ctry = pts.join(country_codes(countries),
                     "country_code", "inner")
     wld = (pts.where(F.col("country_code") == F.lit(world))
            .select("indicator_code", "year", F.col("value").alias("world_value")))
@@ -148,7 +148,7 @@ def by_region_income(fact: DataFrame, countries: DataFrame) -> DataFrame:
                 .groupBy("indicator_code", "country_code", "year")
                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_s"),
                      F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-                .join(broadcast_if_small(area, source=countries), "country_code", "inner"))
+                .join(area, "country_code", "inner"))
     return (per_area.groupBy("indicator_code", "region", "income_group", "year").agg(
         F.count(F.lit(1)).alias("areas"), F.sum("_n").alias("observations"),
         (F.sum("_s") / F.sum("_n")).alias("mean_value"),
@@ -262,12 +262,11 @@ def population_weighted(fact: DataFrame, countries: DataFrame,
     Each country contributes its yearly point weighted by its population of that year; a
     country without a positive population that year does not contribute.
     """
-    pts = yearly_points(fact).join(broadcast_if_small(country_regions(countries)
+    pts = yearly_points(fact).join(country_regions(countries)
                                                       .select("country_code", "region"),
-                                                      source=countries),
                                    "country_code", "inner")
     pop = population_by_key(population).where(F.col("population") > 0)
-    weighted = pts.join(broadcast_if_small(pop, source=population), ["country_code", "year"])
+    weighted = pts.join(pop, ["country_code", "year"])
     return weighted.groupBy("indicator_code", "region", "year").agg(
         (F.sum(F.col("value") * F.col("population")) / F.sum("population"))
         .alias("weighted_mean"),
@@ -278,8 +277,7 @@ def population_weighted(fact: DataFrame, countries: DataFrame,
 def region_income_trend(fact: DataFrame, countries: DataFrame) -> DataFrame:
     """Least-squares trend per (region, income group, indicator) of the yearly mean over the
     group's countries, with the number of years fitted (at least two)."""
-    pts = yearly_points(fact).join(broadcast_if_small(country_regions(countries),
-                                                      source=countries), "country_code")
+    pts = yearly_points(fact).join(country_regions(countries), "country_code")
     yearly = (pts.groupBy("region", "income_group", "indicator_code", "year")
               .agg(F.avg("value").alias("value")))
     return (yearly.groupBy("region", "income_group", "indicator_code")
@@ -300,8 +298,7 @@ def outlier_flags(fact: DataFrame, k: float = 3.0, accuracy: int = 1000) -> Data
                               (F.col("_q")[0] - F.lit(k) * spread).alias("lower_bound"),
                               (F.col("_q")[1] + F.lit(k) * spread).alias("upper_bound"))
     pts = yearly_points(fact)
-    flagged = pts.join(broadcast_if_small(fences, source=fact.select("indicator_code")
-                                          .distinct()), "indicator_code")
+    flagged = pts.join(fences, "indicator_code")
     direction = (F.when(F.col("value") < F.col("lower_bound"), "low")
                  .when(F.col("value") > F.col("upper_bound"), "high"))
     return (flagged.withColumn("direction", direction)

@@ -1,9 +1,8 @@
 """Star joins: dimension rows attached to fact rows without changing the fact's row count.
 
 Dimensions are first reduced to one row per join key (so a repeated dimension key cannot
-multiply fact rows), then joined with a left join. A dimension is broadcast only after its
-row count has been checked against a bound; above it the join stays a shuffle join, where
-adaptive execution can still split skewed fact keys.
+multiply fact rows), then joined with a left join. Spark broadcasts a dimension whose size in
+bytes allows it; beyond that the join shuffles, and adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -11,24 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       source: DataFrame | None = None) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large input.
-    When ``df`` is derived from ``source`` with no more rows than it (one row per key),
-    counting the plain ``source`` rows bounds ``df`` without running the aggregation twice.
-    """
-    probe = source if source is not None else df
-    if probe.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def first_row_per_key(df: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the first by the order of all columns (ascending, NULLs first).
 
@@ -72,8 +53,8 @@ def enrich_indicators(fact: DataFrame, countries: DataFrame, series: DataFrame)
                                      F.col("indicator_name").alias("series_name"),
                                      "aggregation_method")
     return (fact.select("country_code", "indicator_code", "year", "value")
-            .join(broadcast_if_small(area, source=countries), "country_code", "left")
-            .join(broadcast_if_small(ser, source=series), "indicator_code", "left")
+            .join(area, "country_code", "left")
+            .join(ser, "indicator_code", "left")
             .select("country_code", "indicator_code", "year", "value", "shortname", "region",
                     "income_group", "topic", "series_name", "aggregation_method"))
 
@@ -87,7 +68,7 @@ def attach_population(fact: DataFrame, population: DataFrame) -> DataFrame:
     """Add the population of the same area and year; NULL if none."""
     pop = population_by_key(population)
     return (fact.select("country_code", "indicator_code", "year", "value")
-            .join(broadcast_if_small(pop, source=population), ["country_code", "year"], "left")
+            .join(pop, ["country_code", "year"], "left")
             .select("country_code", "indicator_code", "year", "value", "population"))
 
 
@@ -117,9 +98,9 @@ def analysis_panel(fact: DataFrame, countries: DataFrame, series: DataFrame,
     climate = yearly_climate.select("year", "gcag", "gistemp", "sealevel_mm", "co2_ppm",
                                     "glacier_mass")
     return (fact.select("country_code", "indicator_code", "year", "value")
-            .join(broadcast_if_small(area, source=countries), "country_code", "left")
-            .join(broadcast_if_small(ser, source=series), "indicator_code", "left")
-            .join(broadcast_if_small(pop, source=population), ["country_code", "year"], "left")
+            .join(area, "country_code", "left")
+            .join(ser, "indicator_code", "left")
+            .join(pop, ["country_code", "year"], "left")
             .join(F.broadcast(climate), "year", "left")
             .select("country_code", "indicator_code", "year", "value", "shortname", "region",
                     "income_group", "topic", "series_name", "aggregation_method", "population",
@@ -135,18 +116,15 @@ def orphan_keys(fact: DataFrame, countries: DataFrame, series: DataFrame,
     by_country = fact.groupBy("country_code").agg(F.count(F.lit(1)).alias("fact_rows"))
     by_series = fact.groupBy("indicator_code").agg(F.count(F.lit(1)).alias("fact_rows"))
     by_pair = fact.groupBy("country_code", "year").agg(F.count(F.lit(1)).alias("fact_rows"))
-    c = (by_country.join(broadcast_if_small(countries.select("country_code").distinct(),
-                                            source=countries),
+    c = (by_country.join(countries.select("country_code").distinct(),
                          "country_code", "left_anti")
          .select(F.lit("country").alias("dimension"), F.col("country_code").alias("missing_key"),
                  "fact_rows"))
-    s = (by_series.join(broadcast_if_small(series.select(F.col("series_code")
+    s = (by_series.join(series.select(F.col("series_code")
                                                          .alias("indicator_code")).distinct(),
-                                           source=series),
                         "indicator_code", "left_anti")
          .select(F.lit("series"), F.col("indicator_code"), "fact_rows"))
-    p = (by_pair.join(broadcast_if_small(population.select("country_code", "year").distinct(),
-                                         source=population),
+    p = (by_pair.join(population.select("country_code", "year").distinct(),
                       ["country_code", "year"], "left_anti")
          .select(F.lit("population"),
                  F.concat_ws("|", F.col("country_code"), F.col("year").cast("string")),

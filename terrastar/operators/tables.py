@@ -3,8 +3,8 @@
 Tables are Parquet tables in one database. Declared keys, required columns, length limits,
 sort and distribution keys are kept in table properties (Parquet tables cannot enforce keys
 or NOT NULL, so the loaders check them). Length limits are also declared as ``VARCHAR(n)``,
-which Spark enforces on write. A replacement is written beside the live table, checked, and
-only then renamed into place, so a failed batch never leaves the target empty or half-written.
+which Spark enforces on write. A replacement is written to its own folder, checked, and only
+then becomes the table's, so a failed batch never leaves the target empty or half-written.
 """
 
 from __future__ import annotations
@@ -106,44 +106,34 @@ class Warehouse:
 
     def replace(self, spec: TableSpec, df: DataFrame, check: bool = True,
                 min_rows: int = 0) -> int:
-        """Replace the table's rows with ``df``, atomically from a reader's point of view.
+        """Replace the table's rows with ``df``, in one step for readers.
 
-        The batch is checked, written to a sibling table and counted; only then is the live
-        table renamed away and the sibling renamed into its place. Any failure, including
-        fewer than ``min_rows`` rows, drops the sibling and leaves the live table untouched.
-        Returns the new row count.
+        The batch is checked, written to a folder of its own and counted; only then is the
+        table pointed at that folder. A load that fails or stops before leaves the table as it
+        was, as do fewer than ``min_rows`` rows. Nothing is renamed or copied. The previous
+        folder stays for queries that still read it. Returns the new row count.
         """
         if check:
             check_contract(df, spec)
-        sibling = f"{spec.name}__incoming_{uuid.uuid4().hex[:8]}"
-        self.create(spec, sibling)
+        self.create(spec)
+        version = uuid.uuid4().hex[:12]
+        folder = f"{self.spark.catalog.getDatabase(self.database).locationUri}/{spec.name}-{version}"
+        incoming = f"{spec.name}__incoming_{version}"
+        self.spark.sql(f"CREATE TABLE {self.qualified(incoming)} LIKE {self.qualified(spec.name)} "
+                       f"LOCATION '{folder}'")
         try:
-            self._write(spec, df, sibling)
-            rows = self.table(sibling).count()
-            if rows < min_rows:
-                raise EmptyTableError(f"no rows in: {spec.name} (a batch of {rows} rows "
-                                      f"was refused)")
-        except Exception:
-            self.drop(sibling)
-            raise
-        self.swap_in(spec.name, sibling)
+            self._write(spec, df, incoming)
+            rows = self.table(incoming).count()
+        finally:
+            self.drop(incoming)  # only the name: a table with its own location keeps its files
+        if rows < min_rows:
+            raise EmptyTableError(f"no rows in: {spec.name} (a batch of {rows} rows was refused)")
+        self.point_to(spec.name, folder)
         return rows
 
-    def swap_in(self, name: str, sibling: str) -> None:
-        """Rename ``sibling`` to ``name``, retiring the previous table if there was one."""
-        retired = None
-        if self.exists(name):
-            retired = f"{name}__retired_{uuid.uuid4().hex[:8]}"
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(retired)}")
-        try:
-            self.spark.sql(f"ALTER TABLE {self.qualified(sibling)} RENAME TO {self.qualified(name)}")
-        except Exception:
-            if retired:
-                self.spark.sql(
-                    f"ALTER TABLE {self.qualified(retired)} RENAME TO {self.qualified(name)}")
-            raise
-        if retired:
-            self.drop(retired)
+    def point_to(self, name: str, folder: str) -> None:
+        """Let the table read another folder from now on."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{folder}'")
 
     def save_partitioned(self, df: DataFrame, name: str, column: str) -> DataFrame:
         """Store ``df`` as a table partitioned by ``column`` (replacing it) and return it.

@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrastar.operators.contracts import ContractViolation
+from terrastar.operators.metadata import clean_series
 from terrastar.plans.pipeline import fresh_workspace, run_dataset
 from terrastar.sources.raw import read_raw
 from terrastar.specs import DATASETS, PRODUCTION, TableSpec, with_buckets
@@ -25,22 +25,15 @@ def delivered_rows(spark: SparkSession, data_dir: str, dataset_id: str) -> DataF
 
 
 def load_dataset(spark: SparkSession, data_dir: str, dataset_id: str,
-                 keep_on_violation: bool = False,
                  overrides: dict[str, TableSpec] | None = None) -> DataFrame:
     """Land, stage and load one dataset into a fresh workspace; return its production table.
 
-    A contract violation raises, unless ``keep_on_violation`` is set, in which case the
-    violation is logged and the unchanged (here: empty) production table is returned.
+    A batch that breaks the table's contract raises ``ContractViolation`` with its report.
     ``overrides`` replaces production specs (for example a fact with more buckets).
     """
     ds = DATASETS[dataset_id]
     ws = fresh_workspace(spark, dataset_id, overrides)
-    try:
-        run_dataset(ws, ds, delivered_rows(spark, data_dir, dataset_id))
-    except ContractViolation as exc:
-        if not keep_on_violation:
-            raise
-        _log.warning("%s", exc)
+    run_dataset(ws, ds, delivered_rows(spark, data_dir, dataset_id))
     return ws.warehouse.table(ds.production)
 
 
@@ -78,10 +71,26 @@ def load_series_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series code, topic, name, periodicity, base period and aggregation method.
 
     Series files commonly break the contract (base periods like ``2004-06``, long codes), in
-    which case the load is refused with a per-column report and the dimension stays as it was;
-    this job then returns that unchanged dimension.
+    which case the load raises with a per-column report and the dimension stays as it was;
+    ``series_dimension_cleaned`` tidies such files first.
     """
-    return load_dataset(spark, data_dir, "series_info", keep_on_violation=True)
+    return load_dataset(spark, data_dir, "series_info")
+
+
+def series_dimension_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series dimension after clean-up, so that untidy metadata loads too.
+
+    Rows that still break a rule are written to ``rejected`` in the job's folder, with the rules
+    they break; the log tells how many rows each clean-up rule changed.
+    """
+    ws = fresh_workspace(spark, "series_cleaned")
+    cleaned = clean_series(delivered_rows(spark, data_dir, "series_info"))
+    cleaned.rejected.write.parquet(f"{ws.root}/rejected")
+    for column, rows in cleaned.changes.collect():
+        _log.info("clean-up changed %s in %d rows", column, rows)
+    spec = ws.production["series_dimension"]
+    ws.warehouse.replace(spec, cleaned.rows, min_rows=1)
+    return ws.warehouse.table(spec.name)
 
 
 def load_indicators_fact(spark: SparkSession, data_dir: str,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastar.operators.indicators import latest_values, yearly_points
-from terrastar.operators.joins import broadcast_if_small, country_regions
+from terrastar.operators.joins import country_regions
 from terrastar.sources.raw import read_raw
 
 
@@ -29,7 +29,7 @@ def country_profiles(fact: DataFrame, countries: DataFrame, features: int) -> tu
     signed log of the latest value; NULL where the country does not report it).
     """
     regions = country_regions(countries)
-    latest = (latest_values(fact).join(broadcast_if_small(regions, source=countries),
+    latest = (latest_values(fact).join(regions,
                                         "country_code", "inner")
               .select("country_code", "indicator_code", signed_log(F.col("value")).alias("v")))
     chosen = [r["indicator_code"] for r in
@@ -78,7 +78,7 @@ def cluster_profiles(fact: DataFrame, countries: DataFrame, k: int = 5, features
     regions = country_regions(countries)
     return (scored.select("country_code", F.col("cluster").cast("int").alias("cluster"),
                           "indicators_used", distance.alias("distance"))
-            .join(broadcast_if_small(regions, source=countries), "country_code", "left")
+            .join(regions, "country_code", "left")
             .select("country_code", "region", "income_group", "cluster", "indicators_used",
                     "distance"))
 
@@ -94,7 +94,7 @@ def impute_missing_values(fact: DataFrame, countries: DataFrame) -> DataFrame:
     the country reports in some other year, so the output per series is bounded by its years.
     """
     regions = country_regions(countries).select("country_code", "region")
-    pts = yearly_points(fact).join(broadcast_if_small(regions, source=countries),
+    pts = yearly_points(fact).join(regions,
                                    "country_code", "inner")
     regional = pts.groupBy("indicator_code", "region", "year").agg(
         F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("reporters"))

@@ -12,13 +12,15 @@ failed or interrupted run leaves the previous table in place and a rerun gives t
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from terrastar.operators.contracts import (ContractViolation, add_ids_by_hash, bucket_of,
+from terrastar.operators.contracts import (ContractViolation, add_ids_by_hash, slice_columns,
                                            check_contract, check_long_range,
                                            long_range_violation, violation_rules)
 from terrastar.operators.landing import (land_files, parse_staging, rename_positional,
@@ -32,6 +34,8 @@ from terrastar.sources.packages import read_package_resource
 from terrastar.specs import DATASETS, PRODUCTION, STAGING, DatasetSpec, TableSpec
 
 STEPS = ("land", "stage", "load")
+ID_LIMITS = {"smallint": 1 << 15, "int": 1 << 31, "bigint": 1 << 63}  # whole numbers stay below
+FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 _log = logging.getLogger(__name__)
 
 
@@ -92,42 +96,55 @@ def stage(ws: Workspace, dataset: DatasetSpec) -> int:
     return ws.warehouse.replace(spec, select_staging(parsed, spec), check=False)
 
 
+def with_ids(rows: DataFrame, spec: TableSpec, start: int,
+             counts: list[tuple[int, int, int]]) -> DataFrame:
+    """Add the table's generated ids, from ``start`` on; refuse more than their type can hold."""
+    id_type = spec.column(spec.identity).data_type
+    total = sum(n for _, _, n in counts)
+    if start + total > ID_LIMITS[id_type]:
+        raise ContractViolation(spec.name, [(spec.identity, f"range of {id_type}", total)])
+    out = add_ids_by_hash(rows, spec.identity, spec.distribution_key, spec.buckets, start, counts,
+                          list(spec.sort_key))
+    return out.withColumn(spec.identity, out[spec.identity].cast(id_type))
+
+
+def next_id(ws: Workspace, spec: TableSpec) -> int:
+    top = ws.warehouse.max_value(spec.name, spec.identity)
+    return 0 if top is None else int(top) + 1
+
+
 def production_rows(staged: DataFrame, spec: TableSpec, start: int = 0,
-                    counts: list[tuple[int, int]] | None = None) -> DataFrame:
+                    counts: list[tuple[int, int, int]] | None = None) -> DataFrame:
     """The transform of the dataset, with generated ids for the fact."""
     out = TRANSFORMS[spec.name](staged, strict=True)
-    if spec.identity:
-        out = add_ids_by_hash(out, spec.identity, spec.distribution_key, spec.buckets, start,
-                              counts)
-        out = out.withColumn(spec.identity,
-                             out[spec.identity].cast(spec.column(spec.identity).data_type))
-    return out
-
-
-def checked_bucket_counts(staged: DataFrame, spec: TableSpec) -> list[tuple[int, int]]:
-    """One pass over staging for a projection load with ids: every contract rule and the
-    row count of each id bucket, grouped by bucket (one small row per bucket reaches the
-    driver). Raises ``ContractViolation`` when any rule breaks."""
-    sources = SOURCES[spec.name]
-    frame = staged.select(*[F.col(src).alias(tgt) for tgt, src in sources.items()],
-                          *[F.col(src).alias(f"_src_{src}")
-                            for src in RANGE_CHECKED.get(spec.name, {})])
-    rules = violation_rules(frame, spec)
-    rules += [(target, "64-bit range", long_range_violation(f"_src_{src}"))
-              for src, target in RANGE_CHECKED.get(spec.name, {}).items()]
-    part = bucket_of(spec.distribution_key, spec.buckets)
-    rows = (frame.groupBy(part.alias("_part"))
+    return with_ids(out, spec, start, counts) if spec.identity else out
+
+
+def checked_counts(frame: DataFrame, spec: TableSpec,
+                   rules: list[tuple[str, str, Column]]) -> list[tuple[int, int, int]]:
+    """One pass over the rows to load: every rule and, for a table with generated ids, the row
+    count of each slice of its buckets. Raises ``ContractViolation`` when any rule breaks."""
+    keys = slice_columns(spec.distribution_key, spec.buckets, list(spec.sort_key)) if spec.identity else []
+    rows = (frame.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("_n"),
                  *[agg.alias(f"_r{i}") for i, (_, _, agg) in enumerate(rules)])
             .collect())
-    report = []
-    for i, (col, rule, _) in enumerate(rules):
-        n = sum(int(r[f"_r{i}"]) for r in rows)
-        if n:
-            report.append((col, rule, n))
+    broken = [(col, rule, sum(int(r[f"_r{i}"]) for r in rows)) for i, (col, rule, _) in enumerate(rules)]
+    report = [entry for entry in broken if entry[2]]
     if report:
         raise ContractViolation(spec.name, report)
-    return [(int(r["_part"]), int(r["_n"])) for r in rows]
+    return [(r["_bucket"], r["_slice"], r["_n"]) for r in rows] if keys else []
+
+
+def checked_fact_counts(staged: DataFrame, spec: TableSpec) -> list[tuple[int, int, int]]:
+    """``checked_counts`` of staged rows that a projection turns into the table's."""
+    ranged = RANGE_CHECKED.get(spec.name, {})
+    frame = staged.select(*[F.col(src).alias(tgt) for tgt, src in SOURCES[spec.name].items()],
+                          *[F.col(src).alias(f"_src_{src}") for src in ranged])
+    rules = violation_rules(frame, spec)
+    rules += [(target, "64-bit range", long_range_violation(f"_src_{src}"))
+              for src, target in ranged.items()]
+    return checked_counts(frame, spec, rules)
 
 
 def load_report(staged: DataFrame, spec: TableSpec) -> list[tuple[str, str, int]]:
@@ -145,7 +162,7 @@ def load(ws: Workspace, dataset: DatasetSpec, check_empty: bool = True) -> int:
     staged = ws.warehouse.table(dataset.staging)
     counts = None
     if spec.identity and spec.name in SOURCES:
-        counts = checked_bucket_counts(staged, spec)
+        counts = checked_fact_counts(staged, spec)
     else:
         report = load_report(staged, spec)
         if report:
@@ -185,29 +202,51 @@ def user_sql(spark: SparkSession, query: str) -> DataFrame:
 
 
 def load_query(ws: Workspace, table: str, query: str | DataFrame, columns: list[str],
-               mode: str = "replace") -> None:
+               mode: str = "append") -> None:
     """Load the result of any SELECT (SQL text or a DataFrame) into a production table.
 
-    Result columns bind by position to ``columns``; table columns not listed get NULL; the
-    values are cast to the declared types and the table's rules are checked before anything
-    is written. ``mode`` is ``replace`` (write beside, check, swap) or ``append``.
+    Result columns bind by position to ``columns``. They take the declared types: numbers with
+    a fraction are rounded to whole ones where the table has those, halves to the even one.
+    Generated ids that aren't listed are made, other unlisted columns are NULL. A value that
+    doesn't fit or breaks a rule refuses the whole load, naming its column. ``mode`` is
+    ``append`` or ``replace``.
+
+    The SELECT runs once; its rows are stored, so that checks, ids and table see the same.
     """
     spec = ws.production[table]
     result = user_sql(ws.spark, query) if isinstance(query, str) else query
-    if len(result.columns) != len(columns):
-        raise ValueError(f"{len(result.columns)} result columns for {len(columns)} target "
-                         f"columns of {table}")
+    if len(result.columns) != len(columns) or len(set(columns)) != len(columns):
+        raise ValueError(f"{len(result.columns)} result columns for the target columns {columns} of {table}")
     unknown = [c for c in columns if c not in spec.column_names]
     if unknown:
         raise ValueError(f"{table} has no columns {unknown}")
-    named = result.toDF(*columns)
-    full = named.select(*[(F.col(c) if c in columns else F.lit(None)).cast(col.data_type).alias(c)
-                          for c, col in ((c.name, c) for c in spec.columns)])
+    made = spec.identity if spec.identity not in columns else None
+    named, fitted, unfit = result.toDF(*columns), [], []
+    for col in spec.columns:
+        if col.name in columns:
+            value = F.col(col.name)
+            if col.data_type in ID_LIMITS and isinstance(named.schema[col.name].dataType, FRACTIONAL):
+                value = F.bround(value, 0)
+            value = value.try_cast(col.data_type)
+            unfit.append((F.col(col.name).isNotNull() & value.isNull()).alias(f"_unfit_{col.name}"))
+            fitted.append(value.alias(col.name))
+        elif col.name != made:
+            fitted.append(F.lit(None).cast(col.data_type).alias(col.name))
+    folder = f"{ws.root}/selected/{table}-{uuid.uuid4().hex[:12]}"
+    named.select(*fitted, *unfit).write.parquet(folder)
+    rows = ws.spark.read.parquet(folder)
+    rules = violation_rules(rows, spec) + [(c, f"fits {spec.column(c).data_type}", F.count_if(f"_unfit_{c}"))
+                                           for c in columns]
+    counts = checked_counts(rows, spec, rules)
+    rows = rows.select(*[c for c in spec.column_names if c != made])
     ws.warehouse.create(spec)
+    if made:
+        rows = with_ids(rows, spec, next_id(ws, spec) if mode == "append" else 0, counts)
     if mode == "append":
-        ws.warehouse.append(spec, full)
+        ws.warehouse.append(spec, rows, check=False)
     else:
-        ws.warehouse.replace(spec, full)
+        ws.warehouse.replace(spec, rows, check=False)
+    check_not_empty(ws.spark, {spec.name: ws.warehouse.table(spec.name)})
 
 
 def append_load(ws: Workspace, dataset: DatasetSpec) -> None:
@@ -220,9 +259,8 @@ def append_load(ws: Workspace, dataset: DatasetSpec) -> None:
     staged = ws.warehouse.table(dataset.staging)
     counts, start = None, 0
     if spec.identity and spec.name in SOURCES:
-        counts = checked_bucket_counts(staged, spec)
-        top = ws.warehouse.max_value(spec.name, spec.identity)
-        start = 0 if top is None else int(top) + 1
+        counts = checked_fact_counts(staged, spec)
+        start = next_id(ws, spec)
     else:
         report = load_report(staged, spec)
         if report:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrastar.functions.numeric import percent_change
-from terrastar.operators.joins import broadcast_if_small, country_codes
+from terrastar.operators.joins import country_codes
 from terrastar.operators.quality import distinct_values, preview
 from terrastar.operators.series import change_over_span
 from terrastar.sources.raw import read_raw
@@ -73,7 +73,7 @@ def population_world_vs_countries(spark: SparkSession, data_dir: str,
     countries = read_raw(spark, data_dir, "countries_raw")
     codes = country_codes(countries).withColumn("_c", F.lit(True))
     pts = (pop.groupBy("country_code", "year").agg(F.avg("value").alias("v"))
-           .join(broadcast_if_small(codes, source=countries), "country_code", "left"))
+           .join(codes, "country_code", "left"))
     is_country = F.coalesce(F.col("_c"), F.lit(False))
     out = pts.groupBy("year").agg(
         F.max(F.when(F.col("country_code") == F.lit(world), F.col("v"))).alias("world"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terrastar.operators.contracts import LONG_LIMIT, add_ids_by_hash, bucket_of
+from terrastar.operators.contracts import LONG_LIMIT, add_ids_by_hash
 from terrastar.operators.transforms import TEMPERATURE_SOURCES, pivot_max
 from terrastar.specs import PRODUCTION
 from terrastar.streaming.sinks import latest_by_key, read_batches, write_batch
@@ -159,14 +159,11 @@ def ingest_fact_batch(batch: DataFrame, batch_id: int, paths: StreamPaths,
         good = (checked.where(F.col("reason").isNull())
                 .select("indicator_code", "country_code", "year",
                         F.bround("value", 0).cast("long").alias("value")))
-        counts = [(r[0], r[1]) for r in good.groupBy(
-            bucket_of("indicator_code", partitions).alias("_part")).count().collect()]
-        with_ids = add_ids_by_hash(good, "indicator_id", "indicator_code", partitions, first,
-                                   counts)
+        with_ids = add_ids_by_hash(good, "indicator_id", "indicator_code", partitions, first)
         write_batch(with_ids.select("indicator_id", "indicator_code", "country_code", "year",
                                     "value"), paths.output, batch_id)
         write_batch(checked.where(F.col("reason").isNotNull()), paths.rejected, batch_id)
-        rows = sum(n for _, n in counts)
+        rows = good.count()
         write_batch(spark.createDataFrame([(first, rows)], LEDGER_SCHEMA), paths.ledger, batch_id)
     finally:
         checked.unpersist()

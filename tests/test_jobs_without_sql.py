@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from terrastar.operators.contracts import ContractViolation
 from terrastar.plans import files, indicators, loads, quality, warehouse, climate
 from terrastar.plans import streams
 from terrastar.sources.raw import read_raw
@@ -56,10 +57,9 @@ def test_stream_into_fact_holds_each_row_once(spark, folder):
     assert fact.select("indicator_id").distinct().count() == fact.count()
 
 
-def test_series_load_is_refused_and_leaves_an_empty_dimension(spark, folder):
-    dim = loads.load_series_dimension(spark, folder)
-    assert dim.count() == 0
-    assert dim.columns == PRODUCTION["series_dimension"].column_names
+def test_series_load_is_refused_with_its_report(spark, folder):
+    with pytest.raises(ContractViolation, match="base_period"):
+        loads.load_series_dimension(spark, folder)
 
 
 def test_rebuild_counts_match_each_load(spark, folder):

@@ -112,7 +112,7 @@ def test_load_query_binds_by_position_and_fills_unlisted(spark):
     staging = ws.warehouse.qualified("glacier_staging")
     load_query(ws, "glacier_dimension",
                f'SELECT DISTINCT "year", "mean_cumulative_mass_balance" FROM {staging}',
-               ["year", "cumulative_mass"])
+               ["year", "cumulative_mass"], mode="replace")
     assert sorted(map(tuple, ws.warehouse.table("glacier_dimension").collect())) == [
         (1945, 0.5), (1946, -0.5)]
     with pytest.raises(ValueError):

@@ -53,7 +53,7 @@ def test_scans_read_only_needed_columns(spark, small):
 def test_fact_ids_need_one_exchange_of_fact_rows(spark, small):
     rows = indicators_fact(read_raw(spark, small, "indicators_raw"))
     plan = _plan(add_ids_by_hash(rows, "indicator_id", "indicator_code", 16))
-    assert plan.count("Exchange hashpartitioning(indicator_code") == 1
+    assert plan.count("REPARTITION_BY_NUM") == 1 and "hashpartitioning" not in plan
 
 
 def test_top_k_keeps_k_per_group_before_the_shuffle(spark, small):
