@@ -1,15 +1,15 @@
 """Model jobs: country clusters and imputed indicator values.
 
 The heavy steps (latest values, regional means, ratios) are distributed aggregates over the
-fact. The models themselves work on tables bounded by the number of areas and a chosen
-number of features, and use Spark ML.
+fact. The models themselves work on tables bounded by the number of areas and a fixed
+number of columns, and use Spark ML.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrastar.operators.indicators import latest_values, yearly_points
@@ -22,50 +22,42 @@ def signed_log(c):
     return F.signum(c) * F.log1p(F.abs(c))
 
 
-def country_profiles(fact: DataFrame, countries: DataFrame, features: int) -> tuple[DataFrame, list[str]]:
-    """Standardised latest values of the ``features`` indicators reported by most countries.
+def country_profiles(fact: DataFrame, countries: DataFrame, features: int) -> DataFrame:
+    """Each country's standardised latest values of all indicators, added up in ``features`` columns.
 
-    Returns one row per country proper with one column per chosen indicator (z-scores of the
-    signed log of the latest value; NULL where the country does not report it).
+    An indicator enters every column with a sign taken from its code's hash. Such a random
+    projection roughly keeps the distances between countries, however many indicators there
+    are. ``indicators_used`` counts those that the country reports.
     """
-    regions = country_regions(countries)
-    latest = (latest_values(fact).join(regions,
-                                        "country_code", "inner")
-              .select("country_code", "indicator_code", signed_log(F.col("value")).alias("v")))
-    chosen = [r["indicator_code"] for r in
-              latest.groupBy("indicator_code").count()
-              .orderBy(F.col("count").desc(), F.col("indicator_code")).limit(features).collect()]
-    picked = latest.where(F.col("indicator_code").isin(chosen))
-    stats = picked.groupBy("indicator_code").agg(F.avg("v").alias("_m"),
-                                                 F.stddev_pop("v").alias("_s"))
-    z = (picked.join(F.broadcast(stats), "indicator_code")
-         .select("country_code", "indicator_code",
-                 F.when(F.col("_s") > 0, (F.col("v") - F.col("_m")) / F.col("_s"))
-                 .otherwise(F.lit(0.0)).alias("z")))
-    wide = z.groupBy("country_code").pivot("indicator_code", chosen).agg(F.first("z"))
-    return wide, chosen
+    latest = (latest_values(fact).join(country_regions(countries), "country_code", "left_semi")
+              .select("country_code", "indicator_code", signed_log(F.col("value")).alias("v"))
+              .where(F.abs("v") < float("inf")))
+    of_indicator = Window.partitionBy("indicator_code")
+    spread = F.stddev_pop("v").over(of_indicator)
+    z = latest.select("country_code", F.xxhash64("indicator_code").alias("hash"),
+                      F.when(spread > 0, (F.col("v") - F.avg("v").over(of_indicator)) / spread).otherwise(0.0).alias("z"))
+    signed = [F.sum(F.when(F.getbit("hash", F.lit(i)) == 1, F.col("z")).otherwise(-F.col("z"))) for i in range(features)]
+    return z.groupBy("country_code").agg(F.count(F.lit(1)).cast("int").alias("indicators_used"),
+                                         *[(c / features ** 0.5).alias(f"f{i}") for i, c in enumerate(signed)])
 
 
 def cluster_country_profiles(spark: SparkSession, data_dir: str, k: int = 5,
-                             features: int = 20, seed: int = 7) -> DataFrame:
+                             features: int = 32, seed: int = 7) -> DataFrame:
     """Group countries into ``k`` clusters by their standardised latest indicator profiles.
 
-    Missing indicators count as the average (z = 0). The output has each country's region,
-    income group, cluster, how many of the chosen indicators it reports and its distance to
-    the cluster centre.
+    Every indicator counts; one that a country lacks counts as the average. The output has
+    each country's region, income group, cluster, how many indicators it reports and its
+    distance to the cluster centre.
     """
     return cluster_profiles(read_raw(spark, data_dir, "indicators_raw"),
                             read_raw(spark, data_dir, "countries_raw"), k, features, seed)
 
 
-def cluster_profiles(fact: DataFrame, countries: DataFrame, k: int = 5, features: int = 20,
+def cluster_profiles(fact: DataFrame, countries: DataFrame, k: int = 5, features: int = 32,
                      seed: int = 7) -> DataFrame:
     """K-means clusters of countries' standardised latest indicator profiles."""
-    wide, chosen = country_profiles(fact, countries, features)
-    cols = [f"f{i}" for i in range(len(chosen))]
-    renamed = wide.select("country_code", *[F.col(f"`{c}`").alias(n) for c, n in zip(chosen, cols)])
-    used = sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
-    filled = renamed.withColumn("indicators_used", used.cast("int")).fillna(0.0, subset=cols)
+    filled = country_profiles(fact, countries, features)
+    cols = [f"f{i}" for i in range(features)]
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(filled)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     centres = model.clusterCenters()
