@@ -2,9 +2,13 @@
 
 Vectors are kept in posting lists around centroids, balanced by splitting a sample at medians.
 A vector near a border is kept in several lists. Each task holds the centroids and a graph over
-them in memory; a walk on the graph finds the lists near a query, and those much farther than
-the nearest one are pruned. Only the chosen lists are then compared with the query, in double
-precision. Equal vectors are stored and searched once, so a common vector is one entry.
+them in memory; a walk on the graph finds the lists of a stored vector. A query visits its nearest
+lists, without those much farther than the nearest one, and is compared with their vectors in
+double precision. Equal vectors are stored and searched once, so a common vector is one entry.
+
+How many lists hold a query's neighbours depends on the data and grows with it: without clusters,
+neighbours lie in a share of all lists. So the true neighbours of some queries are found first, by
+comparing them with every vector, and all queries visit as many lists as those needed.
 
 Inner products become distances by one more coordinate that lifts all vectors to equal length.
 """
@@ -22,8 +26,14 @@ from terrastar.llm.stages import stored
 from terrastar.llm.textops import hash_share
 from terrastar.session import new_run_dir
 
-#: Vectors and queries that one task compares at once.
+#: Vectors that are placed in lists at once.
 BLOCK = 2048
+#: Vectors, and queries, of one group that is compared in one go.
+GROUP = 16_384
+#: Scores that are held in memory at once.
+SCORES = 4 << 20
+#: Parts in which lists are stored; neighbouring lists share a part where there are more lists.
+PARTS = 512
 
 
 @dataclass
@@ -65,6 +75,10 @@ class CentroidGraph:
             far = np.hstack([far, np.where(known, np.inf, distance)])
             done = np.hstack([done, known])
 
+    def all_far(self, points: np.ndarray) -> np.ndarray:
+        """The distance of each unit point to every centroid."""
+        return np.sqrt(np.maximum(0.0, 2 - 2 * (points @ self.centroids.T)))
+
 
 def _split(points: np.ndarray, lists: int, rng: np.random.Generator) -> list[np.ndarray]:
     """Centroids of ``lists`` parts of nearly equal size, by splitting between two means."""
@@ -109,6 +123,42 @@ def _home_lists(graph: CentroidGraph, points: np.ndarray, ratio: float, most: in
     return np.nonzero(taken)[0], ids[taken]
 
 
+def _on_sphere(queries: np.ndarray) -> np.ndarray:
+    """Queries as unit points among the lifted vectors."""
+    return np.hstack([queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros((len(queries), 1))])
+
+
+def _visits(graph: CentroidGraph, queries: np.ndarray, of: np.ndarray, near: np.ndarray, border: float, copies: int,
+            share: float) -> tuple[int, float]:
+    """How many lists, and up to how many times the nearest one's distance, hold ``share`` of the neighbours.
+
+    ``near`` are true neighbours, each of the query whose row is in ``of``.
+    """
+    if not len(near):
+        return 0, 0.0
+    far = graph.all_far(_on_sphere(queries))
+    place = far.argsort(1, kind="stable").argsort(1, kind="stable")
+    row, lists = _home_lists(graph, graph.lift(near), border, copies)
+    first, ratio = np.full(len(near), len(graph.centroids)), np.full(len(near), np.inf)
+    np.minimum.at(first, row, place[of[row], lists])
+    np.minimum.at(ratio, row, far[of[row], lists] / np.maximum(far[of[row]].min(1), 1e-12))
+    last = int(np.ceil(share * len(near))) - 1
+    return int(np.sort(first)[last]) + 1, float(np.sort(ratio)[last])
+
+
+def _parts(row: np.ndarray, lists: np.ndarray, graph: CentroidGraph) -> tuple[np.ndarray, np.ndarray]:
+    """(rows, parts): the parts that hold the given lists, once for each row."""
+    width = -(-len(graph.centroids) // PARTS)
+    return np.divmod(np.unique(row.astype(np.int64) * PARTS + lists // width), PARTS)
+
+
+def _best(score: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """(rows, columns) of at least the ``count`` largest scores of each row; all that tie with the last."""
+    count = min(count, score.shape[1])
+    least = np.partition(score, -count, axis=1)[:, -count]
+    return np.nonzero(score >= least[:, None])
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
@@ -122,13 +172,15 @@ def usable(vector: str, size: int | None = None) -> Column:
 
 def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id",
                        vector_col: str = "embedding", list_size: int = 256, max_lists: int = 16_384, fit_rows: int = 20_000,
-                       border: float = 1.15, copies: int = 4, prune: float = 1.3, probes: int = 32) -> DataFrame:
+                       border: float = 1.15, copies: int = 4, prune: float = 1.3, probes: int = 32,
+                       recall: float = 0.97, tried: int = 256) -> DataFrame:
     """The ``k`` nearest ``vectors`` of every query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``id_col`` and ``vector_col``; a query's own id is no neighbour. Ties go to
     smaller ids. Centroids are fitted on about ``fit_rows`` distinct vectors; every vector is
     indexed. A vector is kept in up to ``copies`` lists within ``border`` times the distance of
-    its nearest one; a query visits up to ``probes`` lists within ``prune`` times.
+    its nearest one. A query visits ``probes`` lists within ``prune`` times, or more: both rise until
+    each alone keeps the share ``recall`` of the true neighbours of ``tried`` queries.
 
     Vectors that are null, zero, not finite or of another size than most take no part, and a
     repeated row counts once. There are no rows for empty tables.
@@ -155,55 +207,84 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
     graph = build_graph(_matrix(sample["vector"].combine_chunks()), about["length"], min(max_lists, -(-total // list_size)))
     shared = spark.sparkContext.broadcast(graph)  # at most max_lists centroids
 
+    asked = rows(queries, about["size"]).distinct()
+    wanted = asked.select("vector").distinct().withColumn("query", F.monotonically_increasing_id())
+    wanted = stored(spark, wanted, f"{folder}/queries")
+    some = wanted.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(tried).toArrow()
+    if not some.num_rows:
+        return spark.createDataFrame([], result)
+    some = _matrix(some["vector"].combine_chunks())
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                score = some @ _matrix(batch.column(0)).T
+                row, place = _best(score, k + 1)
+                yield pa.RecordBatch.from_arrays([pa.array(row, pa.int32()), pa.array(score[row, place]), batch.column(0).take(pa.array(place))],
+                                                 ["of", "score", "vector"])
+
+    nearest = Window.partitionBy("of").orderBy(F.desc("score"), "vector")
+    true = (distinct.select("vector").mapInArrow(compare_all, "of int, score double, vector array<double>")
+            .withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= k + 1).select("of", "vector").toArrow())
+    of, near = true["of"].to_numpy(), _matrix(true["vector"].combine_chunks())
+    other = (near != some[of]).any(1)
+    needed = _visits(graph, some, of[other], near[other], border, copies, recall)
+    probes, prune = max(probes, needed[0]), max(prune, needed[1])
+
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(at, BLOCK)
-                row, lists = _home_lists(shared.value, shared.value.lift(_matrix(part.column(0))), border, copies)
+                row, lists = _parts(*_home_lists(shared.value, shared.value.lift(_matrix(part.column(0))), border, copies), shared.value)
                 part = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(lists, pa.int32()), *part.columns], ["list", "vector", "ids"])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = len(shared.value.centroids)
+        size = max(1, SCORES // count)
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK):
-                part = batch.slice(at, BLOCK)
-                points = _matrix(part.column(0))
-                points = np.hstack([points / np.linalg.norm(points, axis=1, keepdims=True), np.zeros((len(points), 1))])
-                ids, far = shared.value.near(points, probes)
-                row, place = np.nonzero(far <= prune * far[:, :1] + 1e-9)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[row, place], pa.int32()), part.column(0).take(pa.array(row))], ["list", "vector"])
+            for at in range(0, batch.num_rows, size):
+                part = batch.slice(at, size)
+                far = shared.value.all_far(_on_sphere(_matrix(part.column(0))))
+                last = np.partition(far, min(probes, count) - 1, axis=1)[:, min(probes, count) - 1]
+                most = np.minimum(last, prune * far.min(1)) + 1e-9
+                row, lists = _parts(*np.nonzero(far <= most[:, None]), shared.value)
+                part = part.take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([pa.array(lists, pa.int32()), *part.columns], ["list", "vector", "query"])
 
-    asked = rows(queries, about["size"]).distinct()
     lists = distinct.select("vector", "ids").mapInArrow(store, "list int, vector array<double>, ids array<bigint>")
     lists = stored(spark, lists, f"{folder}/lists")
-    routed = stored(spark, asked.select("vector").distinct().mapInArrow(route, "list int, vector array<double>"), f"{folder}/queries")
+    routed = wanted.select("vector", "query").mapInArrow(route, "list int, vector array<double>, query bigint")
+    routed = stored(spark, routed, f"{folder}/routed")
     # Long lists and long rows of queries are cut into blocks, and each pair of blocks is one group.
-    parts = lambda name: F.ceil(F.count("*") / BLOCK).cast("int").alias(name)
+    parts = lambda name: F.ceil(F.count("*") / GROUP).cast("int").alias(name)
     plan = F.broadcast(lists.groupBy("list").agg(parts("of_list")).join(routed.groupBy("list").agg(parts("of_queries")), "list"))
     part = lambda of: F.pmod(F.xxhash64("vector"), F.col(of)).cast("int")
     every = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
     left = lists.join(plan, "list").withColumn("a", part("of_list")).withColumn("b", every("of_queries"))
     right = routed.join(plan, "list").withColumn("b", part("of_queries")).withColumn("a", every("of_list"))
-    schema = pa.schema([("query", pa.list_(pa.float64())), ("score", pa.float64()), ("ids", pa.list_(pa.int64()))])
+    schema = pa.schema([("query", pa.int64()), ("score", pa.float64()), ("ids", pa.list_(pa.int64()))])
 
     def compare(stored: pa.Table, wanted: pa.Table) -> pa.Table:
         if not stored.num_rows or not wanted.num_rows:
             return schema.empty_table()
-        held, ids = stored["vector"].combine_chunks(), stored["ids"].combine_chunks()
-        query = wanted["vector"].combine_chunks()
-        score = _matrix(query) @ _matrix(held).T
-        least = np.partition(score, -min(k + 1, len(held)), axis=1)[:, -min(k + 1, len(held))]
-        row, place = np.nonzero(score >= least[:, None])
+        held, ids = _matrix(stored["vector"].combine_chunks()), stored["ids"].combine_chunks()
         first = ids.flatten().to_numpy()[ids.offsets.to_numpy()[:-1] - ids.offsets.to_numpy()[0]]
-        order = np.lexsort((first[place], -score[row, place], row))
-        row, place = row[order], place[order]
-        kept = np.arange(len(row)) - np.searchsorted(row, row) <= k
-        row, place = row[kept], place[kept]
-        return pa.Table.from_arrays([query.take(pa.array(row)), pa.array(score[row, place]), ids.take(pa.array(place))], schema=schema)
+        vectors, query, found = _matrix(wanted["vector"].combine_chunks()), wanted["query"].to_numpy(), []
+        size = max(1, SCORES // len(held))
+        for at in range(0, len(vectors), size):
+            score = vectors[at:at + size] @ held.T
+            row, place = _best(score, k + 1)
+            order = np.lexsort((first[place], -score[row, place], row))
+            row, place = row[order], place[order]
+            kept = np.arange(len(row)) - np.searchsorted(row, row) <= k
+            row, place = row[kept], place[kept]
+            found.append(pa.Table.from_arrays([pa.array(query[at + row]), pa.array(score[row, place]), ids.take(pa.array(place))], schema=schema))
+        return pa.concat_tables(found)
 
     near = (left.select("list", "a", "b", "vector", "ids").groupBy("list", "a", "b")
-            .cogroup(right.select("list", "a", "b", "vector").groupBy("list", "a", "b"))
-            .applyInArrow(compare, "query array<double>, score double, ids array<bigint>"))
+            .cogroup(right.select("list", "a", "b", "vector", "query").groupBy("list", "a", "b"))
+            .applyInArrow(compare, "query bigint, score double, ids array<bigint>"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), F.col("ids")[0])
     pair = F.struct((-F.col("score")).alias("less"), F.col("id").alias("id"))
     found = (near.groupBy("query", "ids").agg(F.max("score").alias("score"))
@@ -211,6 +292,6 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
              .select("query", "score", F.explode("ids").alias("id"))
              .groupBy("query").agg(F.slice(F.array_sort(F.collect_list(pair)), 1, k + 1).alias("near")))
     others = F.slice(F.filter("near", lambda x: x["id"] != F.col("id")), 1, k)
-    return (asked.join(found, asked["vector"] == found["query"])
+    return (asked.join(wanted, "vector").join(found, "query")
             .select(F.col("id").alias("query_id"), F.posexplode(others).alias("place", "one"))
             .select("query_id", (F.col("place") + 1).alias("rank"), F.col("one.id").alias("vec_id"), (-F.col("one.less")).alias("score")))

@@ -4,6 +4,7 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from terrastar.llm import jaccard_join, suffix_dedup, vector_search
@@ -120,6 +121,17 @@ def test_neighbours_against_brute_force(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_neighbours_spread_over_many_lists(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(20_000, 64))  # without clusters, in 625 lists
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})).repartition(8)
+    found = vector_search.nearest_neighbours(spark, table, table.filter("vec_id % 40 = 0"), list_size=32).toArrow()
+    near = set(zip(found["query_id"].to_pylist(), found["vec_id"].to_pylist()))
+    best = {(q, int(i)) for q in range(0, len(vectors), 40) for i in np.argsort(-(vectors @ vectors[q]))[1:21]}
+    assert len(near) == len(best) and len(near & best) >= 0.9 * len(best)
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.5, 0.5]), (3, [0.5, 0.5])], "vec_id bigint, embedding array<float>")
     got = [tuple(r) for r in vector_search.nearest_neighbours(spark, table, table).orderBy("query_id", "rank").collect()]
