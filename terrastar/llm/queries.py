@@ -25,12 +25,12 @@ def judge_page_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def find_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many of its words lie in benchmark passages, and a digest of the items."""
-    hits = decontamination.benchmark_hits(spark, _table(spark, sf_dir, "benchmark"), F.col("text"))
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    hits = decontamination.benchmark_hits(spark, _table(spark, sf_dir, "benchmark"), docs)
     items = F.array_join(F.array_sort(F.transform("hits.items", lambda i: i.cast("string"))), ",")
-    return (_table(spark, sf_dir, "documents").select("doc_id", hits.alias("hits"))
-            .select("doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("bigint").alias("n_items"),
-                    F.sha2(items.cast("binary"), 256).alias("items_sha256"),
-                    (F.col("hits.n_hit") > 0).alias("contaminated")))
+    return hits.select("doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("bigint").alias("n_items"),
+                       F.sha2(items.cast("binary"), 256).alias("items_sha256"),
+                       (F.col("hits.n_hit") > 0).alias("contaminated"))
 
 
 def encode_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from terrastar.llm import decontamination, url_filter
@@ -53,16 +54,17 @@ def _brute(text, items, size):
     return len(words), len(hit), sorted(found)
 
 
-def test_hits_match_a_plain_search(spark):
+@pytest.mark.parametrize("block_bytes", [8 << 20, 60])  # one block, and several
+def test_hits_match_a_plain_search(spark, block_bytes):
     items = [(1, "One two, THREE four five"), (2, "été où"), (3, ""), (4, None), (5, "--"), (6, "two three four"), (1, "six 7 eight"), (7, "a a a a")]
     texts = ["x one two three four y", "ONE-TWO three", "Été... où été où", "one two three four five six 7 eight", None, "", "!!", "a a a a a",
              "étés où", "one two three" * 2000 + " two three four", "six\x007\neight", "two three four"]
     bench = spark.createDataFrame(items, "item_id bigint, text string")
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id int, text string, items int")
-    hits = decontamination.benchmark_hits(spark, bench, F.col("text"), window=3)
-    got = docs.select("doc_id", "text", hits.alias("h")).orderBy("doc_id").collect()
+    hits = decontamination.benchmark_hits(spark, bench, docs, window=3, block_bytes=block_bytes)
+    got = hits.select("doc_id", "text", F.col("hits").alias("h")).orderBy("doc_id").collect()
     assert [(r["h"]["n_words"], r["h"]["n_hit"], r["h"]["items"]) for r in got] == [_brute(t, items, 3) for t in texts]
     spans = [(r["text"].encode()[s["start"]:s["end"]].decode()) for r in got[:3] for s in r["h"]["spans"]]
     assert spans == ["one two three four", "ONE-TWO three", "été où"]
-    none = decontamination.benchmark_hits(spark, bench.limit(0), F.col("text"))
-    assert docs.select(none.alias("h")).filter("h.n_hit > 0").count() == 0
+    none = decontamination.benchmark_hits(spark, bench.limit(0), docs)
+    assert none.count() == len(texts) and none.filter("hits.n_hit > 0").count() == 0
