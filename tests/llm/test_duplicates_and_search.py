@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from terrastar.llm import jaccard_join, suffix_dedup, vector_search
 from terrastar.llm.components import connected_components
 
@@ -53,6 +54,16 @@ def test_groups_match_all_pairs(spark):
     assert jaccard_join.near_duplicates(spark, docs.limit(0)).count() == 0
 
 
+def test_one_of_near_duplicates_stays_whatever_the_ids(spark):
+    copy, clean, other = ("one two three four five six", "a clean text of its own words", "some other text with seven words here")
+    rows = [(2, copy), (5, copy), (5, clean), (7, other), (7, other), (None, copy), (None, copy), (8, None)]
+    kept = [(2, copy), (5, clean), (7, other), (None, copy), (None, copy), (8, None)]
+    for given, left in ((rows, kept), ([r for r in rows if r not in [(5, clean), (7, other)]], [r for r in kept if r not in [(5, clean), (7, other)]])):
+        docs = spark.createDataFrame(given, "doc_id bigint, text string")
+        got = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+        assert sorted(map(str, map(tuple, got))) == sorted(map(str, left))
+
+
 def test_small_sets_meet_under_pairs_and_large_ones_under_single_keys():
     assert jaccard_join.subset_boundary(1, 0.75) < jaccard_join.subset_boundary(100, 0.75)
     rng = np.random.default_rng(0)
