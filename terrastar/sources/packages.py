@@ -3,17 +3,19 @@
 A descriptor has a ``name`` and an ordered ``resources`` list; each resource has a ``name``, a
 ``path`` relative to the package folder, a ``format`` and optionally ``schema.fields`` with a
 ``name`` and ``type`` per column. Descriptors arrive as rows of text, so listing resources of
-any number of packages is one distributed ``from_json`` + ``posexplode``. Reading one resource
-resolves its path and field types from a single descriptor on the driver and then scans the
-resource file on the executors.
+any number of packages is one distributed ``from_json`` + ``posexplode``. To read one resource, the
+executors find the newest descriptor that has it; only that one reaches the driver, which takes the
+path and field types from it. The resource file is then scanned on the executors.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,8 +95,15 @@ def normalize_field_name(name: str) -> str:
     return re.sub(r"[\W_]+", "_", name.lower())
 
 
-def _version_order(version: str | None) -> list[int]:
-    return [int(n) for n in re.findall(r"[0-9]+", version or "")]
+def _version_order(version: str | None) -> list[str]:
+    """The version's numbers as texts that sort like the numbers, however long they are."""
+    numbers = [n.lstrip("0") for n in re.findall(r"[0-9]+", version or "")]
+    return [f"{len(n):09d}{n}" for n in numbers]
+
+
+def _has_resource(doc: object, resource: str) -> bool:
+    entries = doc.get("resources") if isinstance(doc, dict) else None
+    return isinstance(entries, list) and any(isinstance(e, dict) and e.get("name") == resource for e in entries)
 
 
 def resolve_resource(descriptors: DataFrame, package: str, resource: str,
@@ -104,25 +113,35 @@ def resolve_resource(descriptors: DataFrame, package: str, resource: str,
     Unknown packages, versions or resources raise ``LookupError``, as does a package without a
     valid descriptor.
     """
-    rows = (descriptors.where(F.col("package_name") == F.lit(package))
-            .select("version", "descriptor").distinct().collect())  # the versions of one package
+    rows = descriptors.where(F.col("package_name") == F.lit(package)).select("version", "descriptor")
     if version is not None:
-        rows = [r for r in rows if r["version"] == version]
-    if not rows:
+        rows = rows.where(F.col("version") == F.lit(version))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per descriptor: is it valid, has it the resource, and (only then) its text."""
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                try:
+                    doc = json.loads(row["descriptor"])
+                except (TypeError, ValueError, RecursionError):
+                    found.append((False, False, [], None))
+                    continue
+                has = _has_resource(doc, resource)
+                found.append((True, has, _version_order(row["version"]), row["descriptor"] if has else None))
+            if found:
+                types = (pa.bool_(), pa.bool_(), pa.list_(pa.string()), pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], ["valid", "has", "order", "descriptor"])
+
+    newest = (rows.mapInArrow(judge, "valid boolean, has boolean, order array<string>, descriptor string")
+              .orderBy(F.desc("has"), F.desc("valid"), F.desc("order"), F.desc("descriptor")).first())
+    if newest is None:
         raise LookupError(f"unknown data package: {package!r}")
-    valid = 0
-    for row in sorted(rows, key=lambda r: (_version_order(r["version"]), r["descriptor"] or ""),
-                      reverse=True):
-        try:
-            doc = json.loads(row["descriptor"])
-        except (TypeError, ValueError):
-            continue
-        valid += 1
-        if found := _resource_of(doc, package, resource):
-            return found
-    if not valid:
+    if not newest["valid"]:
         raise LookupError(f"descriptor of {package!r} is not valid JSON")
-    raise LookupError(f"unknown resource {resource!r} in data package {package!r}")
+    if not newest["has"]:
+        raise LookupError(f"unknown resource {resource!r} in data package {package!r}")
+    return _resource_of(json.loads(newest["descriptor"]), package, resource)
 
 
 def _resource_of(doc: dict, package: str, resource: str) -> Resource | None:

@@ -45,6 +45,15 @@ def test_resources_of_all_versions_are_found(spark):
         packages.resolve_resource(df, "p", "new")
 
 
+def test_one_descriptor_of_many_versions_reaches_the_driver(spark, monkeypatch):
+    rows = [("p", f"1.{i}", json.dumps({"resources": [{"name": "r", "path": f"{i}.csv"}]})) for i in range(200)]
+    df = spark.createDataFrame(rows + [("p", "2.0", "[1]"), ("p", "3.0", "{")], "package_name string, version string, descriptor string")
+    sizes, collect = [], type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda self: sizes.append(len(out := collect(self))) or out)
+    assert packages.resolve_resource(df, "p", "r").path == "199.csv"
+    assert sizes == [1]
+
+
 def test_two_dates_of_a_month_count_as_one(spark):
     rows = [("a", dt.date(2000, 1, 1), 1.0), ("a", dt.date(2000, 1, 20), 3.0), ("a", dt.date(2000, 2, 1), 4.0)]
     got = series.rolling_monthly_mean(spark.createDataFrame(rows, "k string, d date, v double"), "k", "d", "v", months=2)
