@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from terrastar.llm import decontamination, jaccard_join, language_id, packing, quality, suffix_dedup, token_files, toxicity, url_filter, vector_search
+from terrastar.llm import byte_tokens, decontamination, jaccard_join, language_id, packing, quality, suffix_dedup, token_files, toxicity, url_filter, vector_search
+from terrastar.llm.stages import small_batches
 from terrastar.llm.textops import fold
 from terrastar.session import new_run_dir
 
@@ -98,3 +99,12 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     cut = suffix_dedup.remove_repeats(spark, docs)
     return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), "deduplicated.n_removed",
                       "deduplicated.n_spans", F.sha2("deduplicated.kept", 256).alias("kept_sha256"))
+
+
+def encode_and_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's byte-level token ids, and what decoding them gives, as digests."""
+    small_batches(spark)
+    ranks = "$TOKENIZER_DIR/byte_bpe_50k.tiktoken"
+    ids = _table(spark, sf_dir, "documents").select("doc_id", byte_tokens.encode_text(F.col("text"), ranks).alias("ids"))
+    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2(byte_tokens.decode_ids(F.col("ids"), ranks)["data"], 256).alias("decoded_sha256"))

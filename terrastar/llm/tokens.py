@@ -10,6 +10,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 from terrastar.llm.textops import slices
 
@@ -32,40 +33,59 @@ class TokenEncoder:
 
     The tokenizers of this kind never let a token span the start of a spaced word, so a text's
     ids are those of its words in a row. Each distinct word is encoded once and kept, up to a
-    bounded number of words. Texts where that does not hold (runs of white space around a
-    space, special tokens' strings) are encoded whole.
+    bounded number of words; when they get too many, those that several batches held stay.
+    Texts where that does not hold (runs of white space around a space, special tokens'
+    strings) are encoded whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, source: str | Tokenizer):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = Tokenizer.from_file(source) if isinstance(source, str) else source
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = "|".join([_JOINED_SPACE, *map(re.escape, special)])
-        # What the tokenizer's first steps make of a plain word: a mark for its space, lower case.
-        normal = self.tokenizer.normalizer.normalize_str(" Ab") if self.tokenizer.normalizer else " Ab"
-        piece = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)[-1][0]
-        self.mark, self.folds = piece[:-2], piece.endswith("ab")
+        # What the tokenizer's first steps make of a word's space and of each Latin letter.
+        self.mark = self._pieces(" Ab")[-1][:-2]
+        single = {c: p[0] for c in map(chr, range(0x250)) if c.isalpha() and len(p := self._pieces(c)) == 1}
+        self.letters = str.maketrans(single)
+        self.plain = re.compile(f" [{''.join(single)}]+[,.]?")
+        known = self.tokenizer.model.tokenize
+        self.stops = {stop: [t.id for t in known(stop)] for stop in ",."}
         self._forget()
 
+    def _pieces(self, text: str) -> list[str]:
+        normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
     def _forget(self) -> None:
         self.rows: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.starts = np.zeros(1 << 12, np.int64)
         self.sizes = np.zeros(1 << 12, np.int64)
+        self.batches = np.zeros(1 << 12, np.int64)
         self.used = 0
 
+    def _forget_rare(self) -> None:
+        """Keep at most half of the words allowed: those that most batches held, two at least."""
+        words, held = list(self.rows), self.batches[:len(self.rows)]
+        least = max(2, int(np.sort(held)[-_MAX_WORDS // 2]) + 1)
+        kept = np.flatnonzero(held >= least)
+        starts, sizes = self.starts[kept], self.sizes[kept]
+        ends = np.cumsum(sizes)
+        flat = self.ids[np.repeat(starts - (ends - sizes), sizes) + np.arange(int(sizes.sum()))]
+        self._forget()
+        self._add([words[i] for i in kept], flat, sizes)
+        self.batches[:len(kept)] = held[kept] // 2
+
     def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of spaced words of ascii letters, a comma or full stop after them at most.
+        """Ids of spaced words of Latin letters, a comma or full stop after them at most.
 
         The tokenizer's first steps leave the letters in one piece and the stop in another.
         """
-        known = self.tokenizer.model.tokenize
-        stops = {"": [], ",": [t.id for t in known(",")], ".": [t.id for t in known(".")]}
-        if self.folds:
-            words = [w.lower() for w in words]
-        found = [[t.id for t in known(self.mark + w[1:].rstrip(",."))] + stops[w[-1] if w[-1] in ",." else ""] for w in words]
+        known, found = self.tokenizer.model.tokenize, []
+        for w in words:
+            stop = self.stops.get(w[-1])
+            ids = [t.id for t in known(self.mark + (w[1:-1] if stop else w[1:]).translate(self.letters))]
+            found.append(ids + stop if stop else ids)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
@@ -79,8 +99,7 @@ class TokenEncoder:
         """Encode words not seen before."""
         plain, other = [], []
         for w in words:
-            letters = w[1:-1] if w[-1:] in (",", ".") else w[1:]
-            (plain if w[:1] == " " and letters.isalpha() and w.isascii() else other).append(w)
+            (plain if self.plain.fullmatch(w) else other).append(w)
         if plain:
             self._add(plain, *self._encode_plain(plain))
         if other:
@@ -93,6 +112,7 @@ class TokenEncoder:
         while n + len(words) > len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
             self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
+            self.batches = np.concatenate([self.batches, np.zeros_like(self.batches)])
         self.ids[self.used:end] = flat
         self.sizes[n:n + len(words)] = sizes
         self.starts[n:n + len(words)] = self.used + np.cumsum(sizes) - sizes
@@ -102,13 +122,15 @@ class TokenEncoder:
     def _rows_of(self, words: list[str]) -> np.ndarray:
         if new := [w for w in dict.fromkeys(words) if w not in self.rows]:
             self._keep(new)
-        return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        found = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        self.batches[found] += 1
+        return found
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For runs of rows in order: all ids in one array, and each row's number of ids."""
         for part in slices(texts, _ENCODED_BYTES):
             if len(self.rows) > _MAX_WORDS:
-                self._forget()
+                self._forget_rare()
             yield self._encode(part)
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
