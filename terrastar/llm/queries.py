@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from terrastar.llm import byte_tokens, decontamination, jaccard_join, language_id, packing, quality, suffix_dedup, token_files, toxicity, url_filter, vector_search
+from terrastar.llm import byte_tokens, decontamination, jaccard_join, language_id, packing, prefix_trie, quality, suffix_dedup, token_files, toxicity, url_filter, vector_search
 from terrastar.llm.stages import small_batches
 from terrastar.llm.textops import fold
 from terrastar.session import new_run_dir
@@ -108,3 +108,10 @@ def encode_and_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     ids = _table(spark, sf_dir, "documents").select("doc_id", byte_tokens.encode_text(F.col("text"), ranks).alias("ids"))
     return ids.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                       F.sha2(byte_tokens.decode_ids(F.col("ids"), ranks)["data"], 256).alias("decoded_sha256"))
+
+
+def trace_shared_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The prefix trie of all conversations, each starting like the first of its group of five ids."""
+    turns, own = _table(spark, sf_dir, "conversations"), F.col("conv_id")
+    edits = turns.select("conv_id").distinct().select("conv_id", (own - own % 5).alias("base"), fold("conv_id", 9).alias("head"))
+    return prefix_trie.prefix_trie(spark, turns, edits)
