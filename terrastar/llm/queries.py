@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from terrastar.llm import byte_tokens, decontamination, jaccard_join, language_id, packing, prefix_trie, quality, suffix_dedup, token_files, toxicity, url_filter, vector_search
+from terrastar.llm import byte_tokens, decontamination, jaccard_join, language_id, lexical_search, packing, prefix_trie, quality, suffix_dedup, token_files, toxicity, url_filter, vector_search
 from terrastar.llm.stages import small_batches
 from terrastar.llm.textops import fold
 from terrastar.session import new_run_dir
@@ -115,3 +115,10 @@ def trace_shared_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
     turns, own = _table(spark, sf_dir, "conversations"), F.col("conv_id")
     edits = turns.select("conv_id").distinct().select("conv_id", (own - own % 5).alias("base"), fold("conv_id", 9).alias("head"))
     return prefix_trie.prefix_trie(spark, turns, edits)
+
+
+def rank_documents_for_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 best documents for the words of every benchmark item."""
+    items = _table(spark, sf_dir, "benchmark")
+    found = lexical_search.search_documents(spark, items, _table(spark, sf_dir, "documents"))
+    return found.select(F.col("item").cast(items.schema["item_id"].dataType).alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
