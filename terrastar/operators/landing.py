@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,14 +19,23 @@ def csv_write(df: DataFrame, dest: str) -> None:
 
     NULL is written as an empty unquoted field, an empty string as ``""``; fields with a
     comma, quote or line break are quoted; spaces are kept; doubles are written in a form that
-    reads back to the same value.
+    reads back to the same value. In a table of one column a NULL is a blank line.
     """
-    (df.write.mode("overwrite")
-     .options(**CSV_OPTIONS)
-     .option("nullValue", "")
-     .option("emptyValue", '""')
-     .option("dateFormat", "yyyy-MM-dd")
-     .csv(dest))
+    options = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""', "dateFormat": "yyyy-MM-dd"}
+    if len(df.columns) > 1:
+        df.write.mode("overwrite").options(**options).csv(dest)
+        return
+    # Spark's CSV writer leaves out rows without any content.
+    as_text = {k: str(v) for k, v in options.items()}
+    text = lambda col: F.when(F.col(col).isNull(), "").otherwise(F.to_csv(F.struct(col), as_text))
+    line = lambda rows: rows.toDF("c").select(text("c").alias("value"))
+    header = line(df.sparkSession.createDataFrame([(df.columns[0],)], "name string")).first()["value"]
+
+    def headed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"value": [header]})
+        yield from batches
+
+    line(df).mapInArrow(headed, "value string").write.mode("overwrite").text(dest)
 
 
 def land_files(df: DataFrame, dest: str, min_parts: int | None = None) -> None:

@@ -29,8 +29,8 @@ from terrastar.operators.quality import check_not_empty
 from terrastar.operators.tables import Warehouse
 from terrastar.operators.transforms import RANGE_CHECKED, SOURCES, TRANSFORMS
 from terrastar.session import job_step, new_database, new_run_dir
-from terrastar.sources.csv import csv_text
 from terrastar.sources.packages import read_package_resource
+from terrastar.sources.records import csv_delivery
 from terrastar.specs import DATASETS, PRODUCTION, STAGING, DatasetSpec, TableSpec
 
 STEPS = ("land", "stage", "load")
@@ -244,9 +244,9 @@ def load_query(ws: Workspace, table: str, query: str | DataFrame, columns: list[
         rows = with_ids(rows, spec, next_id(ws, spec) if mode == "append" else 0, counts)
     if mode == "append":
         ws.warehouse.append(spec, rows, check=False)
+        check_not_empty(ws.spark, {spec.name: ws.warehouse.table(spec.name)})
     else:
-        ws.warehouse.replace(spec, rows, check=False)
-    check_not_empty(ws.spark, {spec.name: ws.warehouse.table(spec.name)})
+        ws.warehouse.replace(spec, rows, check=False, min_rows=1)
 
 
 def append_load(ws: Workspace, dataset: DatasetSpec) -> None:
@@ -315,9 +315,10 @@ def run_file_pipeline(ws: Workspace, dataset: DatasetSpec, source: str,
     """Load a dataset delivered as CSV files (a file, folder or glob).
 
     The delivery is read with every field as text, so landing copies values exactly;
-    staging then parses them strictly.
+    staging then parses them strictly. One record with more or fewer fields than the header
+    refuses the delivery before anything is landed.
     """
-    delivered = csv_text(ws.spark, source, dataset.multiline) if "land" in steps else None
+    delivered = csv_delivery(ws.spark, source) if "land" in steps else None
     return run_dataset(ws, dataset, delivered, steps)
 
 

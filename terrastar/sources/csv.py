@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from terrastar.sources.records import READ_NULL, csv_records, parse_records, well_formed_records
+
 # Options shared by every lake reader and writer.
 CSV_OPTIONS = {
     "header": True,
@@ -21,8 +23,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "encoding": "UTF-8",
 }
-# Two noncharacters, which no text holds: any field with content is then kept as it is.
-READ_NULL = "\uffff\uffff"
 
 
 def _reader(spark: SparkSession, multiline: bool):
@@ -38,7 +38,11 @@ def csv_strict(spark: SparkSession, path: str, schema: T.StructType,
     Any malformed line (too many or too few fields, a value that does not parse as its type)
     fails the read. Only columns that are read get parsed, so callers that validate a file must
     consume every column, as staging does.
+
+    In a file of one column a blank line is a NULL; Spark's own reader would skip it.
     """
+    if len(schema) == 1:
+        return parse_records(well_formed_records(csv_records(spark, path), 1), schema)
     return (_reader(spark, multiline).schema(schema)
             .option("mode", "FAILFAST")
             .option("enforceSchema", True)
