@@ -206,3 +206,17 @@ def contract_report(df: DataFrame, spec: TableSpec) -> DataFrame:
     return (wide.select(F.explode(F.array(*entries)).alias("_e"))
             .select(F.lit(spec.name).alias("table_name"), "_e.column_name", "_e.rule",
                     "_e.violations"))
+
+
+def rejection_reason(spec: TableSpec) -> Column:
+    """Why a row cannot enter the fact (NULL, overlong code, unconvertible value), or NULL."""
+    v = F.col("value")
+    reasons = []
+    for c in ("indicator_code", "country_code", "year", "value"):
+        reasons.append(F.when(F.col(c).isNull(), F.lit(f"{c} is NULL")))
+    for c in spec.limited:
+        reasons.append(F.when(F.length(c.name) > c.max_length,
+                              F.lit(f"{c.name} longer than {c.max_length}")))
+    reasons.append(F.when(F.isnan(v) | (F.abs(v) >= F.lit(LONG_LIMIT)),
+                          F.lit("value outside the 64-bit range")))
+    return F.coalesce(*reasons)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrastar.plans.pipeline import fresh_workspace
 from terrastar.session import new_run_dir
 from terrastar.sources.raw import read_raw
 from terrastar.streaming import jobs
@@ -54,8 +55,9 @@ FROM indicators_raw GROUP BY year
 
 
 def stream_indicators_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arriving indicator rows written into the fact with ids, exactly once across restarts."""
-    paths = jobs.StreamPaths(new_run_dir(spark, "stream-fact"))
+    """Arriving indicator rows appended to the fact table with ids, exactly once across restarts."""
+    ws = fresh_workspace(spark, "stream-fact")
+    paths = jobs.StreamPaths(f"{ws.root}/stream")
     for _ in range(2):
-        out = jobs.run_stream_to_fact(spark, _stream(spark, data_dir, "indicators_raw"), paths)
-    return out
+        fact = jobs.run_stream_to_fact(_stream(spark, data_dir, "indicators_raw"), paths, ws.warehouse)
+    return fact.withColumn("indicator_id", fact["indicator_id"].cast("bigint"))

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terrastar.operators.contracts import LONG_LIMIT, add_ids_by_hash
+from terrastar.operators.contracts import add_ids_by_hash, cast_to_schema, rejection_reason
+from terrastar.operators.tables import Warehouse
 from terrastar.operators.transforms import TEMPERATURE_SOURCES, pivot_max
 from terrastar.specs import PRODUCTION
-from terrastar.streaming.sinks import latest_by_key, read_batches, write_batch
+from terrastar.streaming.sinks import latest_by_key, read_batch, read_batches, write_batch
 
 
 @dataclass(frozen=True)
@@ -112,76 +113,50 @@ def run_counts_by_year(spark: SparkSession, observations: DataFrame,
 
 
 # ------------------------------------------------------------------ stream into the fact
-FACT_SCHEMA = ("indicator_id bigint, indicator_code string, country_code string, year int, "
-               "value bigint")
 REJECTED_SCHEMA = ("country_name string, country_code string, indicator_name string, "
                    "indicator_code string, year int, value double, reason string")
-LEDGER_SCHEMA = "first_id bigint, rows bigint"
-
-
-def rejection_reason(spec=PRODUCTION["indicators_fact"]):
-    """Why a row cannot enter the fact (NULL, overlong code, unconvertible value), or NULL."""
-    v = F.col("value")
-    reasons = []
-    for c in ("indicator_code", "country_code", "year", "value"):
-        reasons.append(F.when(F.col(c).isNull(), F.lit(f"{c} is NULL")))
-    for c in spec.limited:
-        reasons.append(F.when(F.length(c.name) > c.max_length,
-                              F.lit(f"{c.name} longer than {c.max_length}")))
-    reasons.append(F.when(F.isnan(v) | (F.abs(v) >= F.lit(LONG_LIMIT)),
-                          F.lit("value outside the 64-bit range")))
-    return F.coalesce(*reasons)
-
-
-def _first_id(spark: SparkSession, paths: StreamPaths, batch_id: int) -> int:
-    """The first id of a batch: recorded if the batch ran before, else after all earlier ones."""
-    ledger = read_batches(spark, paths.ledger, LEDGER_SCHEMA)
-    mine = ledger.where(F.col("batch_id") == batch_id).select("first_id").first()
-    if mine is not None:
-        return int(mine[0])
-    end = (ledger.where(F.col("batch_id") < batch_id)
-           .agg(F.max(F.col("first_id") + F.col("rows"))).first()[0])
-    return int(end or 0)
-
-
-def ingest_fact_batch(batch: DataFrame, batch_id: int, paths: StreamPaths,
-                      partitions: int = 8) -> None:
-    """Write one micro-batch into the fact (valid rows, with ids) and the rejected output.
-
-    Ids are dense within a batch and continue after the previous batches, using a small
-    ledger with one row per batch; a replayed batch reuses its recorded first id and
-    overwrites its own folders, so nothing is written twice.
+BATCH_SCHEMA = "first_id bigint, rows bigint"
+
+
+def ingest_fact_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, warehouse: Warehouse) -> None:
+    """Append one micro-batch to the fact table (valid rows, with ids) and store the rejected rows.
+
+    The batch's rows get their ids after the table's largest one and are stored beside it first.
+    The table then takes the ids that it lacks. So a batch that runs again after a stop, even one
+    that came part-way into the table, adds what is missing and nothing twice.
     """
-    spark = batch.sparkSession
-    checked = batch.withColumn("reason", rejection_reason()).persist()
-    try:
-        first = _first_id(spark, paths, batch_id)
-        good = (checked.where(F.col("reason").isNull())
-                .select("indicator_code", "country_code", "year",
-                        F.bround("value", 0).cast("long").alias("value")))
-        with_ids = add_ids_by_hash(good, "indicator_id", "indicator_code", partitions, first)
-        write_batch(with_ids.select("indicator_id", "indicator_code", "country_code", "year",
-                                    "value"), paths.output, batch_id)
-        write_batch(checked.where(F.col("reason").isNotNull()), paths.rejected, batch_id)
-        rows = good.count()
-        write_batch(spark.createDataFrame([(first, rows)], LEDGER_SCHEMA), paths.ledger, batch_id)
-    finally:
-        checked.unpersist()
-
-
-def run_stream_to_fact(spark: SparkSession, observations: DataFrame,
-                       paths: StreamPaths) -> DataFrame:
-    """Drain arriving observations into the fact; returns the fact rows written so far."""
+    spec = PRODUCTION["indicators_fact"]
+    recorded = read_batch(warehouse.spark, paths.ledger, batch_id, BATCH_SCHEMA).first()
+    if recorded is None:
+        reason = rejection_reason(spec)
+        write_batch(batch.withColumn("reason", reason).where(F.col("reason").isNotNull()), paths.rejected, batch_id)
+        good = (batch.where(reason.isNull())
+                .select("indicator_code", "country_code", "year", F.bround("value", 0).cast("long").alias("value")))
+        top = warehouse.max_value(spec.name, spec.identity)
+        first = 0 if top is None else top + 1
+        with_ids = add_ids_by_hash(good, spec.identity, spec.distribution_key, spec.buckets, first, spread=list(spec.sort_key))
+        write_batch(cast_to_schema(with_ids, spec), paths.output, batch_id)
+        rows = read_batch(warehouse.spark, paths.output, batch_id, spec.struct()).count()
+        recorded = warehouse.spark.createDataFrame([(first, rows)], BATCH_SCHEMA)
+        write_batch(recorded.coalesce(1), paths.ledger, batch_id)
+        recorded = recorded.first()
+    ids = F.col(spec.identity).between(recorded["first_id"], recorded["first_id"] + recorded["rows"] - 1)
+    there = warehouse.table(spec.name).where(ids).select(spec.identity)
+    missing = read_batch(warehouse.spark, paths.output, batch_id, spec.struct())
+    held = there.count()
+    if held < recorded["rows"]:
+        warehouse.append(spec, missing.join(there, spec.identity, "left_anti") if held else missing, check=False)
+
+
+def run_stream_to_fact(observations: DataFrame, paths: StreamPaths, warehouse: Warehouse) -> DataFrame:
+    """Drain arriving observations into the warehouse's fact table; returns that table."""
+    spec = PRODUCTION["indicators_fact"]
+    warehouse.create(spec)
     writer = (observations.writeStream
               .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, bid: ingest_fact_batch(df, bid, paths)))
+              .foreachBatch(lambda df, bid: ingest_fact_batch(df, bid, paths, warehouse)))
     _drain(writer)
-    return stream_fact(spark, paths)
-
-
-def stream_fact(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_batches(spark, paths.output, FACT_SCHEMA).select(
-        "indicator_id", "indicator_code", "country_code", "year", "value")
+    return warehouse.table(spec.name)
 
 
 def stream_rejected(spark: SparkSession, paths: StreamPaths) -> DataFrame:

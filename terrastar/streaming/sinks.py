@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -23,10 +24,21 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All committed batches of a sink (empty with ``schema`` if none yet)."""
+    return _read(spark, root, schema + ", batch_id long")
+
+
+def read_batch(spark: SparkSession, root: str, batch_id: int, schema: str | StructType) -> DataFrame:
+    """One batch of a sink, empty if it was not written."""
+    return _read(spark, batch_path(root, batch_id), schema)
+
+
+def _read(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schema + ", batch_id long")
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def latest_by_key(spark: SparkSession, root: str, schema: str, key: list[str]) -> DataFrame:

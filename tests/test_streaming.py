@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from terrastar.operators.transforms import temperature_dimension
+from terrastar.plans.pipeline import fresh_workspace, load_query
 from terrastar.session import new_run_dir
 from terrastar.streaming import jobs
 
@@ -62,23 +63,31 @@ def test_counts_by_year_survive_restarts(spark):
 
 
 def test_stream_into_fact_is_exactly_once(spark):
-    root = new_run_dir(spark, "t-stream-fact")
-    inbox, paths = f"{root}/inbox", jobs.StreamPaths(f"{root}/job")
+    ws = fresh_workspace(spark, "t-stream-fact")
+    inbox, paths = f"{ws.root}/inbox", jobs.StreamPaths(f"{ws.root}/job")
+    load_query(ws, "indicators_fact", "SELECT 'LOADED', 'AAA', 2000, 7", ["indicator_code", "country_code", "year", "value"], mode="replace")
     schema = spark.createDataFrame([], FACT_SCHEMA).schema
     bad = [("Bad", "TOOLONG", "Name", "X.1", 1990, 1.0), ("Bad", "A01", "Name", None, 1990, 1.0)]
     for i in range(3):
         _arrive(spark, inbox, _fact_rows(i * 30, 30) + (bad if i == 1 else []), FACT_SCHEMA,
                 f"part{i}")
-        jobs.run_stream_to_fact(spark, jobs.arriving_files(spark, inbox, schema), paths)
-    # Replaying an already committed batch (as after a crash before the commit) changes nothing.
+        fact = jobs.run_stream_to_fact(jobs.arriving_files(spark, inbox, schema), paths, ws.warehouse)
+
+    def check(fact):
+        rows = fact.collect()
+        assert sorted(r["indicator_id"] for r in rows) == list(range(91))
+        assert sorted(r["value"] for r in rows) == sorted([7] + [round(float(i) + 0.5) for i in range(90)])
+
+    check(fact)
+    # Batches that run again, as after a stop before their progress was saved, change nothing,
+    # and put in what a stopped append left out.
     replay = spark.createDataFrame(_fact_rows(0, 30), FACT_SCHEMA)
-    jobs.ingest_fact_batch(replay, 0, paths)
-    fact = jobs.run_stream_to_fact(spark, jobs.arriving_files(spark, inbox, schema), paths)
-    rows = fact.collect()
-    assert len(rows) == 90
-    assert len({r["indicator_id"] for r in rows}) == 90
-    assert min(r["indicator_id"] for r in rows) >= 0
-    assert sorted(r["value"] for r in rows) == sorted(round(float(i) + 0.5) for i in range(90))
+    jobs.ingest_fact_batch(replay, 0, paths, ws.warehouse)
+    check(ws.warehouse.table("indicators_fact"))
+    spec = ws.production["indicators_fact"]
+    ws.warehouse.replace(spec, spark.createDataFrame(fact.where("indicator_id not between 10 and 20").collect(), fact.schema))
+    jobs.ingest_fact_batch(replay, 0, paths, ws.warehouse)
+    check(jobs.run_stream_to_fact(jobs.arriving_files(spark, inbox, schema), paths, ws.warehouse))
     rejected = jobs.stream_rejected(spark, paths).collect()
     assert sorted(r["reason"] for r in rejected) == ["country_code longer than 3",
                                                     "indicator_code is NULL"]
