@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrastar.operators.indicators import AREA_SERIES, yearly_points
+from terrastar.operators.indicators import AREA_SERIES
 from terrastar.operators.peers import finite
 
 
@@ -19,7 +19,10 @@ def level_breaks(fact: DataFrame, min_part: int = 5, tolerance: float = 1e-9) ->
     """
     series = Window.partitionBy(*AREA_SERIES)
     earlier = series.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    points = (yearly_points(finite(fact))
+    yearly = finite(fact).groupBy(*AREA_SERIES, "year").agg(
+        # The mean of equal values can differ from them in the last digit.
+        F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value")).alias("value"))
+    points = (yearly
               .select("*", F.count(F.lit(1)).over(series).alias("n"), F.avg("value").over(series).alias("mean"),
                       (F.max("value").over(series) - F.min("value").over(series)).alias("span"))
               .where((F.col("n") >= 2 * min_part) & (F.col("span") > 0))

@@ -75,13 +75,18 @@ FROM series_raw
 
 
 def list_package_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The resources of every data-package descriptor, in descriptor order."""
-    return _list_resources(read_raw(spark, data_dir, "datapackages")).resources
+    """The resources of every data-package descriptor, in descriptor order.
 
+    Descriptors that are not valid JSON are stored, by package and version, in a folder of the run.
+    """
+    return list_with_rejected(read_raw(spark, data_dir, "datapackages"), f"{new_run_dir(spark, 'packages')}/rejected")
 
-def rejected_package_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Descriptors that are not valid JSON, by package name and version."""
-    return _list_resources(read_raw(spark, data_dir, "datapackages")).rejected
+
+def list_with_rejected(descriptors: DataFrame, rejected: str) -> DataFrame:
+    """List all resources; store the descriptors that are not valid JSON under ``rejected``."""
+    listing = _list_resources(descriptors)
+    listing.rejected.write.mode("overwrite").parquet(rejected)
+    return listing.resources
 
 
 LIST_PACKAGE_RESOURCES_SQL = """

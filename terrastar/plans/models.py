@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from terrastar.operators.indicators import latest_values, yearly_points
 from terrastar.operators.joins import country_regions
+from terrastar.operators.projections import project_series
 from terrastar.sources.raw import read_raw
 
 
@@ -116,3 +117,8 @@ def impute_missing_indicator_values(spark: SparkSession, data_dir: str) -> DataF
     """Predicted indicator values for area-years that did not report them."""
     return impute_missing_values(read_raw(spark, data_dir, "indicators_raw"),
                                  read_raw(spark, data_dir, "countries_raw"))
+
+
+def project_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every area's indicators five years beyond their last report, with ranges and tested errors."""
+    return project_series(read_raw(spark, data_dir, "indicators_raw"))

@@ -4,7 +4,7 @@ A descriptor has a ``name`` and an ordered ``resources`` list; each resource has
 ``path`` relative to the package folder, a ``format`` and optionally ``schema.fields`` with a
 ``name`` and ``type`` per column. Descriptors arrive as rows of text, so listing resources of
 any number of packages is one distributed ``from_json`` + ``posexplode``. To read one resource, the
-executors find the newest descriptor that has it; only that one reaches the driver, which takes the
+executors find the package's newest valid descriptor; only that one reaches the driver, which takes the
 path and field types from it. The resource file is then scanned on the executors.
 """
 
@@ -108,7 +108,7 @@ def _has_resource(doc: object, resource: str) -> bool:
 
 def resolve_resource(descriptors: DataFrame, package: str, resource: str,
                      version: str | None = None) -> Resource:
-    """Find one resource of one package, in ``version`` or else the newest version that has it.
+    """Find one resource of one package, in ``version`` or else the highest with a valid descriptor.
 
     Unknown packages, versions or resources raise ``LookupError``, as does a package without a
     valid descriptor.
@@ -134,7 +134,7 @@ def resolve_resource(descriptors: DataFrame, package: str, resource: str,
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], ["valid", "has", "order", "descriptor"])
 
     newest = (rows.mapInArrow(judge, "valid boolean, has boolean, order array<string>, descriptor string")
-              .orderBy(F.desc("has"), F.desc("valid"), F.desc("order"), F.desc("descriptor")).first())
+              .orderBy(F.desc("valid"), F.desc("order"), F.desc("has"), F.desc("descriptor")).first())
     if newest is None:
         raise LookupError(f"unknown data package: {package!r}")
     if not newest["valid"]:

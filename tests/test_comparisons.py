@@ -96,3 +96,10 @@ def test_a_hot_key_is_dealt_to_several_tasks(spark):
     out = add_ids_by_hash(rows, "made", "code", 16).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(r["made"] for r in out) == list(range(4000))
     assert len({r["task"] for r in out if r["code"] == "HOT"}) >= 4
+
+
+def test_equal_values_have_no_break_however_often_they_repeat(spark):
+    from terrastar.operators.levels import level_breaks
+    rows = [("A", "I", 2000 + i, 0.1) for i in range(12) for _ in range(3 if i == 5 else 1)]
+    fact = spark.createDataFrame(rows, "country_code string, indicator_code string, year int, value double")
+    assert level_breaks(fact).collect() == []

@@ -34,20 +34,21 @@ def test_text_after_a_descriptor_makes_it_invalid(spark):
     assert sorted(r["package_name"] for r in listing.rejected.collect()) == ["b", "c", "d"]
 
 
-def test_resources_of_all_versions_are_found(spark):
+def test_a_resource_comes_from_the_highest_version(spark):
     entry = lambda *names: json.dumps({"resources": [{"name": n, "path": f"{n}-{len(names)}.csv"} for n in names]})
     df = spark.createDataFrame([("p", "1.9.0", entry("old", "both")), ("p", "1.10.0", entry("both"))],
                                "package_name string, version string, descriptor string")
     assert packages.resolve_resource(df, "p", "both").path == "both-1.csv"
     assert packages.resolve_resource(df, "p", "both", version="1.9.0").path == "both-2.csv"
-    assert packages.resolve_resource(df, "p", "old").path == "old-2.csv"
-    with pytest.raises(LookupError):
-        packages.resolve_resource(df, "p", "new")
+    assert packages.resolve_resource(df, "p", "old", version="1.9.0").path == "old-2.csv"
+    for name in ("old", "new"):  # the highest version counts, whether it has the resource or not
+        with pytest.raises(LookupError):
+            packages.resolve_resource(df, "p", name)
 
 
 def test_one_descriptor_of_many_versions_reaches_the_driver(spark, monkeypatch):
     rows = [("p", f"1.{i}", json.dumps({"resources": [{"name": "r", "path": f"{i}.csv"}]})) for i in range(200)]
-    df = spark.createDataFrame(rows + [("p", "2.0", "[1]"), ("p", "3.0", "{")], "package_name string, version string, descriptor string")
+    df = spark.createDataFrame(rows + [("p", "0.9", "[1]"), ("p", "3.0", "{")], "package_name string, version string, descriptor string")
     sizes, collect = [], type(df).collect
     monkeypatch.setattr(type(df), "collect", lambda self: sizes.append(len(out := collect(self))) or out)
     assert packages.resolve_resource(df, "p", "r").path == "199.csv"
