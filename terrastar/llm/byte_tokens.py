@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
+from terrastar.llm.textops import kept_model
 from terrastar.llm.tokens import TokenEncoder
 
 #: Pieces that are encoded separately: endings, words, numbers and signs, each with the space before it.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _DECODED = "data binary, text string, head int, tail int"
-_CODERS: dict[tuple[str, str], "ByteCoder"] = {}
 
 
 def byte_characters() -> str:
@@ -62,9 +62,7 @@ class ByteCoder:
 
 
 def _coder(path: str, pieces: str) -> ByteCoder:
-    if (path, pieces) not in _CODERS:
-        _CODERS[path, pieces] = ByteCoder(path, pieces)
-    return _CODERS[path, pieces]
+    return kept_model(("ranks", path, pieces), lambda: ByteCoder(path, pieces))
 
 
 def _packed(ids: pa.Array) -> Iterator[np.ndarray]:

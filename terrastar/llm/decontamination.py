@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from terrastar.llm.stages import small_batches, stored
-from terrastar.llm.textops import slices, text_bytes
+from terrastar.llm.textops import kept_model, slices, text_bytes
 from terrastar.session import new_run_dir
 
 #: What a word's bytes become: a-z, 0-9 and all non-ascii bytes stay, A-Z fold, the rest separates.
@@ -34,7 +34,6 @@ _FOLD[0x41:0x5B] = np.arange(0x61, 0x7B)
 _RUNS = pa.list_(pa.struct([(name, pa.int64()) for name in ("first", "last", "start", "end")]))
 _RUNS_TYPE = "array<struct<first:bigint,last:bigint,start:bigint,end:bigint>>"
 _SCANNED = f"struct<n_words:bigint,items:array<bigint>,runs:{_RUNS_TYPE}>"
-_AUTOMATA: dict[str, object] = {}
 
 
 def _words(raw: np.ndarray) -> tuple[str, np.ndarray, np.ndarray]:
@@ -61,14 +60,14 @@ def _automaton(name: str, shared: Broadcast):
     """The process's automaton of the given windows: window -> (its number of words, its items)."""
     import ahocorasick
 
-    if name not in _AUTOMATA:
-        _AUTOMATA.clear()
+    def make():
         made = ahocorasick.Automaton()
         for window, items in shared.value.items():
             made.add_word(window, (window.count(" ") - 1, items))
         made.make_automaton()
-        _AUTOMATA[name] = made
-    return _AUTOMATA[name]
+        return made
+
+    return kept_model(("windows", name), make)
 
 
 def _scan(automaton, raw: np.ndarray) -> tuple[int, list[int], list[dict]]:

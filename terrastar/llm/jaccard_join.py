@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from terrastar.llm.components import connected_components
 from terrastar.llm.stages import stored
-from terrastar.llm.textops import slices, text_bytes
+from terrastar.llm.textops import forget_models, slices, text_bytes
 from terrastar.session import new_run_dir
 
 #: A shingle in at least one of so many documents is common. Their number is bounded by the mean
@@ -163,6 +163,7 @@ def subset_boundary(mean_list: float, t: float) -> int:
 def _compare(docs: DataFrame, holders: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs of sets (a, b) that are similar enough, by their full sets."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_models()
         known: dict[int, np.ndarray] = {}
         for batch in batches:
             kept = []
@@ -244,6 +245,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per document, then a row (without id) per shingle that several documents of a batch have."""
+        forget_models()
         for batch in batches:
             ids, at = batch.column(0), 0
             for part in slices(batch.column(1)):
@@ -267,6 +269,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     small = subset_boundary(mean_list, t)
 
     def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_models()
         names, ranks = shared.value
         for batch in batches:
             for part in slices(batch.column(0)):

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from terrastar.llm.stages import small_batches
-from terrastar.llm.textops import hash_share, slices, text_bytes
+from terrastar.llm.textops import forget_models, hash_share, slices, text_bytes
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
@@ -148,6 +148,7 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
     schema = pa.schema([("lang", pa.string()), ("gram", pa.int64()), ("n", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_models()
         for batch in batches:
             for lang in pc.unique(batch.column(0)):
                 for part in slices(batch.column(1).filter(pc.equal(batch.column(0), lang))):
@@ -173,6 +174,7 @@ def predict_language(spark: SparkSession, model: ByteModel, text: Column) -> Col
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forget_models()
         known = shared.value
         names = np.array([*known.languages, UNDETERMINED], object)
         for batch in batches:

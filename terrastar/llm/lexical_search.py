@@ -19,7 +19,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from terrastar.llm.stages import small_batches, stored
-from terrastar.llm.textops import slices, text_bytes
+from terrastar.llm.textops import kept_model, slices, text_bytes
 from terrastar.session import new_run_dir
 
 #: Places of a sketch, and documents held at once.
@@ -28,7 +28,6 @@ _ROWS = 1024
 #: What each byte becomes: letters, digits and all bytes beyond ASCII stay, A-Z lower-cased; others part terms.
 _TERM_BYTES = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 _FOUND = "item string, doc bigint, score bigint"
-_VOCABULARIES: dict[str, "Vocabulary"] = {}
 
 
 class Vocabulary:
@@ -43,10 +42,7 @@ class Vocabulary:
 
 
 def _vocabulary(name: str, shared: Broadcast) -> Vocabulary:
-    if name not in _VOCABULARIES:
-        _VOCABULARIES.clear()
-        _VOCABULARIES[name] = Vocabulary(*shared.value)
-    return _VOCABULARIES[name]
+    return kept_model(("vocabulary", name), lambda: Vocabulary(*shared.value))
 
 
 def split_terms(texts: pa.Array) -> pa.ListArray:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from terrastar.llm.stages import stored
-from terrastar.llm.textops import slices, text_bytes
+from terrastar.llm.textops import forget_models, slices, text_bytes
 from terrastar.session import new_run_dir
 
 #: Bytes of the first round's prefix.
@@ -147,6 +147,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Places by short prefix. Of those that documents at hand share, one is sorted with other tasks' places."""
+        forget_models()
         for batch in batches:
             ids, row = batch.column(0).to_numpy(), 0
             for part in slices(batch.column(1)):

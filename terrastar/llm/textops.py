@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,28 @@ from pyspark.sql import Column, functions as F
 
 #: Text handled at once; numpy needs up to some hundred bytes of memory for each byte of it.
 SLICE_BYTES = 1 << 20
+#: The model that this process keeps between tasks.
+_KEPT: dict[Hashable, Any] = {}
+
+
+def kept_model(name: Hashable, make: Callable[[], Any]) -> Any:
+    """This process's model of that name, made on first use; it takes the place of any other one."""
+    if name not in _KEPT:
+        forget_models()
+        _KEPT[name] = make()
+    return _KEPT[name]
+
+
+def forget_models() -> None:
+    """Free the model kept from an earlier operator, as worker processes are used again.
+
+    Operators that need memory for other things call this first.
+    """
+    if _KEPT:
+        _KEPT.clear()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:  # glibc holds freed memory back otherwise
+            trim(0)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:

@@ -12,20 +12,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from terrastar.llm.textops import slices
+from terrastar.llm.textops import kept_model, slices
 
 #: A space between white space (or at an end beside it) can share a token with its neighbours.
 _JOINED_SPACE = r"(^|[\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]) ([\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]|$)"
 _ENCODED_BYTES = 4 << 20
 _MAX_WORDS = 300_000
-_ENCODERS: dict[str, "TokenEncoder"] = {}
 
 
 def encoder(path: str) -> "TokenEncoder":
     """This process's encoder of a tokenizer file; the path may hold environment variables."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = TokenEncoder(os.path.expandvars(path))
-    return _ENCODERS[path]
+    return kept_model(("tokenizer", path), lambda: TokenEncoder(os.path.expandvars(path)))
 
 
 class TokenEncoder:

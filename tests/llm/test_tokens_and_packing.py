@@ -122,3 +122,13 @@ def test_documents_are_cut_and_placed(spark):
         want = [(k, a, b - a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes())) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
         assert sorted(pieces[doc_id]) == want
     assert packing.pack_documents(spark, docs.limit(0), FILES[0], end_id=2).count() == 0
+
+
+def test_one_model_is_kept_and_freed_when_another_operator_begins():
+    from terrastar.llm import textops
+    first = encoder(FILES[0])
+    assert encoder(FILES[0]) is first
+    encoder(FILES[1])
+    assert len(textops._KEPT) == 1
+    textops.forget_models()
+    assert not textops._KEPT and encoder(FILES[0]) is not first
