@@ -31,21 +31,29 @@ def byte_characters() -> str:
     return "".join(chr(b if b in printable else next(spare)) for b in range(256))
 
 
-class ByteCoder:
-    """A process's encoder and decoding tables of one rank file."""
-
-    def __init__(self, path: str, pieces: str):
-        with open(os.path.expandvars(path), "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
-        names = byte_characters()
-        named = {token: token.decode("latin-1").translate(names) for token in ranks}
-        # Any two tokens may merge into a third; those with the lowest rank merge first.
-        merges = [(named[token[:cut]], named[token[cut:]]) for token in sorted(ranks, key=ranks.get)
-                  for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks]
-        tokenizer = Tokenizer(models.BPE(vocab={named[t]: r for t, r in ranks.items()}, merges=merges, ignore_merges=True))
-        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
-            pre_tokenizers.Split(Regex(pieces), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.encoder = TokenEncoder(tokenizer)
+def _ranks(path: str) -> dict[bytes, int]:
+    with open(os.path.expandvars(path), "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
+
+
+def rank_encoder(path: str, pieces: str) -> TokenEncoder:
+    """An encoder with the tokens and ranks of a file."""
+    ranks, names = _ranks(path), byte_characters()
+    named = {token: token.decode("latin-1").translate(names) for token in ranks}
+    # Any two tokens may merge into a third; those with the lowest rank merge first.
+    merges = [(named[token[:cut]], named[token[cut:]]) for token in sorted(ranks, key=ranks.get)
+              for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks]
+    tokenizer = Tokenizer(models.BPE(vocab={named[t]: r for t, r in ranks.items()}, merges=merges, ignore_merges=True))
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.Split(Regex(pieces), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    return TokenEncoder(tokenizer)
+
+
+class Decoder:
+    """The bytes of a rank file's tokens, in tables."""
+
+    def __init__(self, path: str):
+        ranks = _ranks(path)
         tokens = [b""] * (max(ranks.values(), default=-1) + 2)
         for token, rank in ranks.items():
             tokens[rank] = token
@@ -61,8 +69,8 @@ class ByteCoder:
         return self.flat[np.repeat(self.starts[known] - (ends - sizes), sizes) + np.arange(int(sizes.sum()))], sizes
 
 
-def _coder(path: str, pieces: str) -> ByteCoder:
-    return kept_model(("ranks", path, pieces), lambda: ByteCoder(path, pieces))
+def _decoder(path: str) -> Decoder:
+    return kept_model(("token bytes", path), lambda: Decoder(path))
 
 
 def _packed(ids: pa.Array) -> Iterator[np.ndarray]:
@@ -78,10 +86,10 @@ def encode_text(text: Column, path: str, pieces: str = PIECES) -> Column:
     """
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _coder(path, pieces)
+        encoder = kept_model(("ranks", path, pieces), lambda: rank_encoder(path, pieces))
         for batch in batches:
             found = []
-            for ids, sizes in coder.encoder.encode(batch):
+            for ids, sizes in encoder.encode(batch):
                 bounds = np.concatenate([[0], np.cumsum(sizes)]) * 4
                 data = ids.astype("<u4").tobytes()
                 found += [data[a:b] for a, b in zip(bounds, bounds[1:])]
@@ -100,7 +108,7 @@ def _split_ends(data: bytes) -> tuple[int, int]:
     return head, 0
 
 
-def decode_ids(ids: Column, path: str, pieces: str = PIECES) -> Column:
+def decode_ids(ids: Column, path: str) -> Column:
     """What packed ids stand for: ``data``, their exact bytes, and ``text``, all whole characters.
 
     Ids cut out of a longer row can begin or end inside a character. Its bytes, ``head`` at the
@@ -110,11 +118,11 @@ def decode_ids(ids: Column, path: str, pieces: str = PIECES) -> Column:
     """
     @F.arrow_udf(_DECODED)
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _coder(path, pieces)
+        decoder = _decoder(path)
         for batch in batches:
             rows = []
             for own in _packed(batch):
-                data = coder.decode(own)[0].tobytes()
+                data = decoder.decode(own)[0].tobytes()
                 head, tail = _split_ends(data)
                 rows.append((data, data[head:len(data) - tail].decode("utf-8", "replace"), head, tail))
             data, text, head, tail = zip(*rows) if rows else ([], [], [], [])
@@ -124,18 +132,18 @@ def decode_ids(ids: Column, path: str, pieces: str = PIECES) -> Column:
     return decode(ids)
 
 
-def token_offsets(ids: Column, path: str, pieces: str = PIECES) -> Column:
+def token_offsets(ids: Column, path: str) -> Column:
     """For each packed id of a whole text, the characters of the text it covers: ``start``, ``end``.
 
     A character split over several tokens counts for each of them.
     """
     @F.arrow_udf("array<struct<start: int, end: int>>")
     def offsets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _coder(path, pieces)
+        decoder = _decoder(path)
         for batch in batches:
             starts, ends, counts = [], [], []
             for own in _packed(batch):
-                data, sizes = coder.decode(own)
+                data, sizes = decoder.decode(own)
                 # Characters begun up to each byte; a token's first byte may continue one.
                 begun = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
                 last = np.cumsum(sizes)
