@@ -9,10 +9,12 @@ under which sets meet, and the join treats sets by their size:
   few other sets share, so their lists stay short. Pairs grow with the square of a set's size,
   and the boundary is where writing them costs more than the scans they save.
 
-Meeting sets are compared by short sketches, which rule out most pairs, and then in full. Groups of thousands of near copies would meet in millions of
-pairs, so it is done in two steps. First every set is compared with one representative of each
-of its lists, which connects such groups. Then all pairs are compared that are not yet
-connected, so no link between different groups is lost. Documents with equal sets are one set.
+Meeting sets are compared by short sketches, which rule out most pairs, and then in full. Groups
+of thousands of near copies would meet in millions of pairs, so it is done in three steps. First
+every set is compared with one representative of each of its lists, which connects most of such a
+group. Sets still outside the largest group of a list are compared with one of its members, a
+different one in each list. Then all pairs are compared that are not yet connected, so no link
+between different groups is lost. Documents with equal sets are one set.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ from terrastar.session import new_run_dir
 COMMON = 2000
 #: What writing and shuffling a key costs, in comparisons of two rows of a list.
 KEY_COST = 20
+#: In how many steps the share of rare shingles in a set is told.
+RARE_BITS = 6
+RARE_STEPS = 1 << RARE_BITS
 #: Bits of the shortest sketch of a set.
 SKETCH_BITS = 1024
 
@@ -203,30 +208,42 @@ def _compare(docs: DataFrame, holders: DataFrame, pairs: DataFrame, words: int,
             .select("a", "b", "text_a", "text_b").mapInArrow(similar, "a bigint, b bigint"))
 
 
-def _may_link(n: Column, early: Column, other_n: Column, other_early: Column, percent: int) -> Column:
+def _may_link(one: str, other: str, percent: int) -> Column:
     """Whether two sets that meet under a key can be similar: by their sizes, and as the smaller
-    one of a similar pair has the key early."""
+    one of a similar pair has the key early. Both are told by the columns named."""
+    (n, early), (other_n, other_early) = ((F.floor(F.col(c) / 2), F.col(c) % 2 == 1) for c in (one, other))
     near = F.least(n, other_n) * 100 >= F.greatest(n, other_n) * percent
     return near & (early | (n > other_n)) & (other_early | (other_n > n))
 
 
-def _open_pairs(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets (a, b) that meet under a key, may be similar by size and are not connected yet.
+def _pair(one: str, other: str) -> tuple[Column, Column]:
+    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+
+
+def _mixed_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists that hold sets of several groups, with each set's ``group`` and the list's ``main`` one.
 
-    In each list one group has the most sets; every open pair has a set outside it. Joining
-    those few with the list leaves out the many pairs within a large group.
+    ``main`` names the group with the most sets in the list and one of these sets, another one in
+    each list.
     """
+    of_key = Window.partitionBy("key")
     rows = (lists.join(groups, lists["digest"] == groups["node"], "left")
-            .select("key", "digest", F.floor(F.col("size") / 2).alias("n"), (F.col("size") % 2 == 1).alias("early"),
-                    F.coalesce("component", "digest").alias("group")))
-    counts = rows.groupBy("key", "group").agg(F.count("*").alias("sets"))
-    mixed = (counts.groupBy("key").agg(F.max_by("group", F.struct("sets", "group")).alias("main"), F.count("*").alias("groups"))
-             .filter("groups > 1").select("key", "main"))
-    rows = rows.join(mixed, "key")
-    x, y = rows.filter(F.col("group") != F.col("main")).alias("x"), rows.alias("y")
-    may_link = _may_link(F.col("x.n"), F.col("x.early"), F.col("y.n"), F.col("y.early"), percent)
-    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & may_link)
-            .select(F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b")).distinct())
+            .select("key", "digest", "size", F.coalesce("component", "digest").alias("group")).repartition("key"))
+    return (rows.withColumn("sets", F.count("*").over(Window.partitionBy("key", "group")))
+            .withColumn("main", F.max(F.struct("sets", "group", F.xxhash64("key", "digest").alias("pick"), "digest", "size")).over(of_key))
+            .withColumn("low", F.min("group").over(of_key)).withColumn("high", F.max("group").over(of_key))
+            .filter("low != high").select("key", "digest", "size", "group", "main"))
+
+
+def _open_pairs(mixed: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets (a, b) that meet under a key, may be similar by size and are not connected yet.
+
+    Every open pair has a set outside its list's main group. Joining those few with the list
+    leaves out the many pairs within a large group.
+    """
+    x, y = mixed.filter("group != main.group").alias("x"), mixed.alias("y")
+    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & _may_link("x.size", "y.size", percent))
+            .select(*_pair("x.digest", "y.digest")).distinct())
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -247,16 +264,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
         """A row per document, then a row (without id) per shingle that several documents of a batch have."""
         forget_models()
         for batch in batches:
-            ids, at = batch.column(0), 0
+            ids, at, seen = batch.column(0), 0, [np.zeros(0, np.uint64)]
             for part in slices(batch.column(1)):
                 sets = list(shingle_sets(part, words))
                 yield pa.RecordBatch.from_arrays([ids.slice(at, len(sets)), pa.array([len(x) for x in sets], pa.int64()),
                                                   pa.array([_digest(x) for x in sets], pa.int64()), pa.array([_sketch(x) for x in sets], pa.binary())], schema=facts)
                 at += len(sets)
-                members, n = np.unique(np.concatenate(sets), return_counts=True)
-                often = n > max(1, len(sets) // COMMON)
-                yield pa.RecordBatch.from_arrays([pa.nulls(int(often.sum()), pa.int64()), pa.array(n[often], pa.int64()),
-                                                  pa.array(members[often].astype(np.int64)), pa.nulls(int(often.sum()), pa.binary())], schema=facts)
+                seen.extend(sets)
+            members, n = np.unique(np.concatenate(seen), return_counts=True)
+            often = n > 1
+            yield pa.RecordBatch.from_arrays([pa.nulls(int(often.sum()), pa.int64()), pa.array(n[often], pa.int64()),
+                                              pa.array(members[often].astype(np.int64)), pa.nulls(int(often.sum()), pa.binary())], schema=facts)
 
     found = stored(spark, docs.mapInArrow(measure, "id bigint, n bigint, digest bigint, sketch binary"), f"{folder}/facts")
     sets = found.filter("id IS NOT NULL")
@@ -284,31 +302,42 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
                         spot = np.minimum(np.searchsorted(names, members), len(names) - 1)
                         rank = np.where(names[spot] == members, ranks[spot], 0)
                     keys, early = keys_of(members, rank, t, small)
-                    rows.append((keys, np.full(len(keys), digest), 2 * len(members) + early))
+                    rare = RARE_STEPS * int((rank == 0).sum()) // (len(members) + 1)
+                    rows.append((keys, np.full(len(keys), digest), 2 * (RARE_STEPS * len(members) + rare) + early))
                 if rows:
                     keys, digests, sizes = map(np.concatenate, zip(*rows))
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(digests), pa.array(sizes.astype(np.int32))], ["key", "digest", "size"])
-
-    # Only keys that different sets have matter. Each row gets the first set of its key with about
-    # its size, which stands for the others of the list in the first comparison.
-    band = F.floor(F.log(F.floor(F.col("size") / 2)) / float(-np.log(t)))
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(digests), pa.array(sizes)], ["key", "digest", "about"])
+
+    # Only keys that different sets have matter. Each row gets one set of its key with about its
+    # size, which stands for the others of the list in the first comparison: the one with the
+    # least share of rare shingles. In a large group of copies that is one with few changes, which
+    # links to most others, while two much changed copies often don't link to each other.
+    n, rare = F.shiftright("about", 1 + RARE_BITS), F.shiftright("about", 1).bitwiseAND(RARE_STEPS - 1)
+    size = (2 * n + F.col("about").bitwiseAND(1)).alias("size")
+    band = F.floor(F.log(n) / float(-np.log(t))).alias("band")
     of_key, of_band = Window.partitionBy("key"), Window.partitionBy("key", "band")
-    listed = (docs.select("text").mapInArrow(list_sets, "key bigint, digest bigint, size int").withColumn("band", band)
-              .withColumn("chief", F.min(F.struct("digest", "size")).over(of_band))
+    listed = (docs.select("text").mapInArrow(list_sets, "key bigint, digest bigint, about bigint")
+              .repartition("key").select("key", "digest", size, rare.alias("rare"), band)
+              .withColumn("chief", F.min(F.struct("rare", "digest", "size")).over(of_band))
               .withColumn("low", F.min("digest").over(of_key)).withColumn("high", F.max("digest").over(of_key))
               .filter("low != high").select("key", "digest", "size", "chief"))
     lists = stored(spark, listed, f"{folder}/lists")
     holders = sets.groupBy("digest", "n", "sketch").agg(F.min("id").alias("id"))
 
-    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    size_of, early = (lambda c: F.floor(F.col(c) / 2)), (lambda c: F.col(c) % 2 == 1)
-    may_link = _may_link(size_of("size"), early("size"), size_of("chief.size"), early("chief.size"), percent)
-    first = lists.filter("digest != chief.digest").filter(may_link).select(*pair("digest", "chief.digest")).distinct()
-    first = stored(spark, first, f"{folder}/first-pairs")
-    links = stored(spark, _compare(docs, holders, first, words, percent), f"{folder}/first-links")
-    groups = connected_components(spark, links)
-    others = stored(spark, _open_pairs(lists, groups, percent).join(first, ["a", "b"], "left_anti"), f"{folder}/other-pairs")
-    more = stored(spark, _compare(docs, holders, others, words, percent), f"{folder}/other-links")
+    def links_among(pairs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        pairs = stored(spark, pairs, f"{folder}/{name}-pairs")
+        return pairs, stored(spark, _compare(docs, holders, pairs, words, percent), f"{folder}/{name}-links")
+
+    chiefs = lists.filter("digest != chief.digest").filter(_may_link("size", "chief.size", percent))
+    first, links = links_among(chiefs.select(*_pair("digest", "chief.digest")).distinct(), "first")
+    mixed = stored(spark, _mixed_lists(lists, connected_components(spark, links)), f"{folder}/mixed")
+
+    outside = mixed.filter("group != main.group").filter(_may_link("size", "main.size", percent))
+    second, more = links_among(outside.select(*_pair("digest", "main.digest")).distinct().join(first, ["a", "b"], "left_anti"), "second")
+    links = links.union(more)
+    mixed = stored(spark, _mixed_lists(mixed.select("key", "digest", "size"), connected_components(spark, links)), f"{folder}/still-mixed")
+
+    _, more = links_among(_open_pairs(mixed, percent).join(first.union(second), ["a", "b"], "left_anti"), "other")
     groups = connected_components(spark, links.union(more))
 
     member = F.when(F.col("n") > 0, F.coalesce("component", "digest"))

@@ -54,6 +54,21 @@ def test_groups_match_all_pairs(spark):
     assert jaccard_join.near_duplicates(spark, docs.limit(0)).count() == 0
 
 
+def test_groups_of_changed_copies_and_a_common_line_match_all_pairs(spark):
+    """Invented texts: copies changed so much that many link to few others, and texts with one line in common."""
+    rng = np.random.default_rng(8)
+    words = [f"w{i}" for i in range(3000)]
+    first, line, texts = rng.choice(words, 80), list(rng.choice(words, 12)), []
+    for n in range(120):
+        copy = first.copy()
+        copy[rng.integers(0, 80, n % 5)] = rng.choice(words, n % 5)
+        texts.append(" ".join(copy))
+    texts += [" ".join(line + list(rng.choice(words, n % 7))) for n in range(60)]
+    rows = [(int(i), t) for i, t in zip(rng.permutation(len(texts)), texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    assert {r[0]: (r[1], r[2]) for r in jaccard_join.near_duplicates(spark, docs).collect()} == _groups(rows)
+
+
 def test_one_of_near_duplicates_stays_whatever_the_ids(spark):
     copy, clean, other = ("one two three four five six", "a clean text of its own words", "some other text with seven words here")
     rows = [(2, copy), (5, copy), (5, clean), (7, other), (7, other), (None, copy), (None, copy), (8, None)]
