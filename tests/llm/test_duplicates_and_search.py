@@ -69,6 +69,14 @@ def test_groups_of_changed_copies_and_a_common_line_match_all_pairs(spark):
     assert {r[0]: (r[1], r[2]) for r in jaccard_join.near_duplicates(spark, docs).collect()} == _groups(rows)
 
 
+def test_commoner_shingles_come_later_however_many_documents(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PLACES", 16)
+    seen = lambda *rows: jaccard_join._commonness(spark.createDataFrame(rows, "digest bigint, n bigint")).tolist()
+    levels = seen((1, 2), (2, 5), (19, 90))
+    assert 0 < levels[1] < levels[2] < levels[3] and not any(levels[4:])
+    assert [at for at, level in enumerate(seen(*[(i, 2) for i in range(8)], (9, 30), (10, 40))) if level] == [9, 10]
+
+
 def test_one_of_near_duplicates_stays_whatever_the_ids(spark):
     copy, clean, other = ("one two three four five six", "a clean text of its own words", "some other text with seven words here")
     rows = [(2, copy), (5, copy), (5, clean), (7, other), (7, other), (None, copy), (None, copy), (8, None)]
