@@ -69,6 +69,29 @@ def test_groups_of_changed_copies_and_a_common_line_match_all_pairs(spark):
     assert {r[0]: (r[1], r[2]) for r in jaccard_join.near_duplicates(spark, docs).collect()} == _groups(rows)
 
 
+def test_much_changed_copies_are_told_apart_without_a_row_per_pair(spark, monkeypatch):
+    """Invented texts: near copies of one text, and copies changed too much to link with any."""
+    rng = np.random.default_rng(9)
+    words = [f"w{i}" for i in range(5000)]
+    first, texts = rng.choice(words, 200), []
+    for n in range(200):
+        copy, changes = first.copy(), 8 if n % 4 == 0 else n % 3
+        copy[rng.choice(200, changes, replace=False)] = rng.choice(words, changes)
+        texts.append(" ".join(copy))
+    written, store = {}, jaccard_join.stored
+
+    def counted(spark, rows, path):
+        rows = store(spark, rows, path)
+        written[path.rsplit("/", 1)[1]] = rows.count()
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    assert {r[0]: (r[1], r[2]) for r in jaccard_join.near_duplicates(spark, docs).collect()} == _groups(rows)
+    assert written["other-pairs"] < len(texts)
+
+
 def test_commoner_shingles_come_later_however_many_documents(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "PLACES", 16)
     seen = lambda *rows: jaccard_join._commonness(spark.createDataFrame(rows, "digest bigint, n bigint")).tolist()
