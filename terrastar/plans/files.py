@@ -18,8 +18,8 @@ def land_indicator_files(spark: SparkSession, data_dir: str) -> DataFrame:
     replaces the first) and read the landing back as text."""
     raw = read_raw(spark, data_dir, "indicators_raw")
     dest = f"{new_run_dir(spark, 'land')}/lake/indicators"
-    csv_write(raw, dest)
-    csv_write(raw, dest)
+    csv_write(raw, dest, packed=True)
+    csv_write(raw, dest, packed=True)
     return csv_text(spark, dest)
 
 
@@ -29,7 +29,7 @@ def stage_indicators_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = fresh_workspace(spark, "stage")
     spec = STAGING["indicators_staging"]
     dest = ws.lake_path("indicators")
-    csv_write(read_raw(spark, data_dir, "indicators_raw"), dest)
+    csv_write(read_raw(spark, data_dir, "indicators_raw"), dest, packed=True)
     for _ in range(2):
         ws.warehouse.append(spec, select_staging(parse_staging(spark, dest, spec), spec),
                             check=False)
@@ -44,7 +44,7 @@ SELECT * FROM indicators_raw UNION ALL SELECT * FROM indicators_raw
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the indicator rows and infer each column's type from every field of the file."""
     dest = f"{new_run_dir(spark, 'infer')}/lake/indicators"
-    csv_write(read_raw(spark, data_dir, "indicators_raw"), dest)
+    csv_write(read_raw(spark, data_dir, "indicators_raw"), dest, packed=True)
     return infer_schema_report(spark, dest)
 
 
@@ -60,8 +60,8 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the series table as CSV (twice, replacing) and read it back with its own types."""
     raw = read_raw(spark, data_dir, "series_raw")
     dest = f"{new_run_dir(spark, 'roundtrip')}/series"
-    csv_write(raw, dest)
-    csv_write(raw, dest)
+    csv_write(raw, dest, packed=True)
+    csv_write(raw, dest, packed=True)
     back = csv_strict(spark, dest, raw.schema)
     return back.select("series_code", "topic", "indicator_name", "long_definition",
                        "base_period", "other_notes", "license_type")

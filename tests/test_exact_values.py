@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from terrastar.operators import series, transforms
+from terrastar.operators import landing, series, transforms
 from terrastar.operators.landing import csv_write
 from terrastar.session import new_run_dir
 from terrastar.sources import csv, packages
@@ -59,3 +59,12 @@ def test_two_dates_of_a_month_count_as_one(spark):
     rows = [("a", dt.date(2000, 1, 1), 1.0), ("a", dt.date(2000, 1, 20), 3.0), ("a", dt.date(2000, 2, 1), 4.0)]
     got = series.rolling_monthly_mean(spark.createDataFrame(rows, "k string, d date, v double"), "k", "d", "v", months=2)
     assert [tuple(r) for r in got.orderBy("d").collect()] == [("a", dt.date(2000, 1, 1), None, 1), ("a", dt.date(2000, 2, 1), 3.0, 2)]
+
+
+def test_lake_files_are_compressed(spark, tmp_path):
+    dest = f"{tmp_path}/lake"
+    rows = [(i, None if i % 7 == 0 else "" if i % 5 == 0 else f'a "name",\nin two lines {i}') for i in range(35)]
+    df = spark.createDataFrame(rows, "id int, name string").coalesce(1)
+    landing.land_files(df, dest, min_parts=1)
+    assert len(list((tmp_path / "lake").glob("part-*.csv.gz"))) == 1
+    assert sorted(tuple(r) for r in csv.csv_strict(spark, dest, df.schema).collect()) == rows
