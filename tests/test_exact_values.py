@@ -61,10 +61,11 @@ def test_two_dates_of_a_month_count_as_one(spark):
     assert [tuple(r) for r in got.orderBy("d").collect()] == [("a", dt.date(2000, 1, 1), None, 1), ("a", dt.date(2000, 2, 1), 3.0, 2)]
 
 
-def test_lake_files_are_compressed(spark, tmp_path):
+def test_lake_files_are_compressed_and_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "FILE_ROWS", 10)
     dest = f"{tmp_path}/lake"
     rows = [(i, None if i % 7 == 0 else "" if i % 5 == 0 else f'a "name",\nin two lines {i}') for i in range(35)]
     df = spark.createDataFrame(rows, "id int, name string").coalesce(1)
     landing.land_files(df, dest, min_parts=1)
-    assert len(list((tmp_path / "lake").glob("part-*.csv.gz"))) == 1
+    assert len(list((tmp_path / "lake").glob("part-*.csv.gz"))) == 4
     assert sorted(tuple(r) for r in csv.csv_strict(spark, dest, df.schema).collect()) == rows
