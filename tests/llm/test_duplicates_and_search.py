@@ -92,6 +92,14 @@ def test_much_changed_copies_are_told_apart_without_a_row_per_pair(spark, monkey
     assert written["other-pairs"] < len(texts)
 
 
+def test_sets_are_dealt_to_as_few_blocks_as_hold_them(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 10)
+    # 30 sets have list 1 as their longest; 5 of the 25 sets of list 2 are in no longer one.
+    rows = [(1, digest, 30) for digest in range(30)] + [(2, digest, 25) for digest in range(10, 35)]
+    blocks = dict(map(tuple, jaccard_join._blocks(spark.createDataFrame(rows, "key bigint, digest bigint, length bigint")).collect()))
+    assert len(blocks) == 35 and len({blocks[d] for d in range(30)}) == 3 and len({blocks[d] for d in range(30, 35)}) == 1
+
+
 def test_commoner_shingles_come_later_however_many_documents(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "PLACES", 16)
     seen = lambda *rows: jaccard_join._commonness(spark.createDataFrame(rows, "digest bigint, n bigint")).tolist()
