@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from terrastar.operators.indicators import latest_values, yearly_points
 from terrastar.operators.joins import country_regions
 from terrastar.operators.projections import project_series
+from terrastar.session import shared_dir
 from terrastar.sources.raw import read_raw
 
 
@@ -30,7 +31,7 @@ def country_profiles(fact: DataFrame, countries: DataFrame, features: int) -> Da
     projection roughly keeps the distances between countries, however many indicators there
     are. ``indicators_used`` counts those that the country reports.
     """
-    latest = (latest_values(fact).join(country_regions(countries), "country_code", "left_semi")
+    latest = (latest_values(fact.join(country_regions(countries), "country_code", "left_semi"))
               .select("country_code", "indicator_code", signed_log(F.col("value")).alias("v"))
               .where(F.abs("v") < float("inf")))
     of_indicator = Window.partitionBy("indicator_code")
@@ -56,8 +57,12 @@ def cluster_country_profiles(spark: SparkSession, data_dir: str, k: int = 5,
 
 def cluster_profiles(fact: DataFrame, countries: DataFrame, k: int = 5, features: int = 32,
                      seed: int = 7) -> DataFrame:
-    """K-means clusters of countries' standardised latest indicator profiles."""
-    filled = country_profiles(fact, countries, features)
+    """K-means clusters of countries' standardised latest indicator profiles.
+
+    The profiles, a row per country, are stored first: clustering goes over them many times.
+    """
+    shared_dir(fact.sparkSession)  # checkpoints go to the cluster's shared folder
+    filled = country_profiles(fact, countries, features).checkpoint()
     cols = [f"f{i}" for i in range(features)]
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(filled)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from terrastar.plans.climate import climate_by_year, least_squares, regress_sealevel_on_temperature
-from terrastar.plans.models import cluster_country_profiles, impute_missing_values
+from terrastar.plans.models import cluster_country_profiles, cluster_profiles, impute_missing_values
 from terrastar.sources.raw import read_raw
 
 
@@ -72,3 +72,25 @@ def test_clusters_separate_clearly_different_profiles(spark):
     assert len({out[f"C{i:02d}"] for i in range(6)}) == 1
     assert len({out[f"C{i:02d}"] for i in range(6, 12)}) == 1
     assert out["C00"] != out["C11"]
+
+
+def _counted_fact(spark):
+    """Made-up values of 8 areas, 3 series and 4 years with gaps, and a counter of the rows read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"C{i}", f"S.{j}", 2000 + y, float((i + 1) * (j + 2) + y)) for i in range(8) for j in range(3) for y in range(4) if (i + j + y) % 5]
+    schema = "country_code string, indicator_code string, year int, value double"
+    countries = spark.createDataFrame([(f"C{i}", "North" if i < 5 else "South", "High income") for i in range(8)],
+                                      "country_code string, region string, income_group string")
+    return rows, spark.createDataFrame(rows, schema).mapInArrow(counted, schema), countries, read
+
+
+def test_clustering_reads_the_fact_once(spark):
+    rows, fact, countries, read = _counted_fact(spark)
+    assert cluster_profiles(fact, countries, k=2, features=4).count() == 8
+    assert read.value == len(rows)
