@@ -90,25 +90,30 @@ def impute_missing_values(fact: DataFrame, countries: DataFrame) -> DataFrame:
     missing cell is predicted as the regional mean times that ratio, or the regional mean
     alone when no ratio is known. Candidates are the years its region reports an indicator
     the country reports in some other year, so the output per series is bounded by its years.
+
+    All this looks at one indicator in one region, at most its countries times its years. So the
+    yearly points are dealt out by these two once, and every step works where they then are.
     """
     regions = country_regions(countries).select("country_code", "region")
-    pts = yearly_points(fact).join(regions,
-                                   "country_code", "inner")
-    regional = pts.groupBy("indicator_code", "region", "year").agg(
-        F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("reporters"))
-    loo = (pts.join(regional, ["indicator_code", "region", "year"])
-           .where(F.col("reporters") >= 2)
-           .withColumn("_others", (F.col("_sum") - F.col("value")) / (F.col("reporters") - 1))
-           .where(F.col("_others") != 0)
-           .withColumn("_ratio", F.col("value") / F.col("_others")))
-    ratios = loo.groupBy("country_code", "indicator_code").agg(
-        F.percentile_approx("_ratio", 0.5, 1000).alias("ratio"))
-    series = pts.select("country_code", "indicator_code", "region").distinct()
-    candidates = (series.join(regional, ["indicator_code", "region"])
-                  .join(pts.select("country_code", "indicator_code", "year"),
-                        ["country_code", "indicator_code", "year"], "left_anti"))
+    area = ["indicator_code", "region"]
+    pts = (yearly_points(fact.where(F.col("indicator_code").isNotNull()).join(regions, "country_code"), ["country_code", *area])
+           .repartition(*area))
+    of_year = Window.partitionBy(*area, "year")
+    known = (pts.withColumn("_sum", F.sum("value").over(of_year)).withColumn("reporters", F.count(F.lit(1)).over(of_year))
+             .withColumn("_first", F.min("country_code").over(of_year)))
+    others = F.try_divide(F.col("_sum") - F.col("value"), (F.col("reporters") - 1).cast("double"))
+    ratio = F.when(F.col("year").isNotNull(), F.try_divide(F.col("value"), others))
+    series = known.groupBy(*area, "country_code").agg(
+        F.percentile_approx(ratio, 0.5, 1000).alias("ratio"), F.collect_list("year").alias("reported"),
+        # One country of each year tells the region's figures.
+        F.collect_list(F.when(F.col("country_code") == F.col("_first"), F.struct("year", "_sum", "reporters"))).alias("_told"))
+    cells = (series.groupBy(*area).agg(F.collect_list(F.struct("country_code", "ratio", "reported")).alias("_series"),
+                                       F.flatten(F.collect_list("_told")).alias("_years"))
+             .select("indicator_code", "_years", F.explode("_series").alias("_s")).select("indicator_code", "_years", "_s.*"))
+    missing = F.filter("_years", lambda y: ~F.coalesce(F.array_contains(F.col("reported"), y["year"]), F.lit(False)))
     mean = F.col("_sum") / F.col("reporters")
-    return (candidates.join(ratios, ["country_code", "indicator_code"], "left")
+    return (cells.select("country_code", "indicator_code", "ratio", F.explode(missing).alias("_y"))
+            .select("country_code", "indicator_code", "ratio", "_y.*")
             .select("country_code", "indicator_code", F.col("year").cast("int").alias("year"),
                     F.when(F.col("ratio").isNotNull(), mean * F.col("ratio")).otherwise(mean)
                     .alias("predicted_value"),

@@ -94,3 +94,18 @@ def test_clustering_reads_the_fact_once(spark):
     rows, fact, countries, read = _counted_fact(spark)
     assert cluster_profiles(fact, countries, k=2, features=4).count() == 8
     assert read.value == len(rows)
+
+
+def test_imputation_matches_each_cell_worked_out_alone_and_reads_the_fact_once(spark):
+    rows, fact, countries, read = _counted_fact(spark)
+    got = {(r["country_code"], r["indicator_code"], r["year"]): r for r in impute_missing_values(fact, countries).collect()}
+    assert read.value == len(rows)
+    value, region = {r[:3]: r[3] for r in rows}, lambda c: int(c[1]) < 5
+    near = lambda c, s, y: [v for (c2, s2, y2), v in value.items() if (s2, y2) == (s, y) and region(c2) == region(c)]
+    cells = {(c, s, y) for c, s, _ in value for y in range(2000, 2004) if (c, s, y) not in value and near(c, s, y)}
+    assert set(got) == cells
+    for c, s, y in cells:
+        ratios = sorted(v * (n - 1) / (sum(near(*k)) - v) for k, v in value.items() if k[:2] == (c, s) and (n := len(near(*k))) > 1)
+        mean, found = sum(near(c, s, y)) / len(near(c, s, y)), got[c, s, y]
+        assert found["neighbours"] == len(near(c, s, y)) and np.isclose(found["regional_mean"], mean)
+        assert np.isclose(found["predicted_value"], mean * ratios[(len(ratios) - 1) // 2] if ratios else mean)
