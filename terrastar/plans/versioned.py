@@ -44,6 +44,12 @@ def load_fact(tables: VersionedTables, rows: DataFrame, replace: bool = False) -
     return tables.change(make)["next_version"] - 1
 
 
+def stored_keys(tables: VersionedTables, parts: list[dict], rows: DataFrame) -> DataFrame:
+    """The fact's keys in ``parts``, of the years (a short list) that ``rows`` have."""
+    years = rows.select("year").distinct()
+    return tables.read_parts(FACT, parts).select(*KEY).join(F.broadcast(years), "year", "left_semi")
+
+
 def append_new_keys(tables: VersionedTables, rows: DataFrame, delivery: str) -> None:
     """Append a delivery so that each (indicator, country, year) enters the fact once.
 
@@ -59,7 +65,8 @@ def append_new_keys(tables: VersionedTables, rows: DataFrame, delivery: str) ->
         frame.write.parquet(f"{work}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{work}/{name}")
 
-    counted = (rows.groupBy(*KEY, F.col("value").cast("double").alias("value")).agg(F.count("*").alias("copies"))
+    # Dealt out by key once, the rows are counted and compared where they then are.
+    counted = (rows.repartition(*KEY).groupBy(*KEY, F.col("value").cast("double").alias("value")).agg(F.count("*").alias("copies"))
                .withColumn("reason", rejection_reason(PRODUCTION[FACT])))
     best = F.row_number().over(Window.partitionBy("bad", *KEY).orderBy(F.desc("value"))) == 1
     judged = kept(counted.withColumn("bad", F.col("reason").isNotNull()).withColumn("enters", best & ~F.col("bad")), "judged")
@@ -76,10 +83,9 @@ def append_new_keys(tables: VersionedTables, rows: DataFrame, delivery: str) ->
             fresh, compared, taken = entering, set(), []
         new = [p for p in old if p["path"] not in compared]
         if holding := tables.may_hold(FACT, new, fresh):
-            stored = tables.read_parts(FACT, holding).select(*KEY)
             step = uuid.uuid4().hex
-            taken = [*taken, kept(fresh.join(stored, KEY, "left_semi"), f"taken-{step}")]
-            fresh = kept(fresh.join(stored, KEY, "left_anti"), f"fresh-{step}")
+            found = kept(fresh.join(stored_keys(tables, holding, fresh), KEY, "left_semi"), f"taken-{step}")
+            taken, fresh = [*taken, found], kept(fresh.join(found.select(*KEY), KEY, "left_anti"), f"fresh-{step}")
         compared = {p["path"] for p in old}
         refused = repeats
         for part in taken:

@@ -56,6 +56,17 @@ def test_versions_restore_and_expire(spark):
     assert _values(other) == both + [("D", "Z", 2003, 4)]
 
 
+def test_only_stored_keys_of_a_deliverys_years_are_compared(spark):
+    tables = versioned.open_fact(spark, new_run_dir(spark, "t-years"))
+    versioned.load_fact(tables, spark.createDataFrame([("A", "X", year, 1.0) for year in range(1990, 2000)], ROWS))
+    delivery = spark.createDataFrame([("A", "X", 1992, 2.0), ("A", "Y", 1996, 2.0), ("A", "Y", 2004, 2.0)], ROWS)
+    parts = tables.latest(tables.state()[1])[FACT]
+    assert sorted(r["year"] for r in versioned.stored_keys(tables, parts, delivery).collect()) == [1992, 1996]
+    versioned.append_new_keys(tables, delivery, "later")
+    assert _values(tables) == sorted([("A", "X", year, 1) for year in range(1990, 2000)] + [("A", "Y", 1996, 2), ("A", "Y", 2004, 2)])
+    assert [tuple(r) for r in tables.read(REFUSED).select("year", "reason").collect()] == [(1992, "the key is already stored")]
+
+
 def test_a_reader_that_began_before_the_expiry_can_finish(spark):
     tables = versioned.open_fact(spark, new_run_dir(spark, "t-reader"))
     for n in range(3):
