@@ -47,14 +47,18 @@ def country_regions(countries: DataFrame) -> DataFrame:
 
 
 def enrich_indicators(fact: DataFrame, countries: DataFrame, series: DataFrame) -> DataFrame:
-    """Add area attributes (by country code) and series attributes (by indicator code)."""
+    """Add area attributes (by country code) and series attributes (by indicator code).
+
+    The series come first: where they are too many to broadcast, the fact rows are shuffled and
+    sorted for them, and should not carry the area's texts yet.
+    """
     area = country_rows(countries).select("country_code", "shortname", "region", "income_group")
     ser = series_rows(series).select(F.col("series_code").alias("indicator_code"), "topic",
                                      F.col("indicator_name").alias("series_name"),
                                      "aggregation_method")
     return (fact.select("country_code", "indicator_code", "year", "value")
-            .join(area, "country_code", "left")
             .join(ser, "indicator_code", "left")
+            .join(area, "country_code", "left")
             .select("country_code", "indicator_code", "year", "value", "shortname", "region",
                     "income_group", "topic", "series_name", "aggregation_method"))
 
@@ -98,8 +102,8 @@ def analysis_panel(fact: DataFrame, countries: DataFrame, series: DataFrame,
     climate = yearly_climate.select("year", "gcag", "gistemp", "sealevel_mm", "co2_ppm",
                                     "glacier_mass")
     return (fact.select("country_code", "indicator_code", "year", "value")
-            .join(area, "country_code", "left")
             .join(ser, "indicator_code", "left")
+            .join(area, "country_code", "left")
             .join(pop, ["country_code", "year"], "left")
             .join(F.broadcast(climate), "year", "left")
             .select("country_code", "indicator_code", "year", "value", "shortname", "region",

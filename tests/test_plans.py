@@ -32,6 +32,17 @@ def test_dimensions_are_broadcast(spark, small):
     assert "SortMergeJoin" not in plan
 
 
+def test_fact_rows_are_shuffled_for_many_series_before_they_carry_area_texts(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(indicators.enrich_indicators(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in plan.split("\n") if "SortMergeJoin" in line]
+    assert ["country_code" in joins[0], "indicator_code" in joins[1]] == [True, True]  # the lower join runs first
+
+
 @pytest.mark.parametrize("job", [
     indicators.latest_value_per_indicator, indicators.year_over_year_indicator_change,
     indicators.top_areas_by_indicator, indicators.rank_within_region,
