@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrastar.operators.contracts import check_contract
+from terrastar.operators.tables import by_key_ranges
 from terrastar.plans.pipeline import Workspace
 from terrastar.specs import TableSpec
 
@@ -30,11 +32,22 @@ def merge_release(ws: Workspace, spec: TableSpec, release: DataFrame) -> DataFra
 
     Readers see the table before or after the merge. Merging the same release again changes
     no value, so a merge that was stopped can be run again.
+
+    The merged rows are stored once, in the table's order: its files also hold what happened to
+    each key, which the table does not show. Only a bucketed table gets files of its own.
     """
     ws.warehouse.create(spec)
     value = next(c for c in spec.column_names if c not in spec.key)
     folder = f"{ws.root}/merged/{spec.name}-{uuid.uuid4().hex[:12]}"
-    compare_release(ws.warehouse.table(spec.name), release, list(spec.key), value).write.parquet(folder)
+    merged = compare_release(ws.warehouse.table(spec.name), release, list(spec.key), value)
+    merged = merged.withColumns({c.name: F.col(c.name).cast(c.data_type) for c in spec.columns})
+    if spec.sort_key and not spec.distribution_key:
+        merged = by_key_ranges(merged, spec.sort_key)
+    merged.write.parquet(folder)
     merged = ws.spark.read.parquet(folder)
-    ws.warehouse.replace(spec, merged.select(*spec.column_names))
+    if spec.distribution_key:
+        ws.warehouse.replace(spec, merged.select(*spec.column_names))
+    else:
+        check_contract(merged, spec)
+        ws.warehouse.point_to(spec.name, folder)
     return merged

@@ -10,7 +10,8 @@ from terrastar.operators.levels import level_breaks
 from terrastar.operators.metadata import clean_series, search_series
 from terrastar.operators.peers import aggregate_by_method, nearest_peers
 from terrastar.plans.pipeline import fresh_workspace, load_query
-from terrastar.plans.releases import compare_release
+from terrastar.plans.releases import compare_release, merge_release
+from terrastar.specs import ColumnSpec, TableSpec
 
 FACT = "country_code string, indicator_code string, year int, value double"
 
@@ -78,6 +79,21 @@ def test_release_comparison(spark):
         ("a", 1.0, 1.0, "kept"), ("b", 2.0, 2.0, "same"), ("c", 4.0, 3.0, "revised"), ("d", 5.0, None, "added")}
 
 
+def test_merged_rows_are_stored_once_and_a_refused_merge_changes_nothing(spark):
+    spec = TableSpec("readings", (ColumnSpec("k", "string", True), ColumnSpec("v", "double", True)), key=("k",), sort_key=("k",))
+    ws, schema = fresh_workspace(spark, "t-merge"), "k string, v double"
+    ws.warehouse.replace(spec, spark.createDataFrame([("a", 1.0), ("b", 2.0)], schema))
+    for status in ("revised", "same"):  # the second merge finds what the first stored
+        merged = merge_release(ws, spec, spark.createDataFrame([("b", 3.0)], schema))
+        assert {r["k"]: r["status"] for r in merged.collect()} == {"a": "kept", "b": status}
+    table = ws.warehouse.table("readings")
+    assert table.columns == ["k", "v"] and set(table.inputFiles()) == set(merged.inputFiles())
+    for refused in (lambda rows: merge_release(ws, spec, rows), lambda rows: ws.warehouse.replace(spec, rows)):
+        with pytest.raises(ContractViolation, match="v "):
+            refused(spark.createDataFrame([("b", None)], schema))
+    assert sorted(map(tuple, ws.warehouse.table("readings").collect())) == [("a", 1.0), ("b", 3.0)]
+
+
 def test_select_loads_with_generated_ids_and_refuses_what_does_not_fit(spark):
     ws, columns = fresh_workspace(spark, "t-select"), ["indicator_code", "country_code", "year", "value"]
     load_query(ws, "indicators_fact", "SELECT 'X', 'AAA', id, id + 0.5D FROM range(2000, 2005)", columns, mode="replace")
