@@ -36,6 +36,18 @@ def test_word_lookup_gives_the_librarys_ids(path):
     assert flat == sum((_ids(path, t) for t in ODD), [])
 
 
+@pytest.mark.parametrize("path", FILES)
+def test_words_with_punctuation_or_capitals_skip_the_tokenizers_first_steps(path, monkeypatch):
+    encode, slow = encoder(path), []
+    whole = encode._encode_words
+    monkeypatch.setattr(encode, "_encode_words", lambda words: slow.extend(words) or whole(words))
+    text = "Now zebras!! run; (Zebras?) zebras... don't $$$ Zébras_, x"  # made up for this test
+    encode._forget()
+    (ids, _), = encode.encode(pa.array([text]))
+    assert ids.tolist() == _ids(path, text)
+    assert set(slow) == {"Now", " (Zebras?)", " don't", " $$$"}
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 50_000), st.integers(0, 2**64 - 1)), max_size=300))
 def test_words_round_trip(values):
